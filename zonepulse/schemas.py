@@ -1,6 +1,6 @@
 """Declared schemas of every table that is read or stored."""
 
-from zonepulse.spec import ONLINE_SPEC, TRAINING_SPEC
+from zonepulse.spec import CANDIDATE_SPEC, ONLINE_SPEC, TRAINING_SPEC
 
 
 def _ddl(types: dict[str, str]) -> str:
@@ -27,6 +27,7 @@ FILE_COUNTS = (
 )
 HOURLY_SERIES = "zone_id bigint, time_bucket timestamp_ntz, trip_count bigint"
 FEATURES = f"{HOURLY_SERIES}, {_ddl(TRAINING_SPEC.feature_types)}"
+CANDIDATE_FEATURES = f"{HOURLY_SERIES}, {_ddl(CANDIDATE_SPEC.feature_types)}"
 MODEL_NODES = (
     "node_id bigint, tree_no int, is_root boolean, node_kind string, feature string, threshold double, "
     "left_zones array<bigint>, left_id bigint, right_id bigint, leaf_value double, gain double, "

@@ -83,3 +83,4 @@ def _with_month(rows: DataFrame) -> DataFrame:
 
 HOURLY_TABLE = MonthlyTable("hourly", schemas.HOURLY_SERIES, made_by="'preprocess'")
 FEATURE_TABLE = MonthlyTable("features", schemas.FEATURES, made_by="'preprocess' and then 'features'")
+CANDIDATE_TABLE = MonthlyTable("candidates", schemas.CANDIDATE_FEATURES, made_by="'preprocess' and then 'candidates'")
