@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from zonepulse.functions.wallclock import message_text
+from zonepulse.functions.wallclock import TIME_PATTERN, message_text
 
 _FIELDS = "struct<zone_id: string, timestamp: string>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_AS_PUBLISHED = r'\A\{"zone_id": [1-9]\d*+, "timestamp": "[-\d :.]*+"\}\z'
+_AS_PUBLISHED = r'\A\{"zone_id": [1-9]\d{0,17}+, "timestamp": "' + TIME_PATTERN + r'"\}\z'
 
 
 def encode_payload(zone_id: Column, time: Column) -> Column:
@@ -19,24 +19,26 @@ def encode_payload(zone_id: Column, time: Column) -> Column:
     )
 
 
-def payload_fields(payload: Column) -> Column:
-    """The text of ``zone_id`` and ``timestamp``, or null unless the payload is one JSON object.
+def is_as_published(payload: Column) -> Column:
+    """True if the payload is laid out exactly as the publisher writes it, which nearly all are."""
+    return payload.rlike(_AS_PUBLISHED)
 
-    Nearly all payloads are laid out exactly as the publisher writes them. Those are cut apart by
-    position, which is several times cheaper than starting a JSON parser for each.
-    """
-    cut_apart = F.struct(
-        F.substring_index(F.substring_index(payload, ",", 1), " ", -1).alias("zone_id"),
-        F.substring_index(F.substring_index(payload, '"', -2), '"', 1).alias("timestamp"),
-    )
-    return F.when(payload.rlike(_AS_PUBLISHED), cut_apart).otherwise(_parse_strictly(payload))
+
+def published_zone(payload: Column) -> Column:
+    """The zone of a payload that ``is_as_published``, cut out without starting a JSON parser."""
+    return F.substring_index(F.substring_index(payload, ",", 1), " ", -1).try_cast("bigint")
 
 
-def _parse_strictly(payload: Column) -> Column:
-    """Parse with the two checks that ``from_json`` leaves out.
+def published_time(payload: Column) -> Column:
+    """The time of a payload that ``is_as_published``, or null if there is no such time."""
+    return F.substring_index(F.substring_index(payload, '"', -2), '"', 1).try_cast("timestamp_ntz")
+
+
+def payload_fields(payload: Column) -> Column:
+    """The text of ``zone_id`` and ``timestamp`` in any layout, or null unless there is one JSON object.
 
-    It ignores whatever follows the first value. So the payload is parsed as the head of an array
-    whose only other item holds the payload's hash: trailing text displaces or breaks that item.
+    ``from_json`` ignores whatever follows the first value. So the payload is parsed as the head of an
+    array whose only other item holds the payload's hash: trailing text displaces or breaks that item.
     It also reads past a broken string, which ``json_object_keys`` does not.
     """
     seal = F.xxhash64(payload).cast("string")

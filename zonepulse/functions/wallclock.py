@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from zonepulse.spec import Period
 
 # A time as messages carry it: date, a space or T, time of day, and an optional fraction.
-TIME_PATTERN = r"(?!0000)\d{4}-\d\d-\d\d[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?"
+TIME_PATTERN = r"(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
 
 
 def wall_clock(moment: datetime) -> Column:

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonepulse.functions.payloads import encode_payload, parse_zone, payload_fields
+from zonepulse.functions import payloads
 from zonepulse.functions.wallclock import bucket_start, floor_hour, parse_time, second_number
-from zonepulse.operators.ordering import with_range_blocks, with_running_totals
+from zonepulse.operators.ordering import RangeBlocks, with_running_totals
 from zonepulse.spec import HOUR
 
 VALID = "ok"
@@ -18,30 +18,43 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
     The status is the first that applies of 'bad_json', 'bad_zone' and 'bad_time', else 'ok'.
     """
-    fields, zone, time = F.col("fields"), F.col("zone"), F.col("time")
-    status = (
-        F.when(fields.isNull(), "bad_json")
-        .when(zone.isNull(), "bad_zone")
-        .when(time.isNull(), "bad_time")
-        .otherwise(VALID)
-    )
-    outcome = F.struct(
-        status.alias("status"),
-        F.when(time.isNotNull(), zone).alias("zone_id"),
-        F.when(zone.isNotNull(), time).alias("event_time"),
-    )
+    payload, is_plain, fields = F.col("payload"), F.col("is_plain"), F.col("fields")
+    values = {
+        "zone": F.when(is_plain, payloads.published_zone(payload)).otherwise(payloads.parse_zone(fields["zone_id"])),
+        "time": F.when(is_plain, payloads.published_time(payload)).otherwise(parse_time(fields["timestamp"])),
+    }
+    outcome = f"""struct(
+        CASE WHEN fields IS NULL AND is_plain IS NOT TRUE THEN 'bad_json'
+             WHEN zone IS NULL THEN 'bad_zone'
+             WHEN time IS NULL THEN 'bad_time'
+             ELSE '{VALID}' END AS status,
+        nvl2(time, zone, NULL) AS zone_id,
+        nvl2(zone, time, NULL) AS event_time
+    )"""
     # Filters cannot move below a generator. Without one, each would repeat all the parsing.
     return (
-        messages.withColumn("fields", payload_fields(F.col("payload")))
-        .withColumns({"zone": parse_zone(fields["zone_id"]), "time": parse_time(fields["timestamp"])})
-        .select(*messages.columns, F.inline(F.array(outcome)))
+        messages.withColumn("is_plain", payloads.is_as_published(payload))
+        .withColumn("fields", F.when(~is_plain, payloads.payload_fields(payload)))
+        .withColumns(values)
+        .selectExpr(*messages.columns, f"inline(array({outcome}))")
         .withColumn("event_hour", floor_hour(F.col("event_time")))
     )
 
 
 def decode_in_blocks(messages: DataFrame) -> DataFrame:
-    """Decoded messages with a ``block`` of consecutive arrivals, for work that depends on order."""
-    return decode_messages(with_range_blocks(messages, F.col("seq")))
+    """Decoded messages, partitioned into blocks of consecutive arrivals. Only invalid ones keep a payload.
+
+    They are shuffled once. That is after decoding, when they are narrow, unless they come in so few
+    partitions that decoding them there would leave most tasks idle.
+    """
+
+    def decode(rows: DataFrame) -> DataFrame:
+        return decode_messages(rows).withColumn("payload", F.expr("nvl2(zone_id, NULL, payload)")).drop("event_time")
+
+    blocks = RangeBlocks(messages, F.col("seq"))
+    if 2 * blocks.n_source_partitions <= blocks.count:
+        return decode(blocks.deal(blocks.label(messages)))
+    return blocks.deal(decode(blocks.label(messages)))
 
 
 def valid_messages(decoded: DataFrame) -> DataFrame:
@@ -69,14 +82,11 @@ def replay_messages(trips: DataFrame, slice_size: int, n_slices: int) -> DataFra
     travel as one counted row, and are only spelled out in the slices that their positions fall
     into, so even a flood of identical trips is spread evenly.
     """
-    copies = (
-        with_range_blocks(trips, second_number(F.col("pickup_time")))
-        .groupBy("block", F.col("pickup_time").alias("event_time"), "zone_id")
-        .count()
-    )
-    spans = with_running_totals(copies, ["event_time", "zone_id"], {"until": "count"})
+    blocks = RangeBlocks(trips, second_number(F.col("pickup_time")))
+    copies = blocks.label(trips.groupBy("pickup_time", "zone_id").count())
+    spans = with_running_totals(copies, ["pickup_time", "zone_id"], {"until": "count"})
     pieces = spans.selectExpr(
-        "zone_id", "event_time", "until - count AS after", "until",
+        "zone_id", "pickup_time AS event_time", "until - count AS after", "until",
         f"explode(sequence((until - count) div {slice_size}, (until - 1) div {slice_size})) AS slice",
     )
     offset = F.col("slice") * slice_size
@@ -84,6 +94,6 @@ def replay_messages(trips: DataFrame, slice_size: int, n_slices: int) -> DataFra
     return (
         pieces.repartitionById(n_slices, F.col("slice").cast("int"))
         .sortWithinPartitions("after")
-        .withColumn("payload", encode_payload(F.col("zone_id"), F.col("event_time")))
+        .withColumn("payload", payloads.encode_payload(F.col("zone_id"), F.col("event_time")))
         .select(F.explode(positions).alias("position"), "zone_id", "event_time", "payload")
     )

@@ -10,24 +10,48 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonepulse.session import parallelism
+from zonepulse.spec import SEED
 
-BLOCKS_PER_PARTITION = 4
 MAX_SALTS = 64
 
 
-def with_range_blocks(rows: DataFrame, key: Column) -> DataFrame:
-    """Add ``block``, which numbers consecutive ranges of the numeric ``key`` from 0.
+class RangeBlocks:
+    """Consecutive ranges of a numeric ``key`` that hold similar numbers of ``rows``.
 
-    The ranges are cut at quantiles, so they hold similar numbers of rows whatever gaps the key
-    has. Work that depends on order can then run in all blocks at once, and be stitched together
-    from one summary per block. The cuts affect only the balance, never a result.
+    Work that depends on order can run in all blocks at once, and be stitched together from one
+    summary per block. The ranges are cut at estimated quantiles, so gaps in the key do not matter.
+    The cuts affect only the balance between tasks, never a result.
     """
-    n_blocks = BLOCKS_PER_PARTITION * parallelism(rows.sparkSession)
-    keyed = rows.withColumn("block_key", key.cast("double"))
-    cuts = keyed.approxQuantile("block_key", [n / n_blocks for n in range(1, n_blocks)], 0.25 / n_blocks)
-    splits = [-math.inf, *sorted(set(cuts) or {0.0}), math.inf]
-    blocked = Bucketizer(splits=splits, inputCol="block_key", outputCol="block").transform(keyed)
-    return blocked.select(*rows.columns, F.col("block").cast("int").alias("block"))
+
+    _PROBED_SHARE = 0.01
+    _MIN_ROWS = 2000
+
+    def __init__(self, rows: DataFrame, key: Column):
+        most = parallelism(rows.sparkSession)
+        quantiles = F.expr(f"array({', '.join(f'{n / most}D' for n in range(most))})")
+        cuts, n_probed, last_source = (
+            rows.select(key.cast("double").alias("key"), F.spark_partition_id().alias("source"))
+            .sample(self._PROBED_SHARE, SEED)
+            .agg(F.percentile_approx("key", quantiles, 20 * most), F.count("*"), F.max("source"))
+            .first()
+        )
+        stride = math.ceil(most * self._MIN_ROWS * self._PROBED_SHARE / max(n_probed, 1))
+        self._key = key
+        self._cuts = sorted(set((cuts or [])[stride::stride]))
+        self.count = len(self._cuts) + 1
+        self.n_source_partitions = (last_source or 0) + 1
+
+    def label(self, rows: DataFrame) -> DataFrame:
+        """Add ``block``, the number of the row's range, from 0."""
+        if not self._cuts:
+            return rows.withColumn("block", F.lit(0))
+        ranges = Bucketizer(splits=[-math.inf, *self._cuts, math.inf], inputCol="block_key", outputCol="block")
+        labelled = ranges.transform(rows.withColumn("block_key", self._key.cast("double")))
+        return labelled.selectExpr("* EXCEPT (block_key, block)", "int(block) AS block")
+
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """Give each block of labelled ``rows`` a partition of its own."""
+        return rows.repartitionById(self.count, "block")
 
 
 def with_running_totals(rows: DataFrame, order: Sequence[str], totals: Mapping[str, str]) -> DataFrame:

@@ -34,7 +34,7 @@ def fill_gaps(counts: DataFrame, period: Period, spec: FeatureSpec = TRAINING_SP
     bucket, step = F.col("time_bucket"), F.lit(spec.width)
     first, last = wall_clock(period.start), wall_clock(period.end - spec.width)
     has_successor = F.lead(bucket).over(by_time).isNotNull()
-    stretches = _by_key(counts, spec).select(
+    stretches = by_key(counts, spec).select(
         spec.key,
         spec.count,
         bucket.alias("counted"),
@@ -55,7 +55,7 @@ def fill_gaps(counts: DataFrame, period: Period, spec: FeatureSpec = TRAINING_SP
 def build_features(series: DataFrame, spec: FeatureSpec = TRAINING_SPEC) -> DataFrame:
     """Add the features to a gap-free series, and drop each key's warm-up buckets."""
     by_time = f"PARTITION BY `{spec.key}` ORDER BY time_bucket"
-    lagged = _by_key(series, spec).selectExpr(
+    lagged = by_key(series, spec).selectExpr(
         "*", *(f"lag(`{spec.count}`, {n}) OVER ({by_time}) AS past_{n}" for n in spec.offsets)
     )
     return (
@@ -65,7 +65,7 @@ def build_features(series: DataFrame, spec: FeatureSpec = TRAINING_SPEC) -> Data
     )
 
 
-def _by_key(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
+def by_key(rows: DataFrame, spec: FeatureSpec = TRAINING_SPEC) -> DataFrame:
     """Partition by key, at a fixed width because the rows multiply and widen after the shuffle."""
     return rows.repartition(parallelism(rows.sparkSession), spec.key)
 

@@ -2,29 +2,31 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonepulse.functions.filenames import PREFIX, SUFFIX, file_month, is_trip_file
-from zonepulse.functions.wallclock import bucket_start, wall_clock
+from zonepulse.functions.wallclock import bucket_start, wall_clock, within
 from zonepulse.functions.zones import is_city_zone
+from zonepulse.operators.series import by_key
 from zonepulse.spec import HOUR, Period
 
 
 def covered_period(names: DataFrame) -> Period:
     """The whole months from the earliest to the latest that a ``file_name`` states."""
-    month = file_month(F.col("file_name"))
-    start, end = names.agg(
-        F.min(month).cast("timestamp_ntz"), F.add_months(F.max(month), 1).cast("timestamp_ntz")
-    ).first()
-    if start is None:
+    # A month has just one possible name, so there is a row per month and folder however many files there are.
+    dated = names.select(file_month(F.col("file_name")).cast("timestamp_ntz").alias("month")).dropna()
+    months = [row.month for row in dated.collect()]
+    if not months:
         raise FileNotFoundError(f"No file is named {PREFIX}YYYY-MM{SUFFIX}, so the period is unknown.")
-    return Period(start, end)
+    return Period(min(months), (max(months) + timedelta(days=31)).replace(day=1))
 
 
-def _in_period(time: str, period: Period) -> Column:
+def _in_period(period: Period) -> Column:
     """Both ends are included: a trip exactly at the end fills no bucket, but its zone is known."""
-    return F.col(time).between(wall_clock(period.start), wall_clock(period.end))
+    return F.col("pickup_time").between(wall_clock(period.start), wall_clock(period.end))
 
 
 def usable_trips(trips: DataFrame) -> DataFrame:
@@ -34,36 +36,44 @@ def usable_trips(trips: DataFrame) -> DataFrame:
 
 def clean_trips(trips: DataFrame, period: Period) -> DataFrame:
     """The usable trips of the period, whichever month's file holds them."""
-    return usable_trips(trips).where(_in_period("pickup_time", period))
+    return usable_trips(trips).where(_in_period(period))
 
 
-def count_by_file(trips: DataFrame, names: DataFrame) -> DataFrame:
-    """Usable trips per file, zone and hour, plus one row without a zone for each file's name.
+def count_by_file(trips: DataFrame, names: DataFrame, origin: str) -> DataFrame:
+    """Usable trips per file, zone and hour, plus one row per file that holds just its ``file_name``.
 
-    No period applies yet. ``counts_in_period`` gives the exact counts of any period from this
-    summary, so old files are never read again when a new month extends the period.
+    A ``file_id`` stands for a name within its ``origin``. No period applies yet: ``counts_in_period``
+    gives the exact counts of any period from this summary.
     """
+
+    def file_id(name: str) -> Column:
+        return F.xxhash64(F.xxhash64(F.lit(origin)), name).alias("file_id")
+
     counts = (
         usable_trips(trips)
         .withColumn("time_bucket", bucket_start(F.col("pickup_time"), HOUR))
-        .groupBy("source_file", "zone_id", "time_bucket")
-        .agg(
-            F.count("*").alias("trip_count"),
-            F.count_if(F.col("pickup_time") == F.col("time_bucket")).alias("n_on_the_hour"),
-        )
+        .groupBy(file_id("source_file"), "zone_id", "time_bucket")
+        .agg(F.count("*").alias("trip_count"), F.expr("count_if(pickup_time = time_bucket) AS n_on_the_hour"))
     )
-    listed = names.where(is_trip_file(F.col("file_name"))).toDF("source_file")
+    listed = names.where(is_trip_file(F.col("file_name"))).select(file_id("file_name"), "file_name")
     return counts.unionByName(listed, allowMissingColumns=True)
 
 
+def clean_count(period: Period) -> Column:
+    """How many of the trips in a row of ``count_by_file`` lie in the period."""
+    return (
+        F.when(within(F.col("time_bucket"), period), F.col("trip_count"))
+        .when(F.col("time_bucket") == wall_clock(period.end), F.col("n_on_the_hour"))
+        .otherwise(0)
+    )
+
+
 def counts_in_period(file_counts: DataFrame, period: Period) -> DataFrame:
-    """Clean trips per zone and hour, from the summary that ``count_by_file`` makes."""
-    at_end = F.col("time_bucket") == wall_clock(period.end)
+    """Clean trips per zone and hour from ``count_by_file``, partitioned as gap filling needs them."""
     return (
-        file_counts.withColumn(
-            "trip_count", F.when(at_end, F.col("n_on_the_hour")).otherwise(F.col("trip_count"))
-        )
-        .where(_in_period("time_bucket", period) & (F.col("trip_count") > 0))
+        file_counts.withColumn("trip_count", clean_count(period))
+        .where("trip_count > 0")
+        .transform(by_key)
         .groupBy("zone_id", "time_bucket")
         .agg(F.sum("trip_count").alias("trip_count"))
     )
@@ -76,7 +86,7 @@ def audit_files(trips: DataFrame, names: DataFrame, period: Period) -> DataFrame
     outcome = (
         F.when(time.isNull() | F.col("zone_id").isNull(), "n_null")
         .when(~is_city_zone(), "n_bad_zone")
-        .when(~_in_period("pickup_time", period), "n_out_of_period")
+        .when(~_in_period(period), "n_out_of_period")
         .otherwise("n_clean")
     )
     # Names are examined only after this reduction, not once per trip.

@@ -87,7 +87,7 @@ def starting_tally(series: DataFrame, period: Period) -> DataFrame:
 def latest_state(tally: DataFrame) -> DataFrame:
     """Each zone after the tally: its open hour, the 168 counts before it, and its last write."""
     age = hours_between(F.col("open_hour"), F.max("open_hour").over(Window.partitionBy("zone_id")))
-    last_write = F.max(F.when(_wrote_a_row(), F.struct("last_seq", "bucket"))).alias("last_write")
+    last_write = F.max_by("bucket", F.when(_wrote_a_row(), F.col("last_seq"))).alias("bucket")
     recent = F.when(F.col("age") <= HISTORY_HOURS, F.struct("age", "trip_count"))
     return (
         _by_open_hour(tally, last_write)
@@ -96,7 +96,7 @@ def latest_state(tally: DataFrame) -> DataFrame:
         .agg(
             F.max("open_hour").alias("open_hour"),
             F.map_from_entries(F.collect_list(recent)).alias("count_by_age"),
-            F.max("last_write").alias("last_write"),
+            F.max_by("bucket", "open_hour").alias("bucket"),
             *_tally_sums(),
         )
         .selectExpr(
@@ -104,7 +104,7 @@ def latest_state(tally: DataFrame) -> DataFrame:
             "open_hour",
             "count_by_age[0] AS open_count",
             f"transform(sequence({HISTORY_HOURS}, 1), age -> coalesce(count_by_age[age], 0)) AS history",
-            "coalesce(last_write.bucket, open_hour) AS bucket",
+            "coalesce(bucket, open_hour) AS bucket",
             "last_seq",
             "n_messages",
             "n_late",

@@ -21,11 +21,8 @@ ZONE_TABLE = "locationid bigint, borough string, zone_name string"
 KEYED_EVENTS = "user_id bigint, ts timestamp_ntz"
 
 # Tables of the batch jobs.
-FILE_COUNTS = (
-    "source_file string, zone_id bigint, time_bucket timestamp_ntz, trip_count bigint, "
-    "n_on_the_hour bigint"
-)
 HOURLY_SERIES = "zone_id bigint, time_bucket timestamp_ntz, trip_count bigint"
+FILE_COUNTS = f"{HOURLY_SERIES}, n_on_the_hour bigint, file_name string, file_id bigint"
 FEATURES = f"{HOURLY_SERIES}, {_ddl(TRAINING_SPEC.feature_types)}"
 CANDIDATE_FEATURES = f"{HOURLY_SERIES}, {_ddl(CANDIDATE_SPEC.feature_types)}"
 MODEL_NODES = (

@@ -4,15 +4,20 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from zonepulse.sources.files import Location, join
 
+T = TypeVar("T")
+
 
 def get_session(app_name: str = "zonepulse") -> SparkSession:
     """A session for the command line. Master, memory and partitions are left to ``spark-submit``."""
@@ -26,8 +31,19 @@ def get_session(app_name: str = "zonepulse") -> SparkSession:
 
 
 def parallelism(spark: SparkSession) -> int:
-    """The number of partitions over which to spread work that grows after its shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of partitions to spread work over: the shuffle partitions if set, else the cores."""
+    configured = spark.conf.get("spark.sql.shuffle.partitions", None) or ""
+    return int(configured) if configured.isdigit() else spark.sparkContext.defaultParallelism
+
+
+def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]], at_once: int = 8) -> list[T]:
+    """Submit independent Spark actions side by side, and return their results in order."""
+    with ThreadPoolExecutor(at_once) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        try:
+            return [run.result() for run in runs]
+        finally:
+            pool.shutdown(cancel_futures=True)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

@@ -64,31 +64,41 @@ class KeyedTable:
         """The table as the writer of ``version`` must see it, or None if nothing came before."""
         writes = self._writes()
         if writes and writes[-1].version > version:
-            raise RuntimeError(
-                f"{self._path} is at version {writes[-1].version}, ahead of the stream's {version}. "
-                "Its checkpoint is lost or belongs to another store."
-            )
+            raise self._ahead_of(version, writes[-1].version)
         earlier = [write for write in writes if write.version < version]
         return self._merged(earlier) if earlier else None
 
-    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
-        """Write ``rows`` as the next version, or as ``version`` unless that is already stored."""
-        writes = self._writes()
-        latest = writes[-1].version if writes else -1
+    def upsert(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+        """Write ``rows`` as the next version, or as ``version`` unless that is the latest one stored.
+
+        Returns the rows of that version as they are stored.
+        """
+        live = _since_last_full(self._writes())
+        latest = live[-1].version if live else -1
         version = latest + 1 if version is None else version
-        if version <= latest:
-            return
-        live = _since_last_full(writes)
-        compact = len(live) >= self._compact_every
-        rows = rows.withColumn("version", F.lit(version).cast("bigint"))
-        if compact:
-            rows = self._newest(rows.unionByName(self._scan(live)))
-        is_full = compact or not writes
+        if version < latest:
+            raise self._ahead_of(version, latest)
+        if version == latest:
+            write = live[-1]
+        elif len(live) < self._compact_every:
+            write = self._commit(_stamped(rows, version), version, is_full=not live)
+        else:
+            merged = self._newest(_stamped(rows, version).unionByName(self._scan(live)))
+            write = self._commit(merged, version, is_full=True)
+            self._tidy(before=live[0].version)
+        return self._scan([write]).where(f"version = {version}").drop("version")
+
+    def _commit(self, rows: DataFrame, version: int, is_full: bool) -> _Write:
         path = join(self._path, f"{version:012d}-{'full' if is_full else 'part'}-{uuid.uuid4().hex}")
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
         self._own_writes.append(_Write(version, is_full, path))
-        if compact:
-            self._tidy(before=live[0].version)
+        return self._own_writes[-1]
+
+    def _ahead_of(self, version: int, latest: int) -> RuntimeError:
+        return RuntimeError(
+            f"{self._path} is at version {latest}, ahead of the stream's {version}. "
+            "Its checkpoint is lost or belongs to another store."
+        )
 
     def _writes(self) -> list[_Write]:
         writes = []
@@ -116,5 +126,9 @@ class KeyedTable:
             Location(self._spark, self._own_writes.pop(0).path).remove()
 
 
+def _stamped(rows: DataFrame, version: int) -> DataFrame:
+    return rows.selectExpr("*", f"{version}L AS version")
+
+
 def _since_last_full(writes: list[_Write]) -> list[_Write]:
     return writes[max((at for at, write in enumerate(writes) if write.is_full), default=0):]

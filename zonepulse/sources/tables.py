@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonepulse import schemas
 from zonepulse.session import parallelism
 from zonepulse.sources.files import Location, escape_glob, join
 
+_MONTH_ORDER = ("month", "zone_id", "time_bucket")
+
 
 def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(escape_glob(path))
@@ -57,30 +59,38 @@ class MonthlyTable:
             raise FileNotFoundError(f"There is no {self.name} table at {path}. Run {self.made_by} first.")
         return read_table(spark, path, self.schema).drop("month")
 
-    def overwrite(self, rows: DataFrame, path: str) -> None:
-        self._write(_with_month(rows), path, "static")
-
-    def upsert(self, changed: DataFrame, complete: DataFrame, path: str) -> None:
-        """Apply the ``changed`` rows by rewriting just their months from the ``complete`` table."""
-        months = _with_month(changed).select("month").distinct()
-        self._write(_with_month(complete).join(months, "month", "left_semi"), path, "dynamic")
-
-    @staticmethod
-    def _write(rows: DataFrame, path: str, overwrite_mode: str) -> None:
-        (
-            rows.repartition(parallelism(rows.sparkSession), "month")
-            .sortWithinPartitions("month", "zone_id", "time_bucket")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", overwrite_mode)
-            .partitionBy("month")
-            .parquet(path)
+    def overwrite(self, rows: DataFrame, path: str, *metrics: Column) -> dict:
+        """Replace the table. Returns ``n_rows`` and any other aggregate ``metrics`` of what was written."""
+        written = Observation()
+        observed = _by_month(_with_month(rows)).observe(written, F.count("*").alias("n_rows"), *metrics)
+        _write_months(observed, path, "static")
+        return written.get
+
+    def upsert(self, rows: DataFrame, path: str) -> None:
+        """Insert or replace ``rows`` by zone and hour. Only their months are read and rewritten."""
+        new = _with_month(rows)
+        old = read_table(rows.sparkSession, path, f"{self.schema}, month date").join(
+            new.select("month").distinct(), "month", "left_semi"
         )
+        both = new.withColumn("age", F.lit(0)).unionByName(old.withColumn("age", F.lit(1)))
+        newest_first = Window.partitionBy(*_MONTH_ORDER).orderBy("age")
+        merged = _by_month(both).withColumn("age", F.row_number().over(newest_first)).where("age = 1")
+        _write_months(merged.drop("age"), path, "dynamic")
 
 
 def _with_month(rows: DataFrame) -> DataFrame:
     return rows.withColumn("month", F.trunc("time_bucket", "month"))
 
 
+def _by_month(rows: DataFrame) -> DataFrame:
+    return rows.repartition(parallelism(rows.sparkSession), "month")
+
+
+def _write_months(rows: DataFrame, path: str, overwrite_mode: str) -> None:
+    writer = rows.sortWithinPartitions(*_MONTH_ORDER).write.mode("overwrite").partitionBy("month")
+    writer.option("partitionOverwriteMode", overwrite_mode).parquet(path)
+
+
 HOURLY_TABLE = MonthlyTable("hourly", schemas.HOURLY_SERIES, made_by="'preprocess'")
 FEATURE_TABLE = MonthlyTable("features", schemas.FEATURES, made_by="'preprocess' and then 'features'")
 CANDIDATE_TABLE = MonthlyTable("candidates", schemas.CANDIDATE_FEATURES, made_by="'preprocess' and then 'candidates'")

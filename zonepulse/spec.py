@@ -22,6 +22,11 @@ MODEL_INPUTS = (
 )
 
 
+def is_count_feature(name: str) -> bool:
+    """True for the features that are made from earlier counts, and so are measured in trips."""
+    return name.startswith(("lag_", "rolling_"))
+
+
 @dataclass(frozen=True)
 class Period:
     """A span of wall-clock time. Its buckets run from ``start`` up to but excluding ``end``."""

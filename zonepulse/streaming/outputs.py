@@ -35,6 +35,7 @@ class Output:
     schema: str
     rows: Callable[[ZoneUpdate], DataFrame]
     keys: tuple[str, ...] = ()
+    reads_tally: bool = False
     present: Callable[[DataFrame], DataFrame] = lambda stored: stored
 
     def table(self, spark: SparkSession, store: str) -> KeyedTable | AppendLog:
@@ -68,6 +69,7 @@ FEATURE_LOG = Output(
     "feature_log",
     schemas.FEATURE_LOG,
     lambda update: zone_state.feature_writes(update.tally),
+    reads_tally=True,
     present=zone_state.merge_feature_writes,
 )
 OPEN_HOURS = Output(
@@ -75,8 +77,14 @@ OPEN_HOURS = Output(
     schemas.OPEN_HOURS,
     lambda update: zone_state.open_hours(update.tally),
     keys=("zone_id", "open_hour"),
+    reads_tally=True,
+)
+CLOSED_HOURS = Output(
+    "closed_hours",
+    schemas.CLOSED_HOURS,
+    lambda update: zone_state.closed_hours(update.tally),
+    reads_tally=True,
 )
-CLOSED_HOURS = Output("closed_hours", schemas.CLOSED_HOURS, lambda update: zone_state.closed_hours(update.tally))
 LATE_MESSAGES = Output(
     "late_messages",
     schemas.LATE_MESSAGES,
@@ -92,6 +100,7 @@ PREDICTION_LOG = Output(
     "prediction_log",
     schemas.PREDICTIONS,
     lambda update: _served(update.model, zone_state.feature_writes(update.tally)),
+    reads_tally=True,
     present=_newest_predictions,
 )
 
