@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from zonepulse.session import parallelism
 from zonepulse.spec import SEED
 
-MAX_SALTS = 64
+N_SALTS = 64
 
 
 class RangeBlocks:
@@ -85,7 +85,6 @@ def salted_join(
     Spark broadcasts the lookup when it measures it to be small. Otherwise both sides are
     shuffled, and the salt spreads a hot key's rows over several tasks by ``spread_by``.
     """
-    n_salts = min(parallelism(rows.sparkSession), MAX_SALTS)
-    salted = rows.withColumn("salt", F.pmod(F.hash(spread_by), F.lit(n_salts)))
-    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1))))
+    salted = rows.withColumn("salt", F.pmod(F.hash(spread_by), F.lit(N_SALTS)))
+    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(N_SALTS - 1))))
     return salted.join(copies, [*keys, "salt"], how).drop("salt")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from zonepulse.functions.wallclock import within
 from zonepulse.jobs.features import refresh_features, store_features
 from zonepulse.jobs.hourly import merge_delivery, preprocess
-from zonepulse.model.training import input_array, with_zone_codes
+from zonepulse.model.encoding import input_array, with_zone_codes
 from zonepulse.operators import profiles, splits
 from zonepulse.operators.series import build_features, count_events, fill_gaps
 from zonepulse.operators.trips import audit_files
