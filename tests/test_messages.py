@@ -112,7 +112,8 @@ def test_damaged_payloads_decode_as_with_a_strict_parser(spark):
 def test_invalid_messages_are_stored_with_payload_and_reason(spark, folder):
     write_parquet(f"{folder}/topic/0.parquet", [(1, NOON, payload(1, NOON)), (2, NOON, "{}")], schemas.MESSAGES)
     assert validate_messages(spark, f"{folder}/topic", folder).count() == 2
-    assert tuples(spark.read.parquet(f"{folder}/invalid_messages")) == [(2, NOON, "{}", "bad_zone")]
+    stored = spark.read.parquet(f"{folder}/decoded_messages")
+    assert tuples(stored, "seq", "status", "payload", "zone_id") == [(1, "ok", None, 1), (2, "bad_zone", "{}", None)]
 
 
 def test_published_files_read_in_time_order_and_decode_to_their_trips(spark, folder):

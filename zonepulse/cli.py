@@ -164,7 +164,7 @@ def _publish(spark, args):
 
 @_command("validate", "topic", "output")
 def _validate(spark, args):
-    """Store the topic's invalid messages with the reason for each."""
+    """Decode the topic into a table, quarantining invalid messages by reason."""
     messages.validate_messages(spark, args.topic, args.output)
 
 

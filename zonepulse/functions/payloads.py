@@ -1,53 +1,62 @@
-"""The JSON payload of a trip message: ``{"zone_id": 117, "timestamp": "2025-01-05 10:05:00"}``."""
+"""The JSON payload of a trip message: ``{"zone_id": 117, "timestamp": "2025-01-05 10:05:00"}``.
+
+Nearly all payloads are laid out exactly like that. They are cut apart by position, which is several
+times cheaper than starting a JSON parser. All others go through Spark's parser, made strict.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from zonepulse.functions.wallclock import TIME_PATTERN, message_text
+from zonepulse.functions.wallclock import TIME_PATTERN, message_text, parse_time
+
+# The text before the zone, between zone and time, and after the time.
+_HEAD, _MIDDLE, _TAIL = '{"zone_id": ', ', "timestamp": "', '"}'
 
-_FIELDS = "struct<zone_id: string, timestamp: string>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_AS_PUBLISHED = r'\A\{"zone_id": [1-9]\d{0,17}+, "timestamp": "' + TIME_PATTERN + r'"\}\z'
 
 
 def encode_payload(zone_id: Column, time: Column) -> Column:
-    return F.concat(
-        F.lit('{"zone_id": '), zone_id.cast("string"),
-        F.lit(', "timestamp": "'), message_text(time), F.lit('"}'),
-    )
+    return F.concat(F.lit(_HEAD), zone_id.cast("string"), F.lit(_MIDDLE), message_text(time), F.lit(_TAIL))
+
 
+def plain_zone_width(payload: Column) -> Column:
+    """The number of digits in the zone if the payload has the usual layout, else null."""
+    layout = rf"\A\Q{_HEAD}\E[1-9]\d{{0,17}}+\Q{_MIDDLE}\E{TIME_PATTERN}\Q{_TAIL}\E\z"
+    return F.when(payload.rlike(layout), F.instr(payload, ",") - (len(_HEAD) + 1))
 
-def is_as_published(payload: Column) -> Column:
-    """True if the payload is laid out exactly as the publisher writes it, which nearly all are."""
-    return payload.rlike(_AS_PUBLISHED)
 
+def plain_values(payload: Column, zone_width: Column) -> tuple[Column, Column]:
+    """The zone and time of a payload in the usual layout. The time is null if there is no such time."""
+    raw = payload.cast("binary")
+    zone = F.substring(raw, len(_HEAD) + 1, zone_width)
+    time_width = F.octet_length(payload) - zone_width - len(_HEAD + _MIDDLE + _TAIL)
+    time = F.substring(raw, zone_width + (len(_HEAD + _MIDDLE) + 1), time_width)
+    return zone.cast("string").try_cast("bigint"), time.cast("string").try_cast("timestamp_ntz")
 
-def published_zone(payload: Column) -> Column:
-    """The zone of a payload that ``is_as_published``, cut out without starting a JSON parser."""
-    return F.substring_index(F.substring_index(payload, ",", 1), " ", -1).try_cast("bigint")
 
+def parse_sealed(payload: Column) -> Column:
+    """The payload parsed as the head of an array whose only other item, the seal, holds its hash.
 
-def published_time(payload: Column) -> Column:
-    """The time of a payload that ``is_as_published``, or null if there is no such time."""
-    return F.substring_index(F.substring_index(payload, '"', -2), '"', 1).try_cast("timestamp_ntz")
+    ``from_json`` ignores whatever follows the first value. Here such text breaks or displaces the seal.
+    """
+    sealed = F.concat(F.lit("["), payload, F.lit(',{"zone_id":'), _seal(payload), F.lit("}]"))
+    return F.from_json(sealed, "array<struct<zone_id: string, timestamp: string>>", _STRICT_JSON)
 
 
-def payload_fields(payload: Column) -> Column:
-    """The text of ``zone_id`` and ``timestamp`` in any layout, or null unless there is one JSON object.
+def is_one_object(payload: Column, sealed: Column) -> Column:
+    """True if the seal is intact and the payload is an object, none of whose strings is broken."""
+    is_intact = (F.size(sealed) == 2) & (F.get(sealed, 1)["zone_id"] == _seal(payload))
+    return sealed.isNotNull() & is_intact & F.json_object_keys(payload).isNotNull()
 
-    ``from_json`` ignores whatever follows the first value. So the payload is parsed as the head of an
-    array whose only other item holds the payload's hash: trailing text displaces or breaks that item.
-    It also reads past a broken string, which ``json_object_keys`` does not.
-    """
-    seal = F.xxhash64(payload).cast("string")
-    sealed = F.concat(F.lit("["), payload, F.lit(',{"zone_id":'), seal, F.lit("}]"))
-    items = F.from_json(sealed, f"array<{_FIELDS}>", _STRICT_JSON)
-    stands_alone = (F.size(items) == 2) & (F.get(items, 1)["zone_id"] == seal)
-    return F.when(F.json_object_keys(payload).isNotNull() & stands_alone, F.get(items, 0))
+
+def sealed_values(sealed: Column) -> tuple[Column, Column]:
+    """The zone and time of a parsed payload, each null if unfit. A zone has a minus and 18 digits at most."""
+    fields = F.get(sealed, 0)
+    zone = fields["zone_id"]
+    return F.when(zone.rlike(r"\A-?\d{1,18}\z"), zone.try_cast("bigint")), parse_time(fields["timestamp"])
 
 
-def parse_zone(text: Column) -> Column:
-    """The zone that a payload's ``zone_id`` spells: an optional minus and up to 18 digits."""
-    return F.when(text.rlike(r"\A-?\d{1,18}\z"), text.try_cast("bigint"))
+def _seal(payload: Column) -> Column:
+    return F.xxhash64(payload).cast("string")

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from zonepulse.operators.messages import (
     decode_in_blocks,
     decode_messages,
-    hour_totals,
-    rejected_messages,
+    messages_per_hour,
     replay_messages,
+    shed_valid_payloads,
     valid_messages,
 )
 from zonepulse.operators.serving import store_entries
@@ -39,7 +39,7 @@ def publish(spark: SparkSession, replay_folder: str, topic: str) -> PublishRepor
     """Append one message per usable trip in ``replay_folder`` to ``topic``, in time order."""
     files = open_trip_folder(spark, replay_folder, RECENT_TRIPS)
     trips = usable_trips(files.rows)
-    n_messages, n_hours = hour_totals(trips).agg(F.sum("n_events"), F.count("*")).first()
+    n_messages, n_hours = messages_per_hour(trips).agg(F.sum("n_events"), F.count("*")).first()
     if not n_messages:
         files.require_any()
     report = PublishReport(n_messages or 0, n_hours)
@@ -51,10 +51,12 @@ def publish(spark: SparkSession, replay_folder: str, topic: str) -> PublishRepor
 
 
 def validate_messages(spark: SparkSession, topic: str, output_folder: str) -> DataFrame:
-    """Decode all retained messages, and store the invalid ones with their payload and reason."""
-    decoded = decode_messages(read_messages(spark, topic))
-    write_table(rejected_messages(decoded), output_folder, "invalid_messages")
-    return decoded
+    """Decode all retained messages into a table with one partition per status, and return it.
+
+    The partitions other than 'ok' are the quarantine: their messages keep their payloads.
+    """
+    decoded = shed_valid_payloads(decode_messages(read_messages(spark, topic)))
+    return write_table(decoded, output_folder, "decoded_messages", partition_by=["status"])
 
 
 def rebuild_store(

@@ -100,17 +100,19 @@ def zone_comparison(polls: DataFrame, predictions: DataFrame, zones: DataFrame)
         "zone_id", "hours_back", short_label(), "time_bucket", "actual",
         F.col("predicted_trip_count").alias("current"),
     )
+    panel = cells.agg(F.collect_list(cell)).scalar()
+    history = prediction_history(polls.where(F.array_contains(panel["zone_id"], F.col("zone_id"))))
     panels = (
         polls.select("session_id")
         .distinct()
-        .withColumn("panel", cells.agg(F.collect_list(cell)).scalar())
+        .withColumn("panel", panel)
         .select("session_id", F.inline_outer("panel"))
         .where(F.col("zone_id").isNotNull())
     )
     is_past = F.col("hours_back") > 0
     recorded = F.when(is_past, F.col("predicted_trip_count"))
     return (
-        panels.join(prediction_history(polls), ["session_id", "zone_id", "time_bucket"], "left")
+        panels.join(history, ["session_id", "zone_id", "time_bucket"], "left")
         .withColumn("n_recorded", F.count(recorded).over(Window.partitionBy("session_id", "zone_id")))
         .where(is_past | (F.col("n_recorded") > 0))
         .select(

@@ -18,24 +18,28 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
     The status is the first that applies of 'bad_json', 'bad_zone' and 'bad_time', else 'ok'.
     """
-    payload, is_plain, fields = F.col("payload"), F.col("is_plain"), F.col("fields")
-    values = {
-        "zone": F.when(is_plain, payloads.published_zone(payload)).otherwise(payloads.parse_zone(fields["zone_id"])),
-        "time": F.when(is_plain, payloads.published_time(payload)).otherwise(parse_time(fields["timestamp"])),
+    payload, zone_width, sealed = F.col("payload"), F.col("zone_width"), F.col("sealed")
+    is_plain = zone_width.isNotNull()
+    plain_zone, plain_time = payloads.plain_values(payload, zone_width)
+    parsed_zone, parsed_time = payloads.sealed_values(sealed)
+    findings = {
+        "is_json": is_plain | payloads.is_one_object(payload, sealed),
+        "zone": F.when(is_plain, plain_zone).otherwise(parsed_zone),
+        "time": F.when(is_plain, plain_time).otherwise(parsed_time),
     }
     outcome = f"""struct(
-        CASE WHEN fields IS NULL AND is_plain IS NOT TRUE THEN 'bad_json'
+        CASE WHEN is_json IS NOT TRUE THEN 'bad_json'
              WHEN zone IS NULL THEN 'bad_zone'
              WHEN time IS NULL THEN 'bad_time'
              ELSE '{VALID}' END AS status,
-        nvl2(time, zone, NULL) AS zone_id,
-        nvl2(zone, time, NULL) AS event_time
+        if(is_json AND time IS NOT NULL, zone, NULL) AS zone_id,
+        if(is_json AND zone IS NOT NULL, time, NULL) AS event_time
     )"""
     # Filters cannot move below a generator. Without one, each would repeat all the parsing.
     return (
-        messages.withColumn("is_plain", payloads.is_as_published(payload))
-        .withColumn("fields", F.when(~is_plain, payloads.payload_fields(payload)))
-        .withColumns(values)
+        messages.withColumn("zone_width", payloads.plain_zone_width(payload))
+        .withColumn("sealed", F.when(~is_plain, payloads.parse_sealed(payload)))
+        .withColumns(findings)
         .selectExpr(*messages.columns, f"inline(array({outcome}))")
         .withColumn("event_hour", floor_hour(F.col("event_time")))
     )
@@ -47,14 +51,16 @@ def decode_in_blocks(messages: DataFrame) -> DataFrame:
     They are shuffled once. That is after decoding, when they are narrow, unless they come in so few
     partitions that decoding them there would leave most tasks idle.
     """
-
-    def decode(rows: DataFrame) -> DataFrame:
-        return decode_messages(rows).withColumn("payload", F.expr("nvl2(zone_id, NULL, payload)")).drop("event_time")
-
     blocks = RangeBlocks(messages, F.col("seq"))
+    labelled = blocks.label(messages)
     if 2 * blocks.n_source_partitions <= blocks.count:
-        return decode(blocks.deal(blocks.label(messages)))
-    return blocks.deal(decode(blocks.label(messages)))
+        return shed_valid_payloads(decode_messages(blocks.deal(labelled)))
+    return blocks.deal(shed_valid_payloads(decode_messages(labelled)))
+
+
+def shed_valid_payloads(decoded: DataFrame) -> DataFrame:
+    """Keep a payload only where the quarantine needs it."""
+    return decoded.withColumn("payload", F.when(F.col("status") != VALID, F.col("payload")))
 
 
 def valid_messages(decoded: DataFrame) -> DataFrame:
@@ -66,12 +72,15 @@ def rejected_messages(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("status") != VALID).select("seq", "received_at", "payload", "status")
 
 
-def hour_totals(trips: DataFrame) -> DataFrame:
-    """The messages that a replay of ``trips`` publishes in each hour, and up to its end."""
-    hours = trips.groupBy(bucket_start(F.col("pickup_time"), HOUR).alias("event_hour")).agg(
+def messages_per_hour(trips: DataFrame) -> DataFrame:
+    return trips.groupBy(bucket_start(F.col("pickup_time"), HOUR).alias("event_hour")).agg(
         F.count("*").alias("n_events")
     )
-    by_year = hours.withColumn("block", F.year("event_hour"))
+
+
+def hour_totals(trips: DataFrame) -> DataFrame:
+    """The messages that a replay of ``trips`` publishes in each hour, and up to its end."""
+    by_year = messages_per_hour(trips).withColumn("block", F.year("event_hour"))
     return with_running_totals(by_year, ["event_hour"], {"n_published": "n_events"}).drop("block")
 
 

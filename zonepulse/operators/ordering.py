@@ -67,7 +67,9 @@ def with_running_totals(rows: DataFrame, order: Sequence[str], totals: Mapping[s
         .withColumns({name: F.coalesce(F.sum(name).over(earlier_blocks), F.lit(0)) for name in totals})
     )
     so_far = Window.partitionBy("block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return rows.join(F.broadcast(offsets), "block").withColumns(
+    # An inner join would add a filter to one side only, and the two could no longer share their input.
+    dealt = rows.repartitionById(parallelism(rows.sparkSession), "block")
+    return dealt.join(F.broadcast(offsets), "block", "left").withColumns(
         {name: F.col(name) + F.sum(source).over(so_far) for name, source in totals.items()}
     )
 

@@ -54,14 +54,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def _shared_root(spark: SparkSession) -> str:
+    """The checkpoint folder. MLlib also needs it set on the context, to cut the lineage of long fits."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root
-    if context.master != "local" and not context.master.startswith("local["):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="zonepulse-"))
-    return context.getCheckpointDir()
+    if not root:
+        if context.master != "local" and not context.master.startswith("local["):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
+        root = tempfile.mkdtemp(prefix="zonepulse-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
+    return root
 
 
 def result_table(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
@@ -33,10 +34,10 @@ def watch_table(
     return reader.parquet(join(escape_glob(path), pattern))
 
 
-def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
+def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store ``rows`` as the table ``name`` in ``folder``, and return the stored table."""
     path = join(folder, name)
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
 
 
@@ -59,16 +60,16 @@ class MonthlyTable:
             raise FileNotFoundError(f"There is no {self.name} table at {path}. Run {self.made_by} first.")
         return read_table(spark, path, self.schema).drop("month")
 
-    def overwrite(self, rows: DataFrame, path: str, *metrics: Column) -> dict:
+    def overwrite(self, rows: DataFrame, folder: str, *metrics: Column) -> dict:
         """Replace the table. Returns ``n_rows`` and any other aggregate ``metrics`` of what was written."""
         written = Observation()
         observed = _by_month(_with_month(rows)).observe(written, F.count("*").alias("n_rows"), *metrics)
-        _write_months(observed, path, "static")
+        _write_months(observed, self.path(folder), "static")
         return written.get
 
-    def upsert(self, rows: DataFrame, path: str) -> None:
+    def upsert(self, rows: DataFrame, folder: str) -> None:
         """Insert or replace ``rows`` by zone and hour. Only their months are read and rewritten."""
-        new = _with_month(rows)
+        path, new = self.path(folder), _with_month(rows)
         old = read_table(rows.sparkSession, path, f"{self.schema}, month date").join(
             new.select("month").distinct(), "month", "left_semi"
         )

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from zonepulse import schemas
-from zonepulse.operators.messages import decode_in_blocks
+from zonepulse.operators.messages import decode_messages
 from zonepulse.operators.monitoring import REPORT_EVERY, progress_reports, zone_totals
+from zonepulse.operators.ordering import RangeBlocks
 from zonepulse.sources.files import join
 from zonepulse.sources.sinks import KeyedTable
 from zonepulse.streaming.runner import start_stream
@@ -27,7 +29,8 @@ def track_activity(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         before = totals.read_before(batch_id)
-        decoded = decode_in_blocks(batch).select("block", "seq", "status", "zone_id").persist()
+        labelled = RangeBlocks(batch, F.col("seq")).label(batch)
+        decoded = decode_messages(labelled).select("block", "seq", "status", "zone_id").persist()
         try:
             totals.upsert(zone_totals(decoded, before), version=batch_id)
             reports.upsert(progress_reports(decoded, before, every), version=batch_id)
