@@ -77,7 +77,8 @@ def attributions(spark, data_dir):
 def test_random_trees_match_brute_force(spark):
     draw = random.Random(11)
     nodes = frame(spark, random_nodes(draw), schemas.MODEL_NODES)
-    rows = [(at("2024-01-01") + n * HOUR, 0, draw.choice([*ZONE_IDS, 9]), *draw.choices(range(5), k=15)) for n in range(25)]
+    hours = [at("2024-01-01") + n * HOUR for n in range(25)]
+    rows = [(hour, 0, draw.choice([*ZONE_IDS, 9]), *draw.choices(range(5), k=15)) for hour in hours]
     features, model = frame(spark, rows, FEATURES), Ensemble(nodes)
     explained = {(row.time_bucket, row.feature): row for row in explain.attribute_rows(features, model).collect()}
     all_nodes = nodes.collect()

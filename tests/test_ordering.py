@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, configured, frame
-from zonepulse.operators.ordering import RangeBlocks, salted_join, with_running_totals
+from zonepulse.operators.ordering import RangeBlocks, deal_blocks, salted_join, with_running_totals
 
 
 def partition_sizes(rows):
@@ -11,7 +11,7 @@ def partition_sizes(rows):
 def test_blocks_are_balanced_despite_gaps_in_the_key(spark):
     rows = spark.range(200_000).selectExpr("if(id < 199000, id, id * id * 1000) AS key")
     blocks = RangeBlocks(rows, F.col("key"))
-    sizes = partition_sizes(blocks.deal(blocks.label(rows)))
+    sizes = partition_sizes(deal_blocks(blocks.label(rows)))
     assert (len(sizes), sum(sizes)) == (8, 200_000)
     assert max(sizes) < 1.3 * 200_000 / 8
 

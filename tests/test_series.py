@@ -17,8 +17,8 @@ from zonepulse.spec import HOUR, FeatureSpec, Period
 START = at("2024-01-01")
 
 
-def series_of(spark, counts_by_zone):
-    rows = [(zone, START + n * HOUR, count) for zone, counts in counts_by_zone.items() for n, count in enumerate(counts)]
+def series_of(spark, by_zone):
+    rows = [(zone, START + n * HOUR, count) for zone, counts in by_zone.items() for n, count in enumerate(counts)]
     return frame(spark, rows, schemas.HOURLY_SERIES)
 
 
@@ -70,8 +70,8 @@ def test_a_feature_cannot_read_its_own_bucket():
     ("base", "expected"), [(0, [(3, 0), (4, 0), (6, 1), (0, 0)]), (1, [(4, 0), (5, 1), (7, 1), (1, 0)])]
 )
 def test_weekday_numbering(spark, base, expected):
-    thursday_friday_sunday_monday = [(at(f"2024-01-0{day}"),) for day in (4, 5, 7, 8)]
-    days = frame(spark, thursday_friday_sunday_monday, "time timestamp_ntz").withColumns(calendar_features("time", base))
+    thu_fri_sun_mon = [(at(f"2024-01-0{day}"),) for day in (4, 5, 7, 8)]
+    days = frame(spark, thu_fri_sun_mon, "time timestamp_ntz").withColumns(calendar_features("time", base))
     assert [row[1:] for row in tuples(days, "time", "day_of_week", "is_weekend")] == expected
 
 

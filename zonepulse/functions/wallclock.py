@@ -11,7 +11,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from zonepulse.spec import Period
+from zonepulse.spec import HOUR, Period
 
 # A time as messages carry it: date, a space or T, time of day, and an optional fraction.
 TIME_PATTERN = r"(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
@@ -45,14 +45,11 @@ def add_hours(time: Column, hours: Column | int) -> Column:
     return F.timestamp_add("HOUR", F.lit(hours), time)
 
 
-def floor_hour(time: Column) -> Column:
-    origin = wall_clock(datetime.min)
-    return origin + (time - origin).cast("interval hour")
-
-
-def bucket_start(time: Column, width: timedelta) -> Column:
-    """The start of the bucket that holds ``time``, as a grouping key. Null times are dropped."""
-    return F.window(time, f"{width // timedelta(seconds=1)} seconds")["start"]
+def bucket_start(time: Column, width: timedelta = HOUR) -> Column:
+    """The start of the bucket that holds ``time``. Spark allows one such bucketing per projection."""
+    # ``window`` is plain integer arithmetic, but would drop the rows whose time is null.
+    bucket = F.window(F.coalesce(time, wall_clock(datetime.min)), f"{width // timedelta(seconds=1)} seconds")
+    return F.when(time.isNotNull(), bucket["start"])
 
 
 def parse_time(text: Column) -> Column:

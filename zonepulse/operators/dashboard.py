@@ -16,7 +16,7 @@ from zonepulse.operators.ordering import report_rank, salted_join
 TOP_PREDICTED = 30
 TOP_RECENT = 9
 HISTORY_BUCKETS = 8
-REVIEW_HOURS = 6
+PAIRED_HOURS = 6
 COMPARISON_HOURS = 5
 TIMELINE_HOURS = 3
 
@@ -79,7 +79,7 @@ def prediction_history(polls: DataFrame, size: int = HISTORY_BUCKETS) -> DataFra
 
 def predicted_vs_actual(history: DataFrame, online: DataFrame) -> DataFrame:
     """The recorded predictions for each zone's last six closed hours, beside what happened."""
-    actuals = _with_past_hours(online, range(1, REVIEW_HOURS + 1)).select(
+    actuals = _with_past_hours(online, range(1, PAIRED_HOURS + 1)).select(
         "zone_id", "time_bucket", "hours_back", clock_text(F.col("time_bucket")).alias("hour_label"), "actual"
     )
     return salted_join(history, actuals, ["zone_id", "time_bucket"], spread_by="session_id").select(
@@ -92,20 +92,21 @@ def zone_comparison(polls: DataFrame, predictions: DataFrame, zones: DataFrame)
     """For every session, the busiest zones' last five hours: actual and, where recorded, predicted.
 
     A zone's current prediction is added at ``hours_back`` 0 where it continues a recorded one.
-    Every session gets the same panel of at most 9 zones x 6 hours, so the panel travels as a
-    single array value.
+    Every session gets the same panel of at most 9 zones x 6 hours. It is worked out first, so that
+    it can travel as a single array value and only its zones' polls need to be read.
     """
-    cells = _with_past_hours(busiest_zones(predictions, zones), range(COMPARISON_HOURS + 1))
+    ranking = busiest_zones(predictions, zones)
+    busiest = ranking.toArrow()
+    cells = _with_past_hours(polls.sparkSession.createDataFrame(busiest, ranking.schema), range(COMPARISON_HOURS + 1))
     cell = F.struct(
         "zone_id", "hours_back", short_label(), "time_bucket", "actual",
         F.col("predicted_trip_count").alias("current"),
     )
-    panel = cells.agg(F.collect_list(cell)).scalar()
-    history = prediction_history(polls.where(F.array_contains(panel["zone_id"], F.col("zone_id"))))
+    history = prediction_history(polls.where(F.col("zone_id").isin(busiest["zone_id"].to_pylist())))
     panels = (
         polls.select("session_id")
         .distinct()
-        .withColumn("panel", panel)
+        .withColumn("panel", cells.agg(F.collect_list(cell)).scalar())
         .select("session_id", F.inline_outer("panel"))
         .where(F.col("zone_id").isNotNull())
     )

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonepulse.functions import payloads
-from zonepulse.functions.wallclock import bucket_start, floor_hour, parse_time, second_number
-from zonepulse.operators.ordering import RangeBlocks, with_running_totals
-from zonepulse.spec import HOUR
+from zonepulse.functions.wallclock import bucket_start, second_number
+from zonepulse.operators.ordering import RangeBlocks, deal_blocks, with_running_totals
 
 VALID = "ok"
 
@@ -41,7 +40,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         .withColumn("sealed", F.when(~is_plain, payloads.parse_sealed(payload)))
         .withColumns(findings)
         .selectExpr(*messages.columns, f"inline(array({outcome}))")
-        .withColumn("event_hour", floor_hour(F.col("event_time")))
+        .withColumn("event_hour", bucket_start(F.col("event_time")))
     )
 
 
@@ -54,8 +53,8 @@ def decode_in_blocks(messages: DataFrame) -> DataFrame:
     blocks = RangeBlocks(messages, F.col("seq"))
     labelled = blocks.label(messages)
     if 2 * blocks.n_source_partitions <= blocks.count:
-        return shed_valid_payloads(decode_messages(blocks.deal(labelled)))
-    return blocks.deal(shed_valid_payloads(decode_messages(labelled)))
+        return shed_valid_payloads(decode_messages(deal_blocks(labelled, blocks.count)))
+    return deal_blocks(shed_valid_payloads(decode_messages(labelled)), blocks.count)
 
 
 def shed_valid_payloads(decoded: DataFrame) -> DataFrame:
@@ -73,7 +72,7 @@ def rejected_messages(decoded: DataFrame) -> DataFrame:
 
 
 def messages_per_hour(trips: DataFrame) -> DataFrame:
-    return trips.groupBy(bucket_start(F.col("pickup_time"), HOUR).alias("event_hour")).agg(
+    return trips.groupBy(bucket_start(F.col("pickup_time")).alias("event_hour")).agg(
         F.count("*").alias("n_events")
     )
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonepulse.functions.wallclock import floor_hour, hours_between, second_number
+from zonepulse.functions.wallclock import bucket_start, hours_between, second_number
 from zonepulse.functions.zones import is_city_zone
 from zonepulse.operators.messages import decode_messages, valid_messages
 from zonepulse.operators.ordering import with_running_totals
@@ -42,7 +42,7 @@ def zone_freshness(messages: DataFrame) -> DataFrame:
         messages.sparkSession.range(FIRST_ZONE, LAST_ZONE + 1, numPartitions=1)
         .toDF("zone_id")
         .join(served, "zone_id", "left")
-        .withColumn("clock", messages.agg(floor_hour(F.max("received_at"))).scalar())
+        .withColumn("clock", messages.agg(F.max(bucket_start(F.col("received_at")))).scalar())
         .select(
             "zone_id", status.alias("status"), "bucket", "open_hour", "last_received_at",
             hours_between(bucket, clock).alias("hours_behind"),

@@ -49,9 +49,10 @@ class RangeBlocks:
         labelled = ranges.transform(rows.withColumn("block_key", self._key.cast("double")))
         return labelled.selectExpr("* EXCEPT (block_key, block)", "int(block) AS block")
 
-    def deal(self, rows: DataFrame) -> DataFrame:
-        """Give each block of labelled ``rows`` a partition of its own."""
-        return rows.repartitionById(self.count, "block")
+
+def deal_blocks(rows: DataFrame, n_partitions: int | None = None) -> DataFrame:
+    """Send block n to partition n. Hashing would put several blocks into some tasks and none into others."""
+    return rows.repartitionById(n_partitions or parallelism(rows.sparkSession), "block")
 
 
 def with_running_totals(rows: DataFrame, order: Sequence[str], totals: Mapping[str, str]) -> DataFrame:
@@ -68,8 +69,7 @@ def with_running_totals(rows: DataFrame, order: Sequence[str], totals: Mapping[s
     )
     so_far = Window.partitionBy("block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     # An inner join would add a filter to one side only, and the two could no longer share their input.
-    dealt = rows.repartitionById(parallelism(rows.sparkSession), "block")
-    return dealt.join(F.broadcast(offsets), "block", "left").withColumns(
+    return deal_blocks(rows).join(F.broadcast(offsets), "block", "left").withColumns(
         {name: F.col(name) + F.sum(source).over(so_far) for name, source in totals.items()}
     )
 

@@ -18,9 +18,11 @@ from zonepulse.spec import TRAINING_SPEC, FeatureSpec, Period
 
 
 def count_events(events: DataFrame, time: str, spec: FeatureSpec = TRAINING_SPEC) -> DataFrame:
-    """Events per key and bucket. Buckets without events have no row."""
-    return events.groupBy(spec.key, bucket_start(F.col(time), spec.width).alias("time_bucket")).agg(
-        F.count("*").alias(spec.count)
+    """Events per key and bucket. Events without a key or time are left out, and so are empty buckets."""
+    return (
+        events.where(F.col(spec.key).isNotNull() & F.col(time).isNotNull())
+        .groupBy(spec.key, bucket_start(F.col(time), spec.width).alias("time_bucket"))
+        .agg(F.count("*").alias(spec.count))
     )
 
 

@@ -11,7 +11,7 @@ from zonepulse.functions.filenames import PREFIX, SUFFIX, file_month, is_trip_fi
 from zonepulse.functions.wallclock import bucket_start, wall_clock, within
 from zonepulse.functions.zones import is_city_zone
 from zonepulse.operators.series import by_key
-from zonepulse.spec import HOUR, Period
+from zonepulse.spec import Period
 
 
 def covered_period(names: DataFrame) -> Period:
@@ -51,7 +51,7 @@ def count_by_file(trips: DataFrame, names: DataFrame, origin: str) -> DataFrame:
 
     counts = (
         usable_trips(trips)
-        .withColumn("time_bucket", bucket_start(F.col("pickup_time"), HOUR))
+        .withColumn("time_bucket", bucket_start(F.col("pickup_time")))
         .groupBy(file_id("source_file"), "zone_id", "time_bucket")
         .agg(F.count("*").alias("trip_count"), F.expr("count_if(pickup_time = time_bucket) AS n_on_the_hour"))
     )

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from zonepulse.functions.features import all_features, history_features
 from zonepulse.functions.wallclock import add_hours, hour_number, hours_between, wall_clock
+from zonepulse.operators.ordering import deal_blocks
 from zonepulse.operators.splits import rows_in
 from zonepulse.spec import HOUR, ONLINE_SPEC, TRAINING_SPEC, Period
 
@@ -181,9 +182,10 @@ def late_messages(messages: DataFrame, state: DataFrame | None = None) -> DataFr
         clocks = clocks.union(state.select("zone_id", F.lit(_STATE_BLOCK), "open_hour"))
     earlier = Window.partitionBy("zone_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     inherited = clocks.select("zone_id", "block", F.max("block_clock").over(earlier).alias("inherited"))
+    # The summaries are sent to where their blocks already are, so a large batch need not move again.
     return (
         _with_block_clock(messages)
-        .join(inherited, ["zone_id", "block"])
+        .join(deal_blocks(inherited), ["zone_id", "block"])
         .select("seq", "zone_id", "event_hour", F.greatest("block_clock", "inherited").alias("open_hour"))
         .where("event_hour < open_hour")
         .withColumn("hours_late", hours_between(F.col("event_hour"), F.col("open_hour")))

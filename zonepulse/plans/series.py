@@ -91,7 +91,7 @@ def ten_minute_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyed_event_features(spark: SparkSession, data_dir: str, period: Period = EVENT_PERIOD) -> DataFrame:
     """The training features for each user of an event table, where there is no bound on the keys."""
     spec = FeatureSpec(key="user_id", count="event_count")
-    events = Dataset(spark, data_dir).events().where(F.col("user_id").isNotNull() & within(F.col("ts"), period))
+    events = Dataset(spark, data_dir).events().where(within(F.col("ts"), period))
     return build_features(fill_gaps(count_events(events, "ts", spec), period, spec), spec)
 
 

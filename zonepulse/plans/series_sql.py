@@ -80,7 +80,7 @@ WITH files AS (
     {_FILE_MONTH.format("file_name")} AS file_month
   FROM (SELECT file_name FROM trip_files UNION SELECT source_file FROM trips)
 ),
-judged AS (
+classified AS (
   SELECT source_file, date_trunc('month', tpep_pickup_datetime) AS pickup_month,
     CASE WHEN tpep_pickup_datetime IS NULL OR pulocationid IS NULL THEN 'null'
          WHEN pulocationid NOT BETWEEN 1 AND 263 THEN 'zone'
@@ -94,7 +94,7 @@ SELECT file_name, is_read, file_month, count(outcome) AS n_rows,
   count(*) FILTER (is_read AND outcome = 'period') AS n_out_of_period,
   count(*) FILTER (is_read AND outcome = 'clean') AS n_clean,
   count(*) FILTER (outcome = 'clean' AND pickup_month <> file_month) AS n_other_month
-FROM files LEFT JOIN judged ON source_file = file_name
+FROM files LEFT JOIN classified ON source_file = file_name
 GROUP BY ALL
 """
 

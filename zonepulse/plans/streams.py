@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonepulse import schemas
-from zonepulse.functions.wallclock import floor_hour
+from zonepulse.functions.wallclock import bucket_start
 from zonepulse.jobs.hourly import preprocess
 from zonepulse.jobs.messages import publish, rebuild_store, validate_messages
 from zonepulse.operators import monitoring
@@ -33,7 +33,7 @@ def publish_trip_events(spark: SparkSession, data_dir: str) -> DataFrame:
     publish(spark, data_dir, topic)
     return read_table(spark, topic, schemas.PUBLISHED_MESSAGES).select(
         F.col("seq").alias("position"), "zone_id", "event_time",
-        floor_hour(F.col("event_time")).alias("event_hour"), "payload",
+        bucket_start(F.col("event_time")).alias("event_hour"), "payload",
     )
 
 

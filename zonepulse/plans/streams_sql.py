@@ -28,7 +28,7 @@ WITH fields AS (
   SELECT seq, json_type(body) AS kind, body ->> 'zone_id' AS zone_text, body ->> 'timestamp' AS time_text
   FROM (SELECT seq, try_cast(payload AS JSON) AS body FROM trip_messages)
 ),
-judged AS (
+classified AS (
   SELECT *, CASE
     WHEN kind IS DISTINCT FROM 'OBJECT' THEN 'bad_json'
     WHEN regexp_full_match(zone_text, '-?\d{1,18}') IS NOT TRUE THEN 'bad_zone'
@@ -41,7 +41,7 @@ judged AS (
 SELECT seq, status, if(status = 'ok', try_cast(zone_text AS BIGINT), NULL) AS zone_id,
   if(status = 'ok', try_cast(time_text AS TIMESTAMP), NULL) AS event_time,
   date_trunc('hour', event_time) AS event_hour
-FROM judged
+FROM classified
 """
 
 PLACED_MESSAGES = f"""
