@@ -1,5 +1,6 @@
 """The whole system through its command line, from raw files to the dashboard's tables."""
 
+import json
 from pathlib import Path
 
 from tests.support import at, tuples, write_parquet, write_trip_file
@@ -14,7 +15,7 @@ def steady_trips(start, n_hours):
     return [(str(at(start) + n * HOUR), zone) for n in range(n_hours) for zone in (4, 9, 9, 9)]
 
 
-def test_from_raw_files_to_served_predictions(spark, folder):
+def test_from_raw_files_to_served_predictions(spark, folder, capsys):
     def run(command):
         assert main([word.replace("~", folder) for word in command.split()], spark) == 0
 
@@ -31,12 +32,15 @@ def test_from_raw_files_to_served_predictions(spark, folder):
     run("publish ~/replay ~/topic")
     run("consume ~/topic ~/store --warm-start ~/out/hourly --model ~/out/model --keep feature_store predictions")
     run("serve ~/requests.parquet ~/store ~/out/model ~/out")
+    run("predict 9,5,4 ~/store ~/out/model")
     run("dashboard ~/store ~/out/model ~/zones.csv ~/out")
 
     now = at("2024-02-01 02:00")
     assert stored("overall_report", "n_rows", "rmse", "avg_volume") == [(2 * 336, 0.0, 2.0)]
     assert tuples(PREDICTIONS.read(spark, f"{folder}/store").drop("last_seq")) == [(4, now, 1.0), (9, now, 3.0)]
     assert stored("answers") == [(1, 1, "ok", 9, now, 3.0), (1, 2, "missing", 5, None, None)]
+    printed = [json.loads(line) for line in capsys.readouterr().out.splitlines()]
+    assert [(line["zone_id"], line.get("predicted_trip_count")) for line in printed] == [(9, 3.0), (5, None), (4, 1.0)]
     assert stored("top_zones") == [(4, 2, "4", now, 1.0), (9, 1, "Quay", now, 3.0)]
     assert stored("zone_comparison", "zone_id", "actual") == [(9, 3)] * 5
 
@@ -44,5 +48,6 @@ def test_from_raw_files_to_served_predictions(spark, folder):
 def test_a_failing_stage_stops_the_run_with_an_error_status(spark, folder, caplog):
     assert main(["retrain", folder, f"{folder}/out"], spark) == 1
     assert main(["train", f"{folder}/out/features", f"{folder}/out"], spark) == 1
+    assert main(["predict", "1,x", folder, folder], spark) == 1 and "comma-separated" in caplog.text
     assert "no files named" in caplog.text and "Run 'preprocess' and then 'features' first" in caplog.text
     assert not Path(folder, "out").exists()

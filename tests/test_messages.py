@@ -141,11 +141,12 @@ def test_publishing_needs_trip_files(spark, folder):
         publish(spark, folder, f"{folder}/topic")
 
 
-def test_a_flood_of_identical_trips_is_spread_over_all_slices(spark):
+def test_a_flood_of_identical_trips_is_spread_over_all_tasks(spark, monkeypatch):
+    monkeypatch.setattr("zonepulse.operators.messages.MAX_PIECE", 1000)
     trips = spark.range(40_000).selectExpr(
         "timestampadd(SECOND, if(id % 2 = 0, 9000, id), TIMESTAMP_NTZ '2025-01-01') AS pickup_time", "7L AS zone_id"
     )
-    rows = replay_messages(trips, 5000, 8).select("position", "event_time", F.spark_partition_id()).collect()
+    rows = replay_messages(trips, 40_000).select("position", "event_time", F.spark_partition_id()).collect()
     assert [(row[0], row[2]) for row in rows] == [(n + 1, n // 5000) for n in range(40_000)]
     assert [row.event_time for row in rows] == sorted(row.pickup_time for row in trips.collect())
 

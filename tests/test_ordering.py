@@ -10,7 +10,7 @@ def partition_sizes(rows):
 
 def test_blocks_are_balanced_despite_gaps_in_the_key(spark):
     rows = spark.range(200_000).selectExpr("if(id < 199000, id, id * id * 1000) AS key")
-    blocks = RangeBlocks(rows, F.col("key"))
+    blocks = RangeBlocks(rows, F.col("key"), 200_000)
     sizes = partition_sizes(deal_blocks(blocks.label(rows)))
     assert (len(sizes), sum(sizes)) == (8, 200_000)
     assert max(sizes) < 1.3 * 200_000 / 8
@@ -18,14 +18,14 @@ def test_blocks_are_balanced_despite_gaps_in_the_key(spark):
 
 def test_running_totals_continue_across_blocks(spark):
     rows = spark.range(50_000).repartition(5)
-    blocks = RangeBlocks(rows, F.col("id"))
+    blocks = RangeBlocks(rows, F.col("id"), 50_000)
     totals = with_running_totals(blocks.label(rows), ["id"], {"total": "id"})
     assert blocks.count > 1
     assert_same_rows(totals.drop("block"), rows.selectExpr("id", "id * (id + 1) div 2 AS total"))
 
 
 def test_no_rows_make_one_block(spark):
-    assert RangeBlocks(spark.range(0), F.col("id")).count == 1
+    assert RangeBlocks(spark.range(0), F.col("id"), 0).count == 1
 
 
 def test_a_salted_join_spreads_a_hot_key_and_keeps_every_row(spark):

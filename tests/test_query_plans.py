@@ -5,6 +5,7 @@ import re
 import pytest
 
 from zonepulse.plans import scoring, series, serving, streams
+from zonepulse.plans.dataset import Dataset
 
 
 def plan_of(rows, capsys):
@@ -28,6 +29,12 @@ def test_filters_on_decoded_messages_do_not_repeat_the_parsing(spark, data_dir,
     assert "Python" not in plan
 
 
+def test_a_row_is_scored_once_and_without_a_further_shuffle(spark, data_dir, capsys):
+    plan = plan_of(Dataset(spark, data_dir).scored_holdout(), capsys)
+    assert plan.count("score(") == 1
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 2
+
+
 @pytest.mark.parametrize(
     "query",
     [

@@ -20,6 +20,7 @@ from zonepulse.session import get_session
 from zonepulse.sources.tables import CANDIDATE_TABLE, FEATURE_TABLE, HOURLY_TABLE, read_table, write_table
 from zonepulse.sources.topics import watch_messages
 from zonepulse.sources.trips import watch_trip_folder
+from zonepulse.spec import MODEL_INPUTS
 from zonepulse.streaming.activity import track_activity
 from zonepulse.streaming.consumer import ZoneConsumer
 from zonepulse.streaming.counts import count_messages, count_trip_files
@@ -41,10 +42,11 @@ _ARGUMENTS = {
     "store": dict(help="folder of the live tables and their checkpoints"),
     "requests": dict(help="Parquet log of prediction requests"),
     "zones": dict(help="zone list, as CSV or Parquet"),
+    "zone_ids": dict(help="one zone id, or several separated by commas"),
     "output": dict(help="folder in which to store the results"),
     "--weekday-base": dict(type=int, choices=(0, 1), default=0, help="the number of Monday"),
     "--settings": dict(help="model settings as JSON, such as the best_settings that 'tune' stores"),
-    "--inputs": dict(nargs="+", default=BASE_INPUTS, help="the inputs to start from"),
+    "--inputs": dict(nargs="+", help="the features to use as model inputs, if not the usual ones"),
     "--trials": dict(type=int, default=N_TRIALS, help="number of settings to try"),
     "--folds": dict(type=int, default=N_FOLDS, help="number of time-ordered folds"),
     "--replace-model-in": dict(help="model folder in which to store the refitted best model"),
@@ -106,10 +108,10 @@ def _candidates(spark, args):
     features.store_candidates(spark, args.hourly, args.output)
 
 
-@_command("train", "features", "output", "--settings")
+@_command("train", "features", "output", "--settings", "--inputs")
 def _train(spark, args):
     """Fit the model, and store it with its error reports."""
-    training.train(spark, args.features, args.output, _settings(spark, args))
+    training.train(spark, args.features, args.output, _settings(spark, args), args.inputs or MODEL_INPUTS)
 
 
 @_command("retrain", "trips", "output", "--settings")
@@ -140,7 +142,7 @@ def _cross_validate(spark, args):
 def _ablate(spark, args):
     """Measure the accuracy that is lost without each input."""
     table = CANDIDATE_TABLE.read(spark, args.candidates)
-    studies.study_ablation(table, args.output, _settings(spark, args), args.inputs)
+    studies.study_ablation(table, args.output, _settings(spark, args), args.inputs or BASE_INPUTS)
 
 
 @_command("select", "hourly", "output", "--settings")
@@ -202,6 +204,14 @@ def _rebuild_store(spark, args):
     messages.rebuild_store(spark, args.topic, args.store, LatePolicy(args.late))
 
 
+@_command("predict", "zone_ids", "store", "model")
+def _predict(spark, args):
+    """Print the current prediction of each named zone, as one line of JSON."""
+    answers = serving.predict_zones(spark, args.zone_ids, args.store, args.model)
+    for (line,) in answers.selectExpr("to_json(struct(*))").collect():
+        print(line)
+
+
 @_command("serve", "requests", "store", "model", "output")
 def _serve(spark, args):
     """Answer a log of prediction requests from the feature store."""

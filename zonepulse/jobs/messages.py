@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +19,6 @@ from zonepulse.operators.messages import (
 from zonepulse.operators.serving import store_entries
 from zonepulse.operators.trips import usable_trips
 from zonepulse.operators.zone_state import LatePolicy, latest_state, tally_messages
-from zonepulse.session import parallelism
 from zonepulse.sources.tables import write_table
 from zonepulse.sources.topics import read_messages, send_messages
 from zonepulse.sources.trips import RECENT_TRIPS, open_trip_folder
@@ -43,9 +41,7 @@ def publish(spark: SparkSession, replay_folder: str, topic: str) -> PublishRepor
     if not n_messages:
         files.require_any()
     report = PublishReport(n_messages or 0, n_hours)
-    n_slices = parallelism(spark)
-    slice_size = max(1, math.ceil(report.n_messages / n_slices))
-    send_messages(replay_messages(trips, slice_size, n_slices), report.n_messages, topic)
+    send_messages(replay_messages(trips, report.n_messages), report.n_messages, topic)
     log.info("%s", report)
     return report
 

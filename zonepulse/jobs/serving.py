@@ -11,7 +11,8 @@ from zonepulse import schemas
 from zonepulse.functions.zones import is_city_zone
 from zonepulse.model.ensemble import Ensemble
 from zonepulse.operators import dashboard
-from zonepulse.operators.serving import answer_requests, parse_requests
+from zonepulse.operators.serving import BATCH_ENDPOINT, answer_requests, parse_requests
+from zonepulse.session import result_table
 from zonepulse.sources.files import join
 from zonepulse.sources.sinks import KeyedTable
 from zonepulse.sources.zones import read_zones
@@ -33,6 +34,14 @@ def serve_requests(requests: DataFrame, store: str, model_path: str) -> DataFram
     )
 
 
+def predict_zones(spark: SparkSession, zones: str, store: str, model_path: str) -> DataFrame:
+    """Answer one request for the comma-separated ``zones``, in the order in which it names them."""
+    request = result_table(spark, [{"request_id": 0, "endpoint": BATCH_ENDPOINT, "zones": zones}], schemas.REQUESTS)
+    if parse_requests(request).first().zone_ids is None:
+        raise ValueError(f"{zones!r} is not a comma-separated list of zone ids.")
+    return serve_requests(request, store, model_path).orderBy("position").drop("request_id", "position")
+
+
 def record_polls(polls: DataFrame, store: str) -> DataFrame:
     """Upsert ``polls`` into the stored prediction history, and return that history.
 

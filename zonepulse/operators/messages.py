@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonepulse.functions import payloads
 from zonepulse.functions.wallclock import bucket_start, second_number
 from zonepulse.operators.ordering import RangeBlocks, deal_blocks, with_running_totals
+from zonepulse.session import parallelism
 
 VALID = "ok"
 
+# The most copies of one trip that are spelled out from a single row.
+MAX_PIECE = 1_000_000
+
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Add ``status``, and for valid messages ``zone_id``, ``event_time`` and ``event_hour``.
@@ -50,9 +56,11 @@ def decode_in_blocks(messages: DataFrame) -> DataFrame:
     They are shuffled once. That is after decoding, when they are narrow, unless they come in so few
     partitions that decoding them there would leave most tasks idle.
     """
-    blocks = RangeBlocks(messages, F.col("seq"))
+    sources = messages.select(F.spark_partition_id().alias("source"))
+    n_messages, n_sources = sources.selectExpr("count(*)", "coalesce(max(source) + 1, 0)").first()
+    blocks = RangeBlocks(messages, F.col("seq"), n_messages)
     labelled = blocks.label(messages)
-    if 2 * blocks.n_source_partitions <= blocks.count:
+    if 2 * n_sources <= blocks.count:
         return shed_valid_payloads(decode_messages(deal_blocks(labelled, blocks.count)))
     return deal_blocks(shed_valid_payloads(decode_messages(labelled)), blocks.count)
 
@@ -83,25 +91,27 @@ def hour_totals(trips: DataFrame) -> DataFrame:
     return with_running_totals(by_year, ["event_hour"], {"n_published": "n_events"}).drop("block")
 
 
-def replay_messages(trips: DataFrame, slice_size: int, n_slices: int) -> DataFrame:
-    """One message per trip, with its ``position`` from 1 in the order of time and then zone.
+def replay_messages(trips: DataFrame, n_trips: int) -> DataFrame:
+    """One message for each of the ``n_trips`` trips, with its ``position`` from 1 by time and then zone.
 
-    Partition n of the result holds the n-th run of ``slice_size`` positions, in order. Equal trips
-    travel as one counted row, and are only spelled out in the slices that their positions fall
-    into, so even a flood of identical trips is spread evenly.
+    The partitions hold equal, consecutive runs of positions, in order. Equal trips travel as one
+    counted row. It is cut into pieces along fixed ranges of positions, and these are spelled out
+    only where they end up, so even a flood of identical trips is spread evenly.
     """
-    blocks = RangeBlocks(trips, second_number(F.col("pickup_time")))
+    n_partitions = parallelism(trips.sparkSession)
+    share = max(n_trips, 1) / n_partitions
+    pieces_per_partition = math.ceil(share / MAX_PIECE)
+    size = math.ceil(share / pieces_per_partition)
+
+    blocks = RangeBlocks(trips, second_number(F.col("pickup_time")), n_trips)
     copies = blocks.label(trips.groupBy("pickup_time", "zone_id").count())
-    spans = with_running_totals(copies, ["pickup_time", "zone_id"], {"until": "count"})
-    pieces = spans.selectExpr(
-        "zone_id", "pickup_time AS event_time", "until - count AS after", "until",
-        f"explode(sequence((until - count) div {slice_size}, (until - 1) div {slice_size})) AS slice",
-    )
-    offset = F.col("slice") * slice_size
-    positions = F.sequence(F.greatest("after", offset) + 1, F.least("until", offset + slice_size))
+    first, last, piece = F.col("last") - F.col("count") + 1, F.col("last"), F.col("piece")
+    positions = F.sequence(F.greatest(first, piece * size + 1), F.least(last, (piece + 1) * size))
     return (
-        pieces.repartitionById(n_slices, F.col("slice").cast("int"))
-        .sortWithinPartitions("after")
-        .withColumn("payload", payloads.encode_payload(F.col("zone_id"), F.col("event_time")))
-        .select(F.explode(positions).alias("position"), "zone_id", "event_time", "payload")
+        with_running_totals(copies, ["pickup_time", "zone_id"], {"last": "count"})
+        .withColumn("piece", F.expr(f"explode(sequence((last - count) div {size}, (last - 1) div {size}))"))
+        .repartitionById(n_partitions, F.expr(f"int(piece div {pieces_per_partition})"))
+        .sortWithinPartitions(last, piece)
+        .withColumn("payload", payloads.encode_payload(F.col("zone_id"), F.col("pickup_time")))
+        .select(F.explode(positions).alias("position"), "zone_id", F.col("pickup_time").alias("event_time"), "payload")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from zonepulse.functions.wallclock import bucket_start, hours_between, second_number
 from zonepulse.functions.zones import is_city_zone
 from zonepulse.operators.messages import decode_messages, valid_messages
-from zonepulse.operators.ordering import with_running_totals
+from zonepulse.operators.ordering import BEFORE_ALL_BLOCKS, with_running_totals
 from zonepulse.operators.profiles import zone_quantiles
 from zonepulse.operators.zone_state import with_past_counts
 from zonepulse.spec import FIRST_ZONE, LAST_ZONE, TRAINING_SPEC
@@ -109,20 +109,23 @@ def progress_reports(decoded: DataFrame, before: DataFrame | None, every: int =
     ``before`` holds the ``zone_totals`` of all earlier messages. The report on the last message
     has the ``report_no`` of the next full report, which supersedes it.
     """
+
+    def steps_of(rows: DataFrame, valid: str = "0", debut: str = "0", invalid: str = "0") -> DataFrame:
+        return rows.selectExpr("block", "seq", f"{valid} AS valid", f"{debut} AS debut", f"{invalid} AS invalid")
+
     valid = valid_messages(decoded)
     debuts = valid.groupBy("zone_id").agg(F.min("block").alias("block"), F.min("seq").alias("seq"))
-    steps = decoded.selectExpr(
-        "block", "seq", "int(zone_id IS NOT NULL) AS valid", "0 AS debut", "int(zone_id IS NULL) AS invalid"
-    )
+    steps = steps_of(decoded, valid="nvl2(zone_id, 1, 0)", invalid="nvl2(zone_id, 0, 1)")
     if before is not None:
         debuts = debuts.join(before, "zone_id", "left_anti")
-        steps = steps.union(
-            before.selectExpr(
-                "-1", "NULL", "sum(if(zone_id IS NULL, 0, n_messages))", "count(zone_id)",
-                "sum(if(zone_id IS NULL, n_messages, 0))",
-            )
+        carried_over = before.selectExpr(
+            f"{BEFORE_ALL_BLOCKS} AS block",
+            "sum(nvl2(zone_id, n_messages, 0)) AS valid",
+            "count(zone_id) AS debut",
+            "sum(nvl2(zone_id, 0, n_messages)) AS invalid",
         )
-    steps = steps.union(debuts.selectExpr("block", "seq", "0", "1", "0"))
+        steps = steps.unionByName(carried_over, allowMissingColumns=True)
+    steps = steps.unionByName(steps_of(debuts, debut="1"))
     totals = {"n_processed": "valid", "n_zones": "debut", "n_rejected": "invalid"}
     is_last = F.col("seq") == valid.agg(F.max("seq")).scalar()
     return (

@@ -13,33 +13,29 @@ from zonepulse.session import parallelism
 from zonepulse.spec import SEED
 
 N_SALTS = 64
+MIN_ROWS_PER_BLOCK = 2000
+PROBES_PER_BLOCK = 400
+
+# The block under which what is carried over from earlier micro-batches takes part.
+BEFORE_ALL_BLOCKS = -1
 
 
 class RangeBlocks:
-    """Consecutive ranges of a numeric ``key`` that hold similar numbers of ``rows``.
+    """Consecutive ranges of a numeric ``key`` that hold similar shares of the ``n_rows`` ``rows``.
 
     Work that depends on order can run in all blocks at once, and be stitched together from one
-    summary per block. The ranges are cut at estimated quantiles, so gaps in the key do not matter.
-    The cuts affect only the balance between tasks, never a result.
+    summary per block. The ranges are cut at quantiles, so gaps in the key do not matter. These are
+    estimated from a fixed number of keys per block; they affect the balance only, never a result.
     """
 
-    _PROBED_SHARE = 0.01
-    _MIN_ROWS = 2000
-
-    def __init__(self, rows: DataFrame, key: Column):
-        most = parallelism(rows.sparkSession)
-        quantiles = F.expr(f"array({', '.join(f'{n / most}D' for n in range(most))})")
-        cuts, n_probed, last_source = (
-            rows.select(key.cast("double").alias("key"), F.spark_partition_id().alias("source"))
-            .sample(self._PROBED_SHARE, SEED)
-            .agg(F.percentile_approx("key", quantiles, 20 * most), F.count("*"), F.max("source"))
-            .first()
-        )
-        stride = math.ceil(most * self._MIN_ROWS * self._PROBED_SHARE / max(n_probed, 1))
-        self._key = key
-        self._cuts = sorted(set((cuts or [])[stride::stride]))
+    def __init__(self, rows: DataFrame, key: Column, n_rows: int):
+        self._key, self._cuts = key, []
+        wanted = min(parallelism(rows.sparkSession), n_rows // MIN_ROWS_PER_BLOCK)
+        if wanted > 1:
+            probes = rows.sample(PROBES_PER_BLOCK * wanted / n_rows, SEED).select(key.cast("double").alias("key"))
+            quantiles = [n / wanted for n in range(1, wanted)]
+            self._cuts = sorted(set(probes.approxQuantile("key", quantiles, relativeError=0.02 / wanted)))
         self.count = len(self._cuts) + 1
-        self.n_source_partitions = (last_source or 0) + 1
 
     def label(self, rows: DataFrame) -> DataFrame:
         """Add ``block``, the number of the row's range, from 0."""

@@ -26,15 +26,12 @@ from pyspark.sql import functions as F
 
 from zonepulse.functions.features import all_features, history_features
 from zonepulse.functions.wallclock import add_hours, hour_number, hours_between, wall_clock
-from zonepulse.operators.ordering import deal_blocks
+from zonepulse.operators.ordering import BEFORE_ALL_BLOCKS, deal_blocks
 from zonepulse.operators.splits import rows_in
 from zonepulse.spec import HOUR, ONLINE_SPEC, TRAINING_SPEC, Period
 
 HISTORY_HOURS = ONLINE_SPEC.warmup
 
-# Stored state takes part as a block that precedes all blocks of messages.
-_STATE_BLOCK = -1
-
 
 class LatePolicy(Enum):
     """Whether a late message is counted in the open hour, or ignored."""
@@ -179,7 +176,7 @@ def late_messages(messages: DataFrame, state: DataFrame | None = None) -> DataFr
     """The late ones among valid ``messages`` in blocks, each with the hour that was open for it."""
     clocks = messages.groupBy("zone_id", "block").agg(F.max("event_hour").alias("block_clock"))
     if state is not None:
-        clocks = clocks.union(state.select("zone_id", F.lit(_STATE_BLOCK), "open_hour"))
+        clocks = clocks.union(state.select("zone_id", F.lit(BEFORE_ALL_BLOCKS), "open_hour"))
     earlier = Window.partitionBy("zone_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     inherited = clocks.select("zone_id", "block", F.max("block_clock").over(earlier).alias("inherited"))
     # The summaries are sent to where their blocks already are, so a large batch need not move again.
@@ -213,7 +210,7 @@ def _state_as_runs(state: DataFrame) -> DataFrame:
         .where("age = 0 OR trip_count > 0")
         .withColumn("bucket", add_hours(F.col("open_hour"), -F.col("age")))
         .selectExpr(
-            "zone_id", f"{_STATE_BLOCK} AS block", "bucket AS block_clock", "bucket", "trip_count",
+            "zone_id", f"{BEFORE_ALL_BLOCKS} AS block", "bucket AS block_clock", "bucket", "trip_count",
             "if(age = 0, n_messages, 0) AS n_messages", "if(age = 0, n_late, 0) AS n_late",
             "age > 0 AS was_closed",
         )

@@ -29,7 +29,7 @@ def track_activity(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         before = totals.read_before(batch_id)
-        labelled = RangeBlocks(batch, F.col("seq")).label(batch)
+        labelled = RangeBlocks(batch, F.col("seq"), batch.count()).label(batch)
         decoded = decode_messages(labelled).select("block", "seq", "status", "zone_id").persist()
         try:
             totals.upsert(zone_totals(decoded, before), version=batch_id)
