@@ -50,7 +50,7 @@ class Ensemble:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Ensemble:
-        if not Location(spark, path).is_complete_table():
+        if not Location(spark, path).has_data():
             raise FileNotFoundError(f"There is no model at {path}. Run 'train' or 'retrain' first.")
         return cls(read_table(spark, path, schemas.MODEL_NODES))
 

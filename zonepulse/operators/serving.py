@@ -69,13 +69,15 @@ def answer_requests(requests: DataFrame, per_zone: DataFrame) -> DataFrame:
 
 def unserved_zones(requests: DataFrame, served: DataFrame) -> DataFrame:
     """The requested zones that are not among those ``served``, with how often and when they were asked."""
-    mentions = requests.select("request_id", "requested_at", F.explode_outer("zone_ids").alias("zone_id"))
+    # Each list is followed by its distinct ids, so that both totals are plain counts, combined before the shuffle.
+    mentions = requests.withColumn("n_tokens", F.size("zone_ids")).selectExpr(
+        "requested_at", "n_tokens", "posexplode(concat(zone_ids, array_distinct(zone_ids))) AS (index, zone_id)"
+    )
     return (
-        mentions.where(F.col("zone_id").isNotNull())
-        .groupBy("zone_id")
+        mentions.groupBy("zone_id")
         .agg(
-            F.count_distinct("request_id").alias("n_requests"),
-            F.count("*").alias("n_mentions"),
+            F.count_if(F.col("index") >= F.col("n_tokens")).alias("n_requests"),
+            F.count_if(F.col("index") < F.col("n_tokens")).alias("n_mentions"),
             F.min("requested_at").alias("first_requested_at"),
             F.max("requested_at").alias("last_requested_at"),
         )

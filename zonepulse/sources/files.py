@@ -22,9 +22,16 @@ class Location:
     """A file or folder on any file system that the session can reach."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._name = str(path)
+        self._path = self._to_path(self._name)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def full_name(self) -> str:
+        """The absolute path with its file system, which is the same however the path was spelt."""
+        return self._fs.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -35,9 +42,13 @@ class Location:
         """True for a single file, or for a folder that Spark has finished writing."""
         return self._fs.exists(self._path.suffix(f"/{SUCCESS_MARKER}")) or self.is_file()
 
+    def has_data(self) -> bool:
+        """True for a single file, or for a folder with anything in it that Spark would read."""
+        return self.is_file() or bool(self.glob("[^_.]*"))
+
     def glob(self, pattern: str) -> list[str]:
         """The sorted paths below this folder that match ``pattern``."""
-        matches = self._fs.globStatus(self._path.suffix(f"/{pattern}")) or []
+        matches = self._fs.globStatus(self._to_path(join(escape_glob(self._name), pattern))) or []
         return sorted(status.getPath().toString() for status in matches)
 
     def make_folder(self) -> None:
@@ -46,7 +57,7 @@ class Location:
     def make_temporary_folder(self) -> None:
         """Create this folder, which must be new, and have it removed when the application ends."""
         if self.exists():
-            raise FileExistsError(self._path.toString())
+            raise FileExistsError(self._name)
         self.make_folder()
         self._fs.deleteOnExit(self._path)
 
@@ -54,7 +65,7 @@ class Location:
         """Make this file appear at ``target`` with the given modification time."""
         self._fs.setTimes(self._path, modified_ms, -1)
         if not self._fs.rename(self._path, target._path):
-            raise OSError(f"Cannot move {self._path.toString()} to {target._path.toString()}")
+            raise OSError(f"Cannot move {self._name} to {target._name}")
 
     def remove(self) -> None:
         """Remove a folder that the caller itself created in this run."""

@@ -102,7 +102,7 @@ class KeyedTable:
 
     def _writes(self) -> list[_Write]:
         writes = []
-        for marker in Location(self._spark, escape_glob(self._path)).glob(f"[0-9]*-*-*/{SUCCESS_MARKER}"):
+        for marker in Location(self._spark, self._path).glob(f"[0-9]*-*-*/{SUCCESS_MARKER}"):
             path = marker.rpartition("/")[0]
             version, kind, _ = path.rpartition("/")[2].split("-")
             writes.append(_Write(int(version), kind == "full", path))

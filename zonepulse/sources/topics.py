@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from zonepulse import schemas
 from zonepulse.session import parallelism, scratch_folder
-from zonepulse.sources.files import Location, escape_glob, join
+from zonepulse.sources.files import Location, join
 from zonepulse.sources.tables import read_table, watch_table, write_table
 
 KAFKA_SCHEME = "kafka://"
@@ -105,7 +105,7 @@ def _send_to_folder(messages: DataFrame, folder: str) -> None:
         "payload", "zone_id", "event_time",
     ).write.parquet(staging)
     modified_ms = 0
-    for path in Location(spark, escape_glob(staging)).glob("part-*"):
+    for path in Location(spark, staging).glob("part-*"):
         modified_ms = max(modified_ms + 1, time.time_ns() // 1_000_000)
         Location(spark, path).move(Location(spark, join(folder, path.rpartition("/")[2])), modified_ms)
     Location(spark, staging).remove()

@@ -45,21 +45,15 @@ class TripFiles:
 
 def open_trip_folder(spark: SparkSession, folder: str, packing: Packing = TRAINING_TRIPS) -> TripFiles:
     """Find the trips in ``folder``: the packed table if there is one, else the monthly files."""
-    packed = join(folder, packing.rows)
-    if Location(spark, packed).exists():
-        rows = _packed_rows(read_table(spark, packed, schemas.PACKED_TRIPS))
-        if packing.listing:
-            names = read_table(spark, join(folder, packing.listing), schemas.FILE_LISTING)
-        else:
-            names = rows.select(F.col("source_file").alias("file_name")).distinct()
-        return TripFiles(packed, names, rows)
-
-    paths = Location(spark, escape_glob(folder)).glob(TRIP_FILE_GLOB)
+    if Location(spark, join(folder, packing.rows)).exists():
+        return _open_packed(spark, folder, packing)
+    location = Location(spark, folder)
+    paths = location.glob(TRIP_FILE_GLOB)
     if not paths:
         raise _no_trip_files(folder)
-    listing = [{"file_name": path.rpartition("/")[2]} for path in paths]
-    rows = _file_rows(spark.read.schema(schemas.TRIP_FILE).parquet(*map(escape_glob, paths)))
-    return TripFiles(paths[0].rpartition("/")[0], result_table(spark, listing, schemas.FILE_LISTING), rows)
+    names = result_table(spark, [{"file_name": path.rpartition("/")[2]} for path in paths], schemas.FILE_LISTING)
+    rows = spark.read.schema(schemas.TRIP_FILE).parquet(*map(escape_glob, paths))
+    return TripFiles(location.full_name, names, _file_rows(rows))
 
 
 def watch_trip_folder(
@@ -72,14 +66,25 @@ def watch_trip_folder(
     return _file_rows(watch_table(spark, folder, schemas.TRIP_FILE, files_per_batch, TRIP_FILE_GLOB))
 
 
+def _open_packed(spark: SparkSession, folder: str, packing: Packing) -> TripFiles:
+    path = join(folder, packing.rows)
+    rows = _packed_rows(read_table(spark, path, schemas.PACKED_TRIPS))
+    if packing.listing:
+        names = read_table(spark, join(folder, packing.listing), schemas.FILE_LISTING)
+    else:
+        names = rows.select(F.col("source_file").alias("file_name")).distinct()
+    return TripFiles(Location(spark, path).full_name, names, rows)
+
+
 def _packed_rows(table: DataFrame) -> DataFrame:
     return table.toDF("source_file", "pickup_time", "zone_id")
 
 
 def _file_rows(files: DataFrame) -> DataFrame:
-    # The file name arrives percent-encoded, with a plus standing for itself.
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return _packed_rows(files.select(name, "*"))
+    # The name arrives percent-encoded, with a plus standing for itself. Few names need the costly decoding.
+    name = F.col("_metadata.file_name")
+    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return _packed_rows(files.select(F.when(name.contains("%"), decoded).otherwise(name), "*"))
 
 
 def _no_trip_files(origin: str) -> FileNotFoundError:

@@ -34,6 +34,9 @@ class Period:
     start: datetime
     end: datetime
 
+    def __contains__(self, moment: datetime) -> bool:
+        return self.start <= moment < self.end
+
     @property
     def hours(self) -> int:
         return (self.end - self.start) // HOUR
