@@ -13,14 +13,11 @@ def is_city_zone() -> Column:
 
 
 def parse_zone_list(text: Column) -> Column:
-    """The ids in comma-separated ``text``, in order, with null for each token that is no integer.
+    """The ids in comma-separated ``text``, in order. A bad token makes its id, or the whole list, null.
 
-    A token may have white space around it, a sign and leading zeros.
+    A token is an integer that may have white space around it, a sign and leading zeros.
     """
-    integer = r"(?U)\A\s*+([+-]?[0-9]++)\s*+\z"
-    return F.transform(
-        F.split(text, ","), lambda token: F.regexp_extract(token, integer, 1).try_cast("bigint")
-    )
+    return F.when(text.rlike(r"\A[-+,\d\s]*+\z"), F.split(text, ",").try_cast("array<bigint>"))
 
 
 def non_empty(name: str) -> Column:

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonepulse.functions.wallclock import hour_number
+from zonepulse.functions.wallclock import bucket_start, hour_number
 from zonepulse.functions.zones import short_label
 from zonepulse.operators.ordering import report_rank
 
@@ -70,21 +70,23 @@ def sketch_files(trips: DataFrame) -> DataFrame:
     """Per raw file, its rows and time span, and about how many zones, hours and zone-hours it holds.
 
     A theta sketch keeps the smallest hashes that it has seen, so neither repeats nor the order or
-    partitioning of the rows change an estimate.
+    partitioning of the rows change an estimate. Feeding a sketch costs ten times as much as counting,
+    so the trips of one zone-hour are first counted into one row.
     """
 
     def about_distinct(value: Column) -> Column:
         return F.theta_sketch_estimate(F.theta_sketch_agg(value, SKETCH_SIZE_LOG2))
 
-    zone, hour = F.col("zone_id"), F.col("hour")
+    zone, hour = F.col("zone_id"), hour_number(F.col("hour"))
     pair = F.when(zone.isNotNull() & hour.isNotNull(), F.xxhash64(zone, hour))
     return (
-        trips.withColumn("hour", hour_number(F.col("pickup_time")))
+        trips.groupBy("source_file", "zone_id", bucket_start(F.col("pickup_time")).alias("hour"))
+        .agg(F.count("*").alias("n_rows"), F.min("pickup_time").alias("first"), F.max("pickup_time").alias("last"))
         .groupBy("source_file")
         .agg(
-            F.count("*").alias("n_rows"),
-            F.min("pickup_time").alias("first_pickup"),
-            F.max("pickup_time").alias("last_pickup"),
+            F.sum("n_rows").alias("n_rows"),
+            F.min("first").alias("first_pickup"),
+            F.max("last").alias("last_pickup"),
             about_distinct(zone).alias("approx_zones"),
             about_distinct(hour).alias("approx_hours"),
             about_distinct(pair).alias("approx_zone_hours"),

@@ -89,17 +89,17 @@ def audit_files(trips: DataFrame, names: DataFrame, period: Period) -> DataFrame
         .when(~_in_period(period), "n_out_of_period")
         .otherwise("n_clean")
     )
-    # Names are examined only after this reduction, not once per trip.
+    # Names and months are examined only after this reduction, not once per trip.
     tallies = trips.groupBy(
         F.col("source_file").alias("file_name"),
         outcome.alias("outcome"),
-        F.trunc(time, "month").alias("pickup_month"),
+        bucket_start(time, timedelta(days=1)).alias("day"),
     ).count()
 
     def rows_where(condition: Column) -> Column:
         return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))
 
-    misfiled = (F.col("outcome") == "n_clean") & (F.col("pickup_month") != F.col("file_month"))
+    misfiled = (F.col("outcome") == "n_clean") & (F.trunc("day", "month") != F.col("file_month"))
     return (
         tallies.unionByName(names, allowMissingColumns=True)
         .withColumns({"is_read": is_trip_file(name), "file_month": file_month(name)})
