@@ -3,6 +3,8 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from zonepulse.session import SESSION_SETTINGS
+
 
 def pytest_addoption(parser):
     parser.addoption("--dataset", default="sf0.01", help="the folder within TEST_DATA_DIR to run queries on")
@@ -16,7 +18,7 @@ def spark():
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=SESSION_SETTINGS)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

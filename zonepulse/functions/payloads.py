@@ -18,6 +18,7 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def encode_payload(zone_id: Column, time: Column) -> Column:
+    """The payload of one trip. ``to_json`` would leave out the spaces of the usual layout."""
     return F.concat(F.lit(_HEAD), zone_id.cast("string"), F.lit(_MIDDLE), message_text(time), F.lit(_TAIL))
 
 

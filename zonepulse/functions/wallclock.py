@@ -28,6 +28,7 @@ def within(time: Column, period: Period) -> Column:
 
 
 def hours_between(earlier: Column, later: Column) -> Column:
+    """Whole hours from one time to another, negative if ``later`` is in fact earlier."""
     return (later - earlier).cast("interval hour").cast("bigint")
 
 

@@ -29,6 +29,8 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class PublishReport:
+    """The messages sent, and the distinct hours that they name."""
+
     n_messages: int
     n_hours: int
 

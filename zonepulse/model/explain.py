@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,19 +16,19 @@ from zonepulse.session import parallelism, result_table
 LOW_IMPORTANCE_QUANTILE = 0.25
 
 
-def attribute_rows(features: DataFrame, model: Ensemble) -> DataFrame:
+def attribute_rows(features: DataFrame, model: Ensemble, keep: Sequence[str] = ()) -> DataFrame:
     """One row per feature row and model input, with the input's value and exact Shapley value.
 
     A row costs far more to explain than to move, so the rows are first dealt out over all tasks.
     """
+    row = ["zone_id", "time_bucket", *keep]
     values = F.expr(f"array({', '.join(f'double({name})' for name in model.inputs)})")
     return (
         features.repartition(parallelism(features.sparkSession), "zone_id", "time_bucket")
-        .select("zone_id", "time_bucket", values.alias("values"), model.attributions().alias("attributions"))
+        .select(*row, values.alias("values"), model.attributions().alias("attributions"))
         .select("*", F.posexplode_outer("attributions").alias("index", "attribution"))
         .select(
-            "zone_id",
-            "time_bucket",
+            *row,
             F.get(F.lit(model.inputs), "index").alias("feature"),
             F.get("values", "index").alias("feature_value"),
             "attribution",
@@ -49,14 +51,18 @@ def split_statistics(model: Ensemble) -> DataFrame:
 
 
 def explain_rows(features: DataFrame, model: Ensemble) -> DataFrame:
-    """The attributions of every row, each beside its input's gain and split count (a row per input)."""
-    attributions = attribute_rows(features, model)
+    """The attributions of every row, beside the ``score`` that they explain and each input's gain and splits.
+
+    What is broadcast has one row per input.
+    """
+    attributions = attribute_rows(features.withColumn("score", model.score()), model, keep=["score"])
     return attributions.join(F.broadcast(split_statistics(model)), "feature").select(
         *attributions.columns, "gain", "split_count"
     )
 
 
 def mean_attributions(attributions: DataFrame) -> DataFrame:
+    """Per input, the mean size of its attributions, whichever way they point."""
     return attributions.groupBy("feature").agg(
         F.count("*").alias("n_rows"), F.avg(F.abs("attribution")).alias("mean_abs_attribution")
     )

@@ -12,6 +12,8 @@ import numpy as np
 
 
 class Split(NamedTuple):
+    """A test of one input, by ``left_zones`` if given, else by ``threshold``. Passing rows go left."""
+
     column: int
     threshold: float
     left_zones: np.ndarray | None

@@ -44,6 +44,7 @@ def busiest_zones(online: DataFrame, zones: DataFrame, size: int = TOP_RECENT) -
 
 
 def top_recent_zones(online: DataFrame, zones: DataFrame, size: int = TOP_RECENT) -> DataFrame:
+    """The busiest zones by label, with their mean hourly trips over the last six closed hours."""
     return busiest_zones(online, zones, size).select(
         "zone_id", "rank", full_label(), F.col("rolling_mean_6").alias("recent_traffic")
     )

@@ -116,6 +116,7 @@ def with_online_features(state: DataFrame) -> DataFrame:
 
 
 def online_rows(state: DataFrame) -> DataFrame:
+    """The row that the feature store holds for each zone."""
     return with_online_features(state).select("zone_id", "bucket", *ONLINE_SPEC.feature_types)
 
 

@@ -46,6 +46,7 @@ class Dataset:
 
     @property
     def split(self) -> Split:
+        """The holdout split, known from the period alone because the series has every hour."""
         return holdout_split(Period(self.period.start + _WARMUP, self.period.end))
 
     def clean_trips(self) -> DataFrame:
@@ -77,6 +78,7 @@ class Dataset:
         return tally_messages(valid_messages(decode_in_blocks(self.messages())))
 
     def online_rows(self) -> DataFrame:
+        """What the feature store holds once all messages have been consumed."""
         return online_rows(latest_state(self.tally()))
 
     def requests(self) -> DataFrame:

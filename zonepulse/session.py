@@ -18,16 +18,16 @@ from zonepulse.sources.files import Location, join
 
 T = TypeVar("T")
 
+# Results never depend on these. They spare repeated compilation and the recording of call sites.
+SESSION_SETTINGS = {
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def get_session(app_name: str = "zonepulse") -> SparkSession:
     """A session for the command line. Master, memory and partitions are left to ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
 def parallelism(spark: SparkSession) -> int:

@@ -56,6 +56,7 @@ class MonthlyTable:
         return join(folder, self.name)
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
+        """The table at ``path``. If it is absent or half-written, the error names the job to run."""
         if not Location(spark, path).is_complete_table():
             raise FileNotFoundError(f"There is no {self.name} table at {path}. Run {self.made_by} first.")
         return read_table(spark, path, self.schema).drop("month")

@@ -16,6 +16,7 @@ from zonepulse.streaming.runner import start_stream
 
 
 def activity_table(spark: SparkSession, store: str) -> KeyedTable:
+    """The reports that ``track_activity`` keeps in ``store``."""
     return KeyedTable(spark, join(store, "activity"), schemas.ACTIVITY, keys=["report_no"])
 
 

@@ -18,6 +18,7 @@ TRIP_COUNTS = "trip_counts"
 
 
 def counts_table(spark: SparkSession, store: str, name: str) -> KeyedTable:
+    """The counts kept in ``store``, where ``name`` is ``MESSAGE_COUNTS`` or ``TRIP_COUNTS``."""
     return KeyedTable(spark, join(store, name), schemas.HOURLY_SERIES, keys=["zone_id", "time_bucket"])
 
 

@@ -43,6 +43,7 @@ class Output:
         return KeyedTable(spark, path, self.schema, self.keys) if self.keys else AppendLog(spark, path, self.schema)
 
     def read(self, spark: SparkSession, store: str) -> DataFrame:
+        """The table as readers want it, which ``present`` makes from the stored rows."""
         return self.present(self.table(spark, store).read())
 
 
