@@ -61,6 +61,14 @@ class Location:
         self.make_folder()
         self._fs.deleteOnExit(self._path)
 
+    def write_bytes(self, content: bytes) -> None:
+        """Create this file, which must be new."""
+        stream = self._fs.create(self._path, False)
+        try:
+            stream.write(bytearray(content))
+        finally:
+            stream.close()
+
     def move(self, target: Location, modified_ms: int) -> None:
         """Make this file appear at ``target`` with the given modification time."""
         self._fs.setTimes(self._path, modified_ms, -1)
