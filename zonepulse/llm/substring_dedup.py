@@ -74,12 +74,17 @@ def anchor_runs(texts: pa.Array, min_bytes: int, anchor_bytes: int) -> tuple[np.
     """The runs of windows that share an anchor: their text's row, first window, number of windows and anchor hash."""
     data, offsets = arrays.as_bytes(texts)
     reach = min_bytes - anchor_bytes + 1
-    anchors = np.zeros(len(data), np.uint64)
+    anchors, at_front = np.zeros(len(data), np.uint64), np.zeros(len(data), bool)
     for start in range(0, len(data) - min_bytes + 1, _WINDOWS_PER_STEP):
-        least = _least_hashes(data[start : start + _WINDOWS_PER_STEP + min_bytes - 1], anchor_bytes, reach)
-        anchors[start : start + len(least)] = least
+        hashes = _substring_hashes(data[start : start + _WINDOWS_PER_STEP + min_bytes - 1], anchor_bytes)
+        least = _sliding_minimum(hashes, reach)
+        anchors[start : start + len(least)], at_front[start : start + len(least)] = least, least == hashes[: len(least)]
+    changes = arrays.run_starts(anchors)
+    # A run can repeat itself only if its anchor drops out and recurs. Cut there once, it shares the anchor with itself.
+    recurrences = np.flatnonzero(at_front[:-1] & (anchors[:-1] == anchors[1:])) + 1
+    recurrences = recurrences[arrays.run_starts(changes.searchsorted(recurrences), offsets.searchsorted(recurrences))]
     window_ends = np.maximum(offsets[1:] - min_bytes + 1, offsets[:-1])
-    edges = np.sort(np.concatenate((arrays.run_starts(anchors), offsets, window_ends)))
+    edges = np.sort(np.concatenate((changes, recurrences, offsets, window_ends)))
     edges = edges[arrays.run_starts(edges)]
     rows = np.searchsorted(offsets, edges[:-1], side="right") - 1
     # In periodic text one anchor lasts indefinitely, so its run is cut into pieces of the usual greatest size.
@@ -89,11 +94,14 @@ def anchor_runs(texts: pa.Array, min_bytes: int, anchor_bytes: int) -> tuple[np.
     return rows, starts - offsets[rows], sizes, arrays.mix(anchors[starts]).view(np.int64)
 
 
-def _least_hashes(data: np.ndarray, anchor_bytes: int, reach: int) -> np.ndarray:
-    """Hash all substrings of ``anchor_bytes`` and take the least of each ``reach`` in a row, both by doubling."""
+def _substring_hashes(data: np.ndarray, anchor_bytes: int) -> np.ndarray:
     hashes, covered = arrays.mix(arrays.eight_bytes_at(data)[: len(data) - 7].copy()), 8
     while step := min(covered, anchor_bytes - covered):
         hashes, covered = arrays.mix(hashes[:-step] * arrays.GOLDEN + hashes[step:]), covered + step
+    return hashes
+
+
+def _sliding_minimum(hashes: np.ndarray, reach: int) -> np.ndarray:
     covered = 1
     while step := min(covered, reach - covered):
         hashes, covered = np.minimum(hashes[:-step], hashes[step:]), covered + step
