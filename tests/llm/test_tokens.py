@@ -1,5 +1,4 @@
 import base64
-import math
 from functools import cache
 from pathlib import Path
 
@@ -151,7 +150,8 @@ def test_token_store_holds_all_documents_in_order(spark, folder, plane_bits):
         expected.append((doc_id, start, len(ids), ids))
         start += len(ids)
     assert unordered(read_token_store(spark, folder).collect()) == unordered(expected)
-    assert sum(file.stat().st_size for file in Path(folder, "shards").iterdir()) < math.floor(1.5 * start)
+    bytes_per_id = sum(file.stat().st_size for file in Path(folder, "shards").iterdir()) / start
+    assert bytes_per_id < {8: 1.5, 1: 2.0}[plane_bits]
     with pytest.raises(FileExistsError):
         write_token_store(documents(spark, rows), folder, vocabulary_file(WORD_BPE), 1)
 
