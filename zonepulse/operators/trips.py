@@ -39,15 +39,15 @@ def clean_trips(trips: DataFrame, period: Period) -> DataFrame:
     return usable_trips(trips).where(_in_period(period))
 
 
-def count_by_file(trips: DataFrame, names: DataFrame, origin: str) -> DataFrame:
+def count_by_file(trips: DataFrame, names: DataFrame, role: str) -> DataFrame:
     """Usable trips per file, zone and hour, plus one row per file that holds just its ``file_name``.
 
-    A ``file_id`` stands for a name within its ``origin``. No period applies yet: ``counts_in_period``
-    gives the exact counts of any period from this summary.
+    A ``file_id`` stands for a name in its ``role``, wherever the file lay. No period applies yet:
+    ``counts_in_period`` gives the exact counts of any period from this summary.
     """
 
     def file_id(name: str) -> Column:
-        return F.xxhash64(F.xxhash64(F.lit(origin)), name).alias("file_id")
+        return F.xxhash64(F.xxhash64(F.lit(role)), name).alias("file_id")
 
     counts = (
         usable_trips(trips)
