@@ -6,6 +6,7 @@ from pathlib import Path
 from tests.support import at, tuples, write_parquet, write_trip_file
 from zonepulse import schemas
 from zonepulse.cli import main
+from zonepulse.jobs.live import replay
 from zonepulse.spec import HOUR
 from zonepulse.streaming.outputs import PREDICTIONS
 
@@ -45,6 +46,35 @@ def test_from_raw_files_to_served_predictions(spark, folder, capsys):
     assert stored("zone_comparison", "zone_id", "actual") == [(9, 3)] * 5
 
 
+def test_a_model_is_served_with_its_own_inputs_and_weekdays_and_runs_resume(spark, folder, capsys):
+    def run(command):
+        assert main([word.replace("~", folder) for word in command.split()], spark) == 0
+
+    # On Fridays, which only base 1 counts as weekend, and on Saturdays and Sundays, demand doubles.
+    trips = steady_trips("2024-01-01", 60 * 24)
+    write_trip_file(f"{folder}/raw", "2024-01", trips)
+    write_trip_file(f"{folder}/raw", "2024-02", [trip for trip in trips if at(trip[0]).weekday() >= 4])
+    write_trip_file(f"{folder}/replay", "2024-03", steady_trips("2024-03-07", 26))
+    Path(folder, "settings.json").write_text('{"max_trees": 1, "feature_share": 1, "min_leaf_rows": 1}')
+
+    run("preprocess ~/raw ~/out")
+    run("publish ~/replay ~/topic")
+    roll_out = "roll-out ~/out/hourly ~/topic ~/live --inputs is_weekend lag_24 --weekday-base 1"
+    run(f"{roll_out} --settings ~/settings.json")
+    model_files = set(Path(folder, "live/model").iterdir())
+    run(roll_out)
+    run("predict 4,9 ~/live ~/live/model")
+    assert set(Path(folder, "live/model").iterdir()) == model_files
+    assert [json.loads(line)["predicted_trip_count"] for line in capsys.readouterr().out.splitlines()] == [2.0, 6.0]
+
+    for _ in range(2):
+        report = replay(spark, f"{folder}/replay", f"{folder}/live/model", f"{folder}/replayed")
+    assert (report.n_published, report.n_processed, report.n_zones) == (104, 104, 2)
+    assert tuples(report.hours, "zone_id", "bucket", "predicted_trip_count", "actual")[-2:] == [
+        (9, at("2024-03-08 00:00"), 6.0, 3), (9, at("2024-03-08 01:00"), 6.0, None),
+    ]
+
+
 def test_a_failing_stage_stops_the_run_with_an_error_status(spark, folder, caplog):
     assert main(["retrain", folder, f"{folder}/out"], spark) == 1
     assert main(["train", f"{folder}/out/features", f"{folder}/out"], spark) == 1

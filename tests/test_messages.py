@@ -1,19 +1,20 @@
 import json
 import random
 import re
-from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, configured, frame, payload, tuples, write_parquet, write_trip_file
+from tests.support import at, frame, payload, tuples, write_parquet, write_trip_file
 from zonepulse import schemas
 from zonepulse.jobs.messages import publish, validate_messages
 from zonepulse.operators.messages import decode_messages, replay_messages
-from zonepulse.sources.topics import from_kafka_records, read_messages, to_kafka_records
+from zonepulse.session import configured
+from zonepulse.sources.topics import from_kafka_records, kafka_waves, read_messages, send_messages, watch_messages
+from zonepulse.streaming.runner import start_stream
 
 NOON = at("2025-01-05 12:00")
+NUMBERED = "position bigint, zone_id bigint, event_time timestamp_ntz, payload string"
 TIME = '"timestamp": "2025-01-05 10:05:00"'
 
 # All payloads in this file are made up for the test, many of them deliberately corrupt.
@@ -116,6 +117,14 @@ def test_invalid_messages_are_stored_with_payload_and_reason(spark, folder):
     assert tuples(stored, "seq", "status", "payload", "zone_id") == [(1, "ok", None, 1), (2, "bad_zone", "{}", None)]
 
 
+def file_by_file(spark, folder):
+    batches = []
+    stream = watch_messages(spark, f"{folder}/topic", batch_size=1)
+    query = start_stream(stream, lambda rows, _: batches.append(tuples(rows, "seq", "payload")), folder, "test", False)
+    query.awaitTermination()
+    return batches
+
+
 def test_published_files_read_in_time_order_and_decode_to_their_trips(spark, folder):
     draw = random.Random(2)
     trips = [(f"2025-01-{draw.randint(1, 9):02} 10:00:00.{draw.choice([0, 1, 120000]):06}", draw.randint(1, 3))
@@ -126,13 +135,22 @@ def test_published_files_read_in_time_order_and_decode_to_their_trips(spark, fol
         report = publish(spark, folder, f"{folder}/topic")
 
     assert (report.n_messages, report.n_hours) == (61, 10)
-    files = sorted(Path(folder, "topic").glob("[!.]*"), key=lambda path: path.stat().st_mtime_ns)
-    as_read = [(row["seq"], row["payload"]) for path in files for row in pq.read_table(path).to_pylist()]
-    assert as_read == list(enumerate([payload(zone, time) for time, zone in in_order] * 2, start=1))
+    batches = file_by_file(spark, folder)
+    assert len(batches) == 16
+    assert sum(batches, []) == list(enumerate([payload(zone, time) for time, zone in in_order] * 2, start=1))
     round_trip = decode_messages(read_messages(spark, f"{folder}/topic"))
     assert tuples(round_trip, "event_time", "zone_id") == sorted(in_order * 2)
 
 
+def test_a_topic_keeps_its_earlier_files_and_hides_uncommitted_ones(spark, folder):
+    topic = f"{folder}/topic"
+    write_parquet(f"{topic}/earlier file.parquet", [(5, NOON, "0")], schemas.MESSAGES)
+    for n in range(1, 12):
+        send_messages(frame(spark, [(1, 7, NOON, str(n))], NUMBERED), topic)
+        write_parquet(f"{topic}/part-of-a-failed-run-{n}.parquet", [(99, NOON, "lost")], schemas.MESSAGES)
+    assert sum(file_by_file(spark, folder), []) == [(5 + n, str(n)) for n in range(12)]
+
+
 def test_publishing_needs_trip_files(spark, folder):
     with pytest.raises(FileNotFoundError):
         publish(spark, folder, f"{folder}/topic")
@@ -151,9 +169,15 @@ def test_a_flood_of_identical_trips_is_spread_over_all_tasks(spark, monkeypatch)
     assert [row.event_time for row in rows] == sorted(row.pickup_time for row in trips.collect())
 
 
-def test_kafka_records_keep_each_zones_order(spark):
-    messages = frame(spark, [(3, 7, "c"), (1, 7, "a"), (2, 8, "b")], "position bigint, zone_id bigint, payload string")
-    assert [row.value for row in to_kafka_records(messages).collect() if row.key == "7"] == ["a", "c"]
+def test_kafka_gets_one_hour_after_another_from_all_tasks(spark):
+    rows = [(n + 1, 7, NOON.replace(hour=n // 200, minute=n % 200 // 4), str(n // 200)) for n in range(600)]
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        waves = kafka_waves(frame(spark, rows, NUMBERED))
+        sent = [set(wave.select("*", F.spark_partition_id()).collect()) for wave in waves]
+    assert sent == [{("7", str(hour), task) for task in range(8)} for hour in range(3)]
+
+
+def test_kafka_records_keep_each_partitions_order(spark):
     records = frame(
         spark,
         [(0, 5, NOON, b"a"), (1, 5, NOON, b"b"), (0, 6, NOON, None)],

@@ -1,7 +1,8 @@
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, configured, frame
+from tests.support import assert_same_rows, frame
 from zonepulse.operators.ordering import RangeBlocks, deal_blocks, salted_join, with_running_totals
+from zonepulse.session import configured
 
 
 def partition_sizes(rows):

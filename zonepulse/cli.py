@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from zonepulse import schemas
-from zonepulse.jobs import features, hourly, messages, serving, studies, training
+from zonepulse.jobs import features, hourly, live, messages, serving, studies, training
 from zonepulse.model.ensemble import Ensemble
 from zonepulse.model.experiments import BASE_INPUTS
 from zonepulse.model.settings import ModelSettings, read_settings
@@ -18,7 +18,7 @@ from zonepulse.operators.splits import N_FOLDS
 from zonepulse.operators.zone_state import LatePolicy
 from zonepulse.session import get_session
 from zonepulse.sources.tables import CANDIDATE_TABLE, FEATURE_TABLE, HOURLY_TABLE, read_table, write_table
-from zonepulse.sources.topics import watch_messages
+from zonepulse.sources.topics import read_messages, watch_messages
 from zonepulse.sources.trips import watch_trip_folder
 from zonepulse.spec import MODEL_INPUTS
 from zonepulse.streaming.activity import track_activity
@@ -56,6 +56,7 @@ _ARGUMENTS = {
     "--keep": dict(nargs="+", choices=_OUTPUTS, default=[FEATURE_STORE.name], help="the tables to keep"),
     "--model": dict(help="stored model, needed to keep predictions"),
     "--warm-start": dict(help="stored hourly table from which the first start takes its state"),
+    "--compare": dict(nargs="*", type=int, help="up to nine zones to compare, if not the busiest"),
     "--session": dict(type=int, default=0, help="the dashboard session whose history to extend"),
 }
 
@@ -102,10 +103,10 @@ def _refresh(spark, args):
     features.refresh_features(spark, args.hourly, args.output, args.weekday_base)
 
 
-@_command("candidates", "hourly", "output")
+@_command("candidates", "hourly", "output", "--weekday-base")
 def _candidates(spark, args):
-    """Build the wider feature table that the ablation study reads."""
-    features.store_candidates(spark, args.hourly, args.output)
+    """Build the wider feature table for the ablation study, and for models that read lag_24."""
+    features.store_candidates(spark, args.hourly, args.output, args.weekday_base)
 
 
 @_command("train", "features", "output", "--settings", "--inputs")
@@ -219,12 +220,33 @@ def _serve(spark, args):
     write_table(serving.serve_requests(requests, args.store, args.model), args.output, "answers")
 
 
-@_command("dashboard", "store", "model", "zones", "output", "--session")
+@_command("dashboard", "store", "model", "zones", "output", "--session", "--compare")
 def _dashboard(spark, args):
     """Predict all zones, record the predictions, and store the dashboard's tables."""
     panels = serving.refresh_dashboard(spark, args.store, args.model, args.zones, args.session)
-    for panel in (panels.top_zones, panels.timeline, panels.predicted_vs_actual, panels.zone_comparison):
+    for panel in (panels.top_zones, panels.timeline, panels.predicted_vs_actual):
         write_table(panel(), args.output, panel.__name__)
+    write_table(panels.zone_comparison(args.compare), args.output, "zone_comparison")
+
+
+@_command("quality", "requests", "topic", "model", "output")
+def _quality(spark, args):
+    """Report how missing, stale or wrong the answers to logged requests were."""
+    requests = read_table(spark, args.requests, schemas.REQUESTS)
+    serving.report_service_quality(requests, read_messages(spark, args.topic), args.model, args.output)
+
+
+@_command("replay", "trips", "model", "output", "--batch-size")
+def _replay(spark, args):
+    """Publish recorded trips, consume them, and keep each hour's prediction and count."""
+    live.replay(spark, args.trips, args.model, args.output, args.batch_size)
+
+
+@_command("roll-out", "hourly", "topic", "output", "--inputs", "--weekday-base", "--settings", "--live", "--batch-size")
+def _roll_out(spark, args):
+    """Fit a model on chosen inputs, and predict the topic with it."""
+    inputs, settings = args.inputs or MODEL_INPUTS, _settings(spark, args)
+    live.roll_out(args.hourly, _topic(spark, args), args.output, inputs, args.weekday_base, settings, args.live)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -43,7 +43,7 @@ def publish(spark: SparkSession, replay_folder: str, topic: str) -> PublishRepor
     if not n_messages:
         files.require_any()
     report = PublishReport(n_messages or 0, n_hours)
-    send_messages(replay_messages(trips, report.n_messages), report.n_messages, topic)
+    send_messages(replay_messages(trips, report.n_messages), topic)
     log.info("%s", report)
     return report
 

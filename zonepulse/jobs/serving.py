@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +12,16 @@ from zonepulse import schemas
 from zonepulse.functions.zones import is_city_zone
 from zonepulse.model.ensemble import Ensemble
 from zonepulse.operators import dashboard
+from zonepulse.operators.messages import decode_in_blocks, valid_messages
+from zonepulse.operators.service_quality import answers_as_asked, daily_quality
 from zonepulse.operators.serving import BATCH_ENDPOINT, answer_requests, parse_requests
-from zonepulse.session import result_table
+from zonepulse.operators.zone_state import feature_writes, tally_messages
+from zonepulse.session import result_table, scratch_folder
 from zonepulse.sources.files import join
 from zonepulse.sources.sinks import KeyedTable
+from zonepulse.sources.tables import write_table
 from zonepulse.sources.zones import read_zones
+from zonepulse.spec import SERVING_SPEC
 from zonepulse.streaming.outputs import FEATURE_STORE
 
 _HISTORY_KEYS = ["session_id", "zone_id"]
@@ -42,6 +48,20 @@ def predict_zones(spark: SparkSession, zones: str, store: str, model_path: str)
     return serve_requests(request, store, model_path).orderBy("position").drop("request_id", "position")
 
 
+def report_service_quality(requests: DataFrame, messages: DataFrame, model_path: str, output_folder: str) -> DataFrame:
+    """Store, per zone and day, how missing, stale or wrong the answers were that callers got when they asked."""
+    spark = requests.sparkSession
+    model, scratch = Ensemble.load(spark, model_path), scratch_folder(spark, "quality")
+    valid = valid_messages(decode_in_blocks(messages)).select("block", "seq", "received_at", "zone_id", "event_hour")
+    valid = write_table(valid, scratch, "messages")
+    tally = write_table(tally_messages(valid), scratch, "tally")
+    lookups = parse_requests(requests).select("requested_at", F.explode("zone_ids").alias("zone_id"))
+    predictions = model.serve(feature_writes(tally, SERVING_SPEC))
+    answers = answers_as_asked(write_table(lookups, scratch, "lookups"), valid, predictions)
+    actuals = tally.groupBy("zone_id", F.col("bucket").alias("time_bucket")).agg(F.sum("n_messages").alias("trip_count"))
+    return write_table(daily_quality(answers, actuals), output_folder, "service_quality")
+
+
 def record_polls(polls: DataFrame, store: str) -> DataFrame:
     """Upsert ``polls`` into the stored prediction history, and return that history.
 
@@ -70,8 +90,8 @@ class Dashboard:
     def predicted_vs_actual(self) -> DataFrame:
         return dashboard.predicted_vs_actual(self._history, self._predictions)
 
-    def zone_comparison(self) -> DataFrame:
-        return dashboard.zone_comparison(self._history, self._predictions, self._zones)
+    def zone_comparison(self, picks: Sequence[int] | None = None) -> DataFrame:
+        return dashboard.zone_comparison(self._history, self._predictions, self._zones, picks)
 
 
 def refresh_dashboard(

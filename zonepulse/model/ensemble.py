@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonepulse import schemas
+from zonepulse.functions.features import calendar_features
 from zonepulse.functions.metrics import as_served, at_least_zero
 from zonepulse.model import trees as tree_math
 from zonepulse.model.trees import Split, leaf_values, shapley_values
@@ -34,7 +35,10 @@ PATIENCE = 50
 
 
 class Ensemble:
-    """The regression trees of a node table. A row's score is the sum of the leaves it reaches."""
+    """The regression trees of a node table. A row's score is the sum of the leaves it reaches.
+
+    A model that does not state its ``inputs`` and ``weekday_base`` reads the usual inputs as they come.
+    """
 
     def __init__(self, nodes: DataFrame):
         rows = nodes.limit(MAX_NODES + 1).toArrow().to_pylist()
@@ -44,7 +48,8 @@ class Ensemble:
         roots = sorted((row for row in rows if row["is_root"]), key=lambda row: row["tree_no"])
         by_id = {row["node_id"]: row for row in rows}
         self.nodes = nodes
-        self.inputs = [*MODEL_INPUTS, *sorted(tested.difference(MODEL_INPUTS))]
+        self.inputs = roots[0].get("inputs") or [*MODEL_INPUTS, *sorted(tested.difference(MODEL_INPUTS))]
+        self.weekday_base = roots[0].get("weekday_base")
         self.tree_numbers = [root["tree_no"] for root in roots]
         self._trees = [self._link(root, by_id) for root in roots]
 
@@ -52,7 +57,7 @@ class Ensemble:
     def load(cls, spark: SparkSession, path: str) -> Ensemble:
         if not Location(spark, path).has_data():
             raise FileNotFoundError(f"There is no model at {path}. Run 'train' or 'retrain' first.")
-        return cls(read_table(spark, path, schemas.MODEL_NODES))
+        return cls(read_table(spark, path, schemas.FITTED_NODES))
 
     def _link(self, node: dict, by_id: Mapping[int, dict]) -> Split | float:
         if node["node_kind"] == "leaf":
@@ -87,13 +92,17 @@ class Ensemble:
         """The score, raised to 0 if it is negative."""
         return at_least_zero(self.score(replaced))
 
+    def with_own_calendar(self, rows: DataFrame, time: str = "time_bucket") -> DataFrame:
+        """``rows`` with the weekdays of the column ``time`` numbered as they were in fitting."""
+        return rows if self.weekday_base is None else rows.withColumns(calendar_features(time, self.weekday_base))
+
     def predict(self, features: DataFrame) -> DataFrame:
         """Add the unrounded prediction as ``predicted``."""
-        return features.withColumn("predicted", self.prediction())
+        return self.with_own_calendar(features).withColumn("predicted", self.prediction())
 
     def serve(self, online: DataFrame) -> DataFrame:
         """Add the prediction as callers see it, as ``predicted_trip_count``."""
-        return online.withColumn("predicted_trip_count", as_served(self.prediction()))
+        return self.with_own_calendar(online, "bucket").withColumn("predicted_trip_count", as_served(self.prediction()))
 
     def attributions(self) -> Column:
         """An array with each input's Shapley value. With ``base_value`` they add up to the score."""

@@ -6,6 +6,8 @@ zone's current ``predicted_trip_count``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -89,21 +91,32 @@ def predicted_vs_actual(history: DataFrame, online: DataFrame) -> DataFrame:
     )
 
 
-def zone_comparison(polls: DataFrame, predictions: DataFrame, zones: DataFrame) -> DataFrame:
-    """For every session, the busiest zones' last five hours: actual and, where recorded, predicted.
+def picked_zones(online: DataFrame, zones: DataFrame, picks: Sequence[int]) -> DataFrame:
+    """The rows of the ``picks`` that the zone list has, with their name and their place in the list as rank."""
+    if len(picks) > TOP_RECENT or len(set(picks)) < len(picks):
+        raise ValueError(f"Pick at most {TOP_RECENT} zones, each once.")
+    rank = F.array_position(F.lit(list(picks)).cast("array<bigint>"), F.col("zone_id")).cast("int")
+    return online.withColumn("rank", rank).where("rank > 0").join(zones, "zone_id")
+
+
+def zone_comparison(
+    polls: DataFrame, predictions: DataFrame, zones: DataFrame, picks: Sequence[int] | None = None
+) -> DataFrame:
+    """For every session, some zones' last five hours: actual and, where recorded, predicted.
 
-    A zone's current prediction is added at ``hours_back`` 0 where it continues a recorded one.
+    The zones are the ``picks``, or else the busiest; ``position`` is a zone's place among them.
+    A city zone's current prediction is added at ``hours_back`` 0 where it continues a recorded one.
     Every session gets the same panel of at most 9 zones x 6 hours. It is worked out first, so that
     it can travel as a single array value and only its zones' polls need to be read.
     """
-    ranking = busiest_zones(predictions, zones)
-    busiest = ranking.toArrow()
-    cells = _with_past_hours(polls.sparkSession.createDataFrame(busiest, ranking.schema), range(COMPARISON_HOURS + 1))
+    ranking = busiest_zones(predictions, zones) if picks is None else picked_zones(predictions, zones, picks)
+    compared = ranking.toArrow()
+    cells = _with_past_hours(polls.sparkSession.createDataFrame(compared, ranking.schema), range(COMPARISON_HOURS + 1))
     cell = F.struct(
-        "zone_id", "hours_back", short_label(), "time_bucket", "actual",
+        "zone_id", "hours_back", F.col("rank").alias("position"), short_label(), "time_bucket", "actual",
         F.col("predicted_trip_count").alias("current"),
     )
-    history = prediction_history(polls.where(F.col("zone_id").isin(busiest["zone_id"].to_pylist())))
+    history = prediction_history(polls.where(F.col("zone_id").isin(compared["zone_id"].to_pylist())))
     panels = (
         polls.select("session_id")
         .distinct()
@@ -116,9 +129,9 @@ def zone_comparison(polls: DataFrame, predictions: DataFrame, zones: DataFrame)
     return (
         panels.join(history, ["session_id", "zone_id", "time_bucket"], "left")
         .withColumn("n_recorded", F.count(recorded).over(Window.partitionBy("session_id", "zone_id")))
-        .where(is_past | (F.col("n_recorded") > 0))
+        .where(is_past | (F.col("n_recorded") > 0) & is_city_zone())
         .select(
-            "session_id", "zone_id", "hours_back", "label", "time_bucket", "actual",
+            "session_id", "zone_id", "hours_back", "position", "label", "time_bucket", "actual",
             recorded.otherwise(F.col("current")).alias("predicted"),
         )
     )

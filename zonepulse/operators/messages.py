@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -65,6 +67,19 @@ def decode_in_blocks(messages: DataFrame) -> DataFrame:
     return deal_blocks(shed_valid_payloads(decode_messages(labelled)), blocks.count)
 
 
+@contextmanager
+def decoded_once(batch: DataFrame) -> Iterator[tuple[DataFrame, RangeBlocks]]:
+    """A micro-batch, read a single time: its narrow decoded rows, cached, and their blocks of arrivals."""
+    n_tasks = parallelism(batch.sparkSession)
+    if 2 * batch.rdd.getNumPartitions() <= n_tasks:
+        batch = batch.repartition(n_tasks, "seq")
+    decoded = shed_valid_payloads(decode_messages(batch)).drop("event_time").persist()
+    try:
+        yield decoded, RangeBlocks(decoded, F.col("seq"), decoded.count())
+    finally:
+        decoded.unpersist()
+
+
 def shed_valid_payloads(decoded: DataFrame) -> DataFrame:
     """Keep a payload only where the quarantine needs it."""
     return decoded.withColumn("payload", F.when(F.col("status") != VALID, F.col("payload")))

@@ -20,12 +20,16 @@ ZONE_ENDPOINT = "zone"
 
 
 def store_entries(state: DataFrame) -> DataFrame:
-    """Each zone's online row as a key and a JSON value, ready for any key-value store."""
+    """Each zone's online row as a key and a JSON value, ready for any key-value store.
+
+    ``lag_24`` is no part of that row, and lies beside it for the models that read it.
+    """
     value = F.struct("zone_id", iso_text(F.col("bucket")).alias("bucket"), *ONLINE_SPEC.feature_types)
     return with_online_features(state).select(
         F.concat(F.lit(STORE_KEY_PREFIX), F.col("zone_id").cast("string")).alias("store_key"),
         F.to_json(value).alias("store_value"),
         "last_seq",
+        "lag_24",
     )
 
 

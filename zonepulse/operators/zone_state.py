@@ -28,7 +28,7 @@ from zonepulse.functions.features import all_features, history_features
 from zonepulse.functions.wallclock import add_hours, hour_number, hours_between, wall_clock
 from zonepulse.operators.ordering import BEFORE_ALL_BLOCKS, deal_blocks
 from zonepulse.operators.splits import rows_in
-from zonepulse.spec import HOUR, ONLINE_SPEC, TRAINING_SPEC, Period
+from zonepulse.spec import HOUR, ONLINE_SPEC, SERVING_SPEC, TRAINING_SPEC, FeatureSpec, Period
 
 HISTORY_HOURS = ONLINE_SPEC.warmup
 
@@ -112,7 +112,7 @@ def latest_state(tally: DataFrame) -> DataFrame:
 
 def with_online_features(state: DataFrame) -> DataFrame:
     """Add the features that a zone serves: the calendar of its last write, and its closed hours."""
-    return state.withColumns(all_features(ONLINE_SPEC, "bucket", "element_at(history, -{})".format))
+    return state.withColumns(all_features(SERVING_SPEC, "bucket", "element_at(history, -{})".format))
 
 
 def online_rows(state: DataFrame) -> DataFrame:
@@ -120,13 +120,13 @@ def online_rows(state: DataFrame) -> DataFrame:
     return with_online_features(state).select("zone_id", "bucket", *ONLINE_SPEC.feature_types)
 
 
-def feature_writes(tally: DataFrame) -> DataFrame:
+def feature_writes(tally: DataFrame, spec: FeatureSpec = ONLINE_SPEC) -> DataFrame:
     """Every distinct online row that the tallied messages wrote on the way to the latest one."""
     return (
-        with_past_counts(tally, "open_hour", "trip_count", ONLINE_SPEC.offsets)
+        with_past_counts(tally, "open_hour", "trip_count", spec.offsets)
         .where(_wrote_a_row())
-        .withColumns(all_features(ONLINE_SPEC, "bucket", "past_{}".format))
-        .select("zone_id", "open_hour", "bucket", "first_seq", "last_seq", *ONLINE_SPEC.feature_types)
+        .withColumns(all_features(spec, "bucket", "past_{}".format))
+        .select("zone_id", "open_hour", "bucket", "first_seq", "last_seq", *spec.feature_types)
     )
 
 

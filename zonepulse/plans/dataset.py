@@ -14,7 +14,7 @@ from zonepulse.operators.splits import Split, holdout_split
 from zonepulse.operators.trips import clean_trips, covered_period
 from zonepulse.operators.zone_state import latest_state, online_rows, tally_messages
 from zonepulse.sources.files import join
-from zonepulse.sources.tables import read_table
+from zonepulse.sources.tables import FEATURE_TABLE, read_table
 from zonepulse.sources.topics import read_messages
 from zonepulse.sources.trips import TripFiles, open_trip_folder
 from zonepulse.sources.zones import read_zones
@@ -24,7 +24,7 @@ _WARMUP = TRAINING_SPEC.warmup * TRAINING_SPEC.width
 
 
 class Dataset:
-    """Derived tables are plans over the inputs; nothing is stored or cached."""
+    """Derived tables are plans over the inputs; nothing is stored or cached unasked."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._folder = spark, folder
@@ -61,6 +61,11 @@ class Dataset:
     def features(self, spec: FeatureSpec = TRAINING_SPEC) -> DataFrame:
         return build_features(self.series(spec), spec)
 
+    def store_features(self, folder: str) -> str:
+        """Write the feature table into ``folder``, and return its path."""
+        FEATURE_TABLE.overwrite(self.features(), folder)
+        return FEATURE_TABLE.path(folder)
+
     def holdout(self) -> DataFrame:
         """The feature rows of the last two weeks. Only they and their warm-up are gap-filled."""
         return build_features(fill_gaps(self.counts(), self.period.last(HOLDOUT_LENGTH + _WARMUP)))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from zonepulse.functions.features import calendar_features
 from zonepulse.functions.metrics import at_least_zero
+from zonepulse.jobs.studies import study_importance
 from zonepulse.jobs.training import OVERALL_REPORT, ZONE_REPORT
 from zonepulse.model import explain
 from zonepulse.operators import evaluation
@@ -80,8 +81,8 @@ def attribution_direction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importance_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's inputs by gain, split count and mean attribution, the weakest quarter flagged."""
-    data = Dataset(spark, data_dir)
-    return explain.feature_importance(data.holdout(), data.model)
+    data, folder = Dataset(spark, data_dir), scratch_folder(spark, "importance")
+    return study_importance(spark, data.model_path, data.store_features(folder), folder)
 
 
 def sampled_attribution_estimate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -138,7 +138,7 @@ def sample_holdout_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feature row as the learner sees it: 16 ordered numbers and a target."""
+    """Each feature row as 16 ordered numbers and a target. The learner then rounds the counts to levels."""
     return with_zone_codes(Dataset(spark, data_dir).features()).select(
         "zone_id", "time_bucket", "zone_code", input_array().alias("inputs"),
         F.col("trip_count").cast("double").alias("target"),

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonepulse.jobs.messages import rebuild_store
-from zonepulse.jobs.serving import record_polls, refresh_dashboard, serve_requests
+from zonepulse.jobs.serving import record_polls, refresh_dashboard, report_service_quality, serve_requests
 from zonepulse.operators import dashboard, serving
 from zonepulse.operators.messages import decode_messages, valid_messages
 from zonepulse.plans.dataset import Dataset
 from zonepulse.session import scratch_folder
 
+# The zones that are compared unless the caller names others: busy, quiet and placeholder ones.
+DEFAULT_PICKS = (132, 117, 63, 224, 1, 110, 264, 265, 263)
+
 
 def serve_batch_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to each logged request for a list of zones, in the order in which it named them."""
@@ -68,8 +73,21 @@ def predicted_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per session, the busiest zones side by side: five past hours and the current prediction."""
+    return picked_zone_comparison(spark, data_dir, picks=None).drop("position")
+
+
+def picked_zone_comparison(
+    spark: SparkSession, data_dir: str, picks: Sequence[int] | None = DEFAULT_PICKS
+) -> DataFrame:
+    """The same comparison for up to nine zones of the caller's choice, however quiet they are."""
+    data = Dataset(spark, data_dir)
+    return dashboard.zone_comparison(data.polls(), data.model.serve(data.online_rows()), data.zones(), picks)
+
+
+def service_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per zone and day, how often callers got no answer or one for another hour, and how wrong the answers were."""
     data = Dataset(spark, data_dir)
-    return dashboard.zone_comparison(data.polls(), data.model.serve(data.online_rows()), data.zones())
+    return report_service_quality(data.requests(), data.messages(), data.model_path, scratch_folder(spark, "report"))
 
 
 def _serve(spark: SparkSession, data_dir: str, endpoint: str) -> DataFrame:

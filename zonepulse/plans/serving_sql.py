@@ -1,6 +1,8 @@
 """The results of ``plans.serving`` in DuckDB SQL."""
 
-from zonepulse.plans.streams_sql import CURRENT_PREDICTIONS, ONLINE_ROWS
+from zonepulse.plans.scoring_sql import scored
+from zonepulse.plans.serving import DEFAULT_PICKS
+from zonepulse.plans.streams_sql import CURRENT_PREDICTIONS, FEATURE_LOG, MESSAGE_COUNTS, ONLINE_ROWS, PLACED_MESSAGES
 
 _SHORT_LABEL = "coalesce(nullif(zone_name, ''), zone_id::VARCHAR)"
 
@@ -89,11 +91,13 @@ SELECT session_id, zone_id, time_bucket, hours_back, strftime(time_bucket, '%H:%
 FROM ({PREDICTION_HISTORY}) JOIN ({_PAST_HOURS}) USING (zone_id, time_bucket) WHERE hours_back > 0
 """
 
-ZONE_COMPARISON = f"""
+
+def _comparison(ranked_zones: str) -> str:
+    return f"""
 WITH panels AS (
   SELECT unnest((SELECT list(DISTINCT session_id) FROM prediction_polls)) AS session_id,
-    zone_id, hours_back, {_SHORT_LABEL} AS label, time_bucket, actual
-  FROM ({_PAST_HOURS}) SEMI JOIN ({TOP_RECENT_ZONES}) USING (zone_id) JOIN zone_lookup ON locationid = zone_id
+    zone_id, hours_back, rank AS position, {_SHORT_LABEL} AS label, time_bucket, actual
+  FROM ({_PAST_HOURS}) JOIN ({ranked_zones}) USING (zone_id) JOIN zone_lookup ON locationid = zone_id
   WHERE hours_back <= 5
 ),
 past AS (
@@ -107,3 +111,32 @@ FROM panels JOIN ({CURRENT_PREDICTIONS}) USING (zone_id)
 SEMI JOIN (FROM past WHERE predicted IS NOT NULL) USING (session_id, zone_id)
 WHERE hours_back = 0
 """
+
+
+ZONE_COMPARISON = f"SELECT * EXCLUDE (position) FROM ({_comparison(TOP_RECENT_ZONES)})"
+PICKED_ZONE_COMPARISON = _comparison(
+    f"SELECT unnest({list(DEFAULT_PICKS)})::BIGINT AS zone_id, generate_subscripts({list(DEFAULT_PICKS)}, 1)::INT AS rank"
+)
+
+SERVICE_QUALITY = f"""
+WITH newest AS (
+  SELECT DISTINCT zone_id, received_at, max(seq) OVER (PARTITION BY zone_id ORDER BY received_at) AS seq
+  FROM ({PLACED_MESSAGES}) JOIN trip_messages USING (seq)
+),
+answers AS (
+  SELECT seq, bucket, predicted_trip_count
+  FROM (SELECT *, event_hour AS bucket FROM ({PLACED_MESSAGES}))
+  JOIN ({scored(FEATURE_LOG, "zone_id, last_seq")}) USING (zone_id, open_hour, bucket)
+),
+lookups AS (
+  SELECT m.zone_id, date_trunc('hour', requested_at) AS time_bucket, seq
+  FROM (FROM ({_MENTIONS}) WHERE position > 0) m
+  ASOF LEFT JOIN newest n ON m.zone_id = n.zone_id AND requested_at >= received_at
+)
+SELECT zone_id, time_bucket::DATE AS request_day, count(*) AS n_lookups, count(*) - count(seq) AS n_missing,
+  count(*) FILTER (bucket < time_bucket) AS n_stale, count(*) FILTER (bucket > time_bucket) AS n_ahead,
+  sqrt(avg((predicted_trip_count - coalesce(trip_count, 0)) ** 2)) AS rmse,
+  avg(abs(predicted_trip_count - coalesce(trip_count, 0))) AS mae
+FROM lookups LEFT JOIN answers USING (seq) LEFT JOIN ({MESSAGE_COUNTS}) USING (zone_id, time_bucket)
+GROUP BY zone_id, request_day
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from zonepulse import schemas
 from zonepulse.functions.wallclock import bucket_start
 from zonepulse.jobs.hourly import preprocess
+from zonepulse.jobs.live import replay
 from zonepulse.jobs.messages import publish, rebuild_store, validate_messages
 from zonepulse.operators import monitoring
 from zonepulse.operators.messages import decode_messages, hour_totals, valid_messages
@@ -37,6 +38,11 @@ def publish_trip_events(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def replay_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the recent trips and consume them: each hour's prediction while it was open, beside its count."""
+    return replay(spark, data_dir, Dataset(spark, data_dir).model_path, scratch_folder(spark, "replay")).hours
+
+
 def replay_hour_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many messages each hour of the replay publishes, and how many are out by its end."""
     return hour_totals(usable_trips(open_trip_folder(spark, data_dir, RECENT_TRIPS).rows))

@@ -160,6 +160,13 @@ FROM ({scored(FEATURE_LOG, "zone_id, last_seq")}) w
 GROUP BY zone_id, bucket QUALIFY rank <= 8
 """
 
+_REPLAYED = f"SELECT position AS seq, zone_id, event_hour, event_hour AS open_hour FROM ({PUBLISHED_MESSAGES})"
+REPLAYED_HOURS = f"""
+SELECT zone_id, bucket, lag_1, lag_168, predicted_trip_count,
+  if(bucket < max(bucket) OVER (PARTITION BY zone_id), trip_count, NULL) AS actual
+FROM ({scored(_feature_log(_REPLAYED), "zone_id, bucket")}) JOIN ({_open_hours(_REPLAYED)}) USING (zone_id, open_hour)
+"""
+
 PROGRESS_REPORTS = f"""
 SELECT count(zone_id) OVER so_far AS n_processed, seq, count(DISTINCT zone_id) OVER so_far AS n_zones,
   count(*) FILTER (status <> 'ok') OVER so_far AS n_rejected

@@ -1,6 +1,6 @@
 """Declared schemas of every table that is read or stored."""
 
-from zonepulse.spec import CANDIDATE_SPEC, ONLINE_SPEC, TRAINING_SPEC
+from zonepulse.spec import CANDIDATE_SPEC, ONLINE_SPEC, SERVING_SPEC, TRAINING_SPEC
 
 
 def _ddl(types: dict[str, str]) -> str:
@@ -30,6 +30,8 @@ MODEL_NODES = (
     "left_zones array<bigint>, left_id bigint, right_id bigint, leaf_value double, gain double, "
     "train_rows bigint"
 )
+# The roots of a model fitted here also say how it reads its rows.
+FITTED_NODES = f"{MODEL_NODES}, inputs array<string>, weekday_base int"
 PUBLISHED_MESSAGES = f"{MESSAGES}, zone_id bigint, event_time timestamp_ntz"
 
 # Tables of the streaming jobs.
@@ -39,7 +41,7 @@ ZONE_STATE = (
     "bucket timestamp_ntz, last_seq bigint, n_messages bigint, n_late bigint"
 )
 ONLINE_ROW = f"zone_id bigint, bucket timestamp_ntz, {_ddl(ONLINE_SPEC.feature_types)}"
-STORE_ENTRIES = "store_key string, store_value string, last_seq bigint"
+STORE_ENTRIES = "store_key string, store_value string, last_seq bigint, lag_24 bigint"
 CLOSED_HOURS = f"{HOURLY_SERIES}, closed_by_seq bigint"
 OPEN_HOURS = (
     f"zone_id bigint, open_hour timestamp_ntz, trip_count bigint, {_ddl(TRAINING_SPEC.history_types)}"
@@ -52,6 +54,7 @@ LATE_MESSAGES = (
     "seq bigint, zone_id bigint, event_hour timestamp_ntz, open_hour timestamp_ntz, hours_late bigint"
 )
 PREDICTIONS = "zone_id bigint, bucket timestamp_ntz, last_seq bigint, predicted_trip_count double"
+HOURLY_PREDICTIONS = f"zone_id bigint, time_bucket timestamp_ntz, {_ddl(SERVING_SPEC.feature_types)}, predicted double"
 ZONE_TOTALS = "zone_id bigint, n_messages bigint"
 ACTIVITY = "report_no bigint, n_processed bigint, seq bigint, n_zones bigint, n_rejected bigint"
 HISTORY = (

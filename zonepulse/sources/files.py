@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -51,6 +52,12 @@ class Location:
         matches = self._fs.globStatus(self._to_path(join(escape_glob(self._name), pattern))) or []
         return sorted(status.getPath().toString() for status in matches)
 
+    def data_files(self) -> dict[str, int]:
+        """The URI and size of each file in this folder that Spark would read, oldest first."""
+        found = self._fs.globStatus(self._to_path(join(escape_glob(self._name), "[^_.]*"))) or []
+        oldest_first = sorted(found, key=lambda status: status.getModificationTime())
+        return {status.getPath().toUri().toString(): status.getLen() for status in oldest_first if status.isFile()}
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
@@ -61,19 +68,23 @@ class Location:
         self.make_folder()
         self._fs.deleteOnExit(self._path)
 
+    def read_bytes(self) -> bytes:
+        stream = self._fs.open(self._path)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def write_bytes(self, content: bytes) -> None:
-        """Create this file, which must be new."""
-        stream = self._fs.create(self._path, False)
+        """Create this file, which must be new. It appears whole or not at all."""
+        draft = self._to_path(self._path.getParent(), f".{uuid.uuid4().hex}")
+        stream = self._fs.create(draft, False)
         try:
             stream.write(bytearray(content))
         finally:
             stream.close()
-
-    def move(self, target: Location, modified_ms: int) -> None:
-        """Make this file appear at ``target`` with the given modification time."""
-        self._fs.setTimes(self._path, modified_ms, -1)
-        if not self._fs.rename(self._path, target._path):
-            raise OSError(f"Cannot move {self._name} to {target._name}")
+        if self.exists() or not self._fs.rename(draft, self._path):
+            raise FileExistsError(self._name)
 
     def remove(self) -> None:
         """Remove a folder that the caller itself created in this run."""

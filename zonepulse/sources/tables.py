@@ -57,9 +57,19 @@ class MonthlyTable:
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """The table at ``path``. If it is absent or half-written, the error names the job to run."""
+        self._require(spark, path)
+        return read_table(spark, path, self.schema).drop("month")
+
+    def read_all_columns(self, spark: SparkSession, path: str) -> DataFrame:
+        """As ``read``, but with whatever columns were stored, so that a wider table can stand in for this one."""
+        self._require(spark, path)
+        if not Location(spark, path).has_data():
+            return self.read(spark, path)
+        return spark.read.parquet(escape_glob(path)).drop("month")
+
+    def _require(self, spark: SparkSession, path: str) -> None:
         if not Location(spark, path).is_complete_table():
             raise FileNotFoundError(f"There is no {self.name} table at {path}. Run {self.made_by} first.")
-        return read_table(spark, path, self.schema).drop("month")
 
     def overwrite(self, rows: DataFrame, folder: str, *metrics: Column) -> dict:
         """Replace the table. Returns ``n_rows`` and any other aggregate ``metrics`` of what was written."""

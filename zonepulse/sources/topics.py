@@ -6,23 +6,28 @@ Anything else is a path. Either way, messages read as ``seq, received_at, payloa
 
 from __future__ import annotations
 
+import json
 import time
-import uuid
+from collections.abc import Iterator
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonepulse import schemas
+from zonepulse.functions.wallclock import bucket_start
 from zonepulse.session import parallelism, scratch_folder
 from zonepulse.sources.files import Location, join
 from zonepulse.sources.tables import read_table, watch_table, write_table
 
 KAFKA_SCHEME = "kafka://"
 MAX_KAFKA_PARTITIONS = 2**14
+KAFKA_BATCH_SIZE = 30_000_000
 
-# Kafka keeps order only per sender, so each zone has one. This bounds what it sends in one task.
-KAFKA_MESSAGES_PER_WAVE = 30_000_000
+# Where Spark's readers look for the list of a folder's committed files. Every tenth list holds them all.
+COMMIT_LOG = "_spark_metadata"
+FULL_LIST_EVERY = 10
+_ADDED_FILE = {"isDir": False, "blockReplication": 1, "blockSize": 1 << 27, "action": "add"}
 
 
 def read_messages(spark: SparkSession, topic: str) -> DataFrame:
@@ -35,20 +40,19 @@ def read_messages(spark: SparkSession, topic: str) -> DataFrame:
 def watch_messages(spark: SparkSession, topic: str, batch_size: int | None = None) -> DataFrame:
     """The topic as a stream, from its earliest message on.
 
-    ``batch_size`` bounds a micro-batch: in messages for Kafka, in files for a folder.
+    ``batch_size`` bounds a micro-batch: in messages for Kafka, in files for a folder. Kafka has a bound
+    by default. A folder has none, because files that others put there may be dated in any order.
     """
     if not topic.startswith(KAFKA_SCHEME):
         return watch_table(spark, topic, schemas.MESSAGES, batch_size)
     reader = spark.readStream.format("kafka").options(**_kafka_source(spark, topic))
-    if batch_size:
-        reader = reader.option("maxOffsetsPerTrigger", batch_size)
-    return from_kafka_records(reader.load())
+    return from_kafka_records(reader.option("maxOffsetsPerTrigger", batch_size or KAFKA_BATCH_SIZE).load())
 
 
-def send_messages(messages: DataFrame, n_messages: int, topic: str) -> None:
+def send_messages(messages: DataFrame, topic: str) -> None:
     """Append ``messages``, whose partitions and rows are in the order of their ``position``."""
     if topic.startswith(KAFKA_SCHEME):
-        _send_to_kafka(messages, n_messages, topic)
+        _send_to_kafka(messages, topic)
     else:
         _send_to_folder(messages, topic)
 
@@ -62,13 +66,15 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
-def to_kafka_records(messages: DataFrame) -> DataFrame:
-    """Records keyed by zone, with each zone's in order within one partition."""
-    return (
-        messages.repartition("zone_id")
-        .sortWithinPartitions("position")
-        .select(F.col("zone_id").cast("string").alias("key"), F.col("payload").alias("value"))
-    )
+def kafka_waves(messages: DataFrame) -> Iterator[DataFrame]:
+    """The records of each hour in turn, keyed by zone and spread over all tasks.
+
+    Kafka keeps order only per sender, but the order within an hour changes no count.
+    """
+    hours = messages.groupBy(bucket_start(F.col("event_time"))).agg(F.min("position"), F.max("position"))
+    for _, first, last in sorted(hours.collect()):
+        wave = messages.where(F.col("position").between(first, last)).repartition("position")
+        yield wave.select(F.col("zone_id").cast("string").alias("key"), F.col("payload").alias("value"))
 
 
 def _kafka_address(topic: str) -> tuple[dict[str, str], str]:
@@ -81,31 +87,40 @@ def _kafka_source(spark: SparkSession, topic: str) -> dict[str, str]:
     return {**servers, "subscribe": name, "startingOffsets": "earliest", "minPartitions": str(parallelism(spark))}
 
 
-def _send_to_kafka(messages: DataFrame, n_messages: int, topic: str) -> None:
+def _send_to_kafka(messages: DataFrame, topic: str) -> None:
     servers, name = _kafka_address(topic)
-    staged = write_table(messages, scratch_folder(messages.sparkSession, "publish"), "messages")
-    for first in range(1, n_messages + 1, KAFKA_MESSAGES_PER_WAVE):
-        wave = staged.where(F.col("position").between(first, first + KAFKA_MESSAGES_PER_WAVE - 1))
-        to_kafka_records(wave).write.format("kafka").options(**servers, topic=name).save()
+    for wave in kafka_waves(write_table(messages, scratch_folder(messages.sparkSession, "publish"), "messages")):
+        wave.write.format("kafka").options(**servers, topic=name).save()
 
 
 def _send_to_folder(messages: DataFrame, folder: str) -> None:
-    """Write all files at once out of sight, then reveal them in order.
-
-    A stream takes a folder's files by modification time, so each is dated after the one before.
-    """
-    spark = messages.sparkSession
-    last_seq = 0
-    if Location(spark, folder).exists():
-        last_seq = read_messages(spark, folder).agg(F.max("seq")).first()[0] or 0
-    staging = join(folder, f"_staging-{uuid.uuid4().hex}")
+    """Write all files in place, then commit them at once. From then on, readers see committed files only."""
+    spark, topic = messages.sparkSession, Location(messages.sparkSession, folder)
+    before = topic.data_files()
+    if not Location(spark, join(folder, COMMIT_LOG)).glob("[0-9]*"):
+        _commit(spark, folder, before)
+    last_seq = read_messages(spark, folder).agg(F.max("seq")).first()[0] if before else None
     messages.select(
-        (F.col("position") + last_seq).alias("seq"),
+        (F.col("position") + (last_seq or 0)).alias("seq"),
         F.localtimestamp().alias("received_at"),
         "payload", "zone_id", "event_time",
-    ).write.parquet(staging)
-    modified_ms = 0
-    for path in Location(spark, staging).glob("part-*"):
-        modified_ms = max(modified_ms + 1, time.time_ns() // 1_000_000)
-        Location(spark, path).move(Location(spark, join(folder, path.rpartition("/")[2])), modified_ms)
-    Location(spark, staging).remove()
+    ).write.mode("append").parquet(folder)
+    written = topic.data_files()
+    in_order = sorted(written.keys() - before.keys(), key=lambda path: (len(path), path))
+    _commit(spark, folder, {path: written[path] for path in in_order})
+
+
+def _commit(spark: SparkSession, folder: str, sizes: dict[str, int]) -> None:
+    """List files as Spark's file sink does. A stream takes them by the dates in the list, so these ascend."""
+    log = Location(spark, join(folder, COMMIT_LOG))
+    lists = sorted(log.glob("[0-9]*"), key=lambda path: int(path.rpartition("/")[2].removesuffix(".compact")))
+    since_full = lists[max(len(lists) // FULL_LIST_EVERY * FULL_LIST_EVERY - 1, 0) :]
+    old = [json.loads(line) for path in since_full for line in Location(spark, path).read_bytes().splitlines()[1:]]
+    now_ms = max([time.time_ns() // 1_000_000, *(entry["modificationTime"] + 1 for entry in old)])
+    new = [
+        {"path": path, "size": size, "modificationTime": now_ms + n, **_ADDED_FILE}
+        for n, (path, size) in enumerate(sizes.items())
+    ]
+    is_full = (len(lists) + 1) % FULL_LIST_EVERY == 0
+    content = "\n".join(["v1", *map(json.dumps, old + new if is_full else new)])
+    Location(spark, join(folder, COMMIT_LOG, f"{len(lists)}{'.compact' * is_full}")).write_bytes(content.encode())

@@ -102,6 +102,8 @@ class FeatureSpec:
 TRAINING_SPEC = FeatureSpec()
 CANDIDATE_SPEC = FeatureSpec(lags=(*TRAINING_SPEC.lags, 24))
 ONLINE_SPEC = FeatureSpec(lags=(1, 2, 3, 4, 5, 6, 12, 168))
+# The online row and the candidates: everything that a served model may read.
+SERVING_SPEC = FeatureSpec(lags=(*ONLINE_SPEC.lags, 24))
 TEN_MINUTE_SPEC = FeatureSpec(
     width=timedelta(minutes=10), lags=(1, 2, 3, 6, 12), mean_windows=(6,), std_windows=(), cyclical=False
 )

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from zonepulse import schemas
-from zonepulse.operators.messages import decode_messages
+from zonepulse.operators.messages import decoded_once
 from zonepulse.operators.monitoring import REPORT_EVERY, progress_reports, zone_totals
-from zonepulse.operators.ordering import RangeBlocks
 from zonepulse.sources.files import join
 from zonepulse.sources.sinks import KeyedTable
 from zonepulse.streaming.runner import start_stream
@@ -30,12 +29,9 @@ def track_activity(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         before = totals.read_before(batch_id)
-        labelled = RangeBlocks(batch, F.col("seq"), batch.count()).label(batch)
-        decoded = decode_messages(labelled).select("block", "seq", "status", "zone_id").persist()
-        try:
-            totals.upsert(zone_totals(decoded, before), version=batch_id)
-            reports.upsert(progress_reports(decoded, before, every), version=batch_id)
-        finally:
-            decoded.unpersist()
+        with decoded_once(batch) as (decoded, blocks):
+            labelled = blocks.label(decoded.select("seq", "status", "zone_id"))
+            totals.upsert(zone_totals(labelled, before), version=batch_id)
+            reports.upsert(progress_reports(labelled, before, every), version=batch_id)
 
     return start_stream(messages, write_batch, store, "activity", live)

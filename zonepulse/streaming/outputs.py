@@ -14,6 +14,7 @@ from zonepulse.operators.dashboard import prediction_history
 from zonepulse.operators.serving import decode_entries, store_entries
 from zonepulse.sources.files import join
 from zonepulse.sources.sinks import AppendLog, KeyedTable
+from zonepulse.spec import SERVING_SPEC
 
 
 @dataclass(frozen=True)
@@ -29,7 +30,10 @@ class ZoneUpdate:
 
 @dataclass(frozen=True)
 class Output:
-    """A table of the store. It is upserted if it has ``keys``, and appended to otherwise."""
+    """A table of the store. It is upserted if it has ``keys``, and appended to otherwise.
+
+    New rows replace those stored under their key, unless ``merge`` is there to choose among both.
+    """
 
     name: str
     schema: str
@@ -37,11 +41,18 @@ class Output:
     keys: tuple[str, ...] = ()
     reads_tally: bool = False
     present: Callable[[DataFrame], DataFrame] = lambda stored: stored
+    merge: Callable[[DataFrame], DataFrame] | None = None
 
     def table(self, spark: SparkSession, store: str) -> KeyedTable | AppendLog:
         path = join(store, self.name)
         return KeyedTable(spark, path, self.schema, self.keys) if self.keys else AppendLog(spark, path, self.schema)
 
+    def upsert(self, table: KeyedTable, update: ZoneUpdate) -> None:
+        rows = self.rows(update)
+        if self.merge:
+            rows = self.merge(rows.unionByName(table.read().join(update.after, "zone_id", "left_semi")))
+        table.upsert(rows)
+
     def read(self, spark: SparkSession, store: str) -> DataFrame:
         """The table as readers want it, which ``present`` makes from the stored rows."""
         return self.present(self.table(spark, store).read())
@@ -59,6 +70,12 @@ def _newest_predictions(log: DataFrame) -> DataFrame:
     return prediction_history(polls).drop("session_id").withColumnRenamed("poll_id", "last_seq")
 
 
+def _hourly_predictions(update: ZoneUpdate) -> DataFrame:
+    """The features that each hour had while it was open, with their unrounded prediction."""
+    writes = zone_state.feature_writes(update.tally, SERVING_SPEC).where("bucket = open_hour")
+    return update.model.predict(writes.selectExpr("zone_id", "bucket AS time_bucket", *SERVING_SPEC.feature_types))
+
+
 FEATURE_STORE = Output(
     "feature_store",
     schemas.STORE_ENTRIES,
@@ -100,10 +117,19 @@ PREDICTIONS = Output(
 PREDICTION_LOG = Output(
     "prediction_log",
     schemas.PREDICTIONS,
-    lambda update: _served(update.model, zone_state.feature_writes(update.tally)),
+    lambda update: _served(update.model, zone_state.feature_writes(update.tally, SERVING_SPEC)),
+    keys=("zone_id",),
     reads_tally=True,
     present=_newest_predictions,
+    merge=lambda rows: _newest_predictions(rows).withColumnRenamed("time_bucket", "bucket").drop("rank"),
+)
+HOURLY_PREDICTIONS = Output(
+    "hourly_predictions",
+    schemas.HOURLY_PREDICTIONS,
+    _hourly_predictions,
+    keys=("zone_id", "time_bucket"),
+    reads_tally=True,
 )
 
-ALL_OUTPUTS = (FEATURE_STORE, FEATURE_LOG, OPEN_HOURS, CLOSED_HOURS, LATE_MESSAGES, PREDICTIONS, PREDICTION_LOG)
-NEED_A_MODEL = (PREDICTIONS, PREDICTION_LOG)
+NEED_A_MODEL = (PREDICTIONS, PREDICTION_LOG, HOURLY_PREDICTIONS)
+ALL_OUTPUTS = (FEATURE_STORE, FEATURE_LOG, OPEN_HOURS, CLOSED_HOURS, LATE_MESSAGES, *NEED_A_MODEL)
