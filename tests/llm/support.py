@@ -13,7 +13,7 @@ CLASHING = ("row", "key", "order_id", "text_hash", "hash_a", "node", "lines", "w
 
 
 def prose(seed, n_words, vocabulary=5000):
-    rng = random.Random(seed)
+    rng = random.Random(str(seed))
     syllables = ["ka", "lo", "mi", "ré", "su", "ta", "vö", "ne", "pi", "do"]
     return " ".join("".join(syllables[int(d)] for d in str(rng.randrange(vocabulary))) for _ in range(n_words))
 

@@ -2,7 +2,8 @@
 
 A few words in a hundred make a text toxic, and a cosine over all words would mostly compare topics. So the
 vocabulary is first narrowed to the terms that the labels tie to toxicity. Over these terms the search is exact.
-Neighbours vote with their squared cosine, and a logistic curve turns the vote into a probability.
+Neighbours vote with their squared cosine. A vote counts for more the more words of the text it rests on, and a
+logistic curve turns it into a probability.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +26,8 @@ from zonepulse.llm.runtime import Workspace, map_texts, ship_package
 
 STEM_CHARS = 5
 # A term is kept if a likelihood-ratio statistic of MIN_EVIDENCE shows that it multiplies the odds by over MIN_LIFT.
-MIN_LIFT = 3.0
-MIN_EVIDENCE = 10.83
+MIN_LIFT = 5.0
+MIN_EVIDENCE = 6.63
 # The weight of an imagined clean neighbour, which keeps a few distant toxic ones from carrying the vote.
 DOUBT = 1.0
 
@@ -64,12 +66,20 @@ def _term_counts(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.
     return _counted(rows[terms >= 0], terms[terms >= 0])
 
 
-def _unit_vectors(texts: pa.Array, vocabulary: pa.Array, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The TF-IDF vectors of length 1: each text's offset, and the terms and weights end to end."""
+def _unit_vectors(texts: pa.Array, vocabulary: pa.Array, idf: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The TF-IDF vectors of length 1: each text's offset, and the terms, weights and counts end to end."""
     rows, terms, counts = _term_counts(texts, vocabulary)
     weights = (1 + np.log(counts)) * idf[terms]
     weights /= np.sqrt(np.bincount(rows, weights**2))[rows]
-    return np.searchsorted(rows, np.arange(len(texts) + 1)), terms, weights
+    return np.searchsorted(rows, np.arange(len(texts) + 1)), terms, weights, counts
+
+
+class Neighbours(NamedTuple):
+    """The index rows nearest to a text, and how often the text uses the vocabulary."""
+
+    rows: np.ndarray
+    cosines: np.ndarray
+    n_terms: int
 
 
 @dataclass(frozen=True)
@@ -85,22 +95,23 @@ class ToxicityModel:
     slope: float = 0.0
     intercept: float = 0.0
 
-    def vote(self, rows: np.ndarray, cosines: np.ndarray) -> float:
-        weights = cosines**2
-        return float(weights @ self.labels[rows] / (weights.sum() + DOUBT))
+    def vote(self, nearest: Neighbours) -> float:
+        weights = nearest.cosines**2
+        return float(weights @ self.labels[nearest.rows] / (weights.sum() + DOUBT) * np.log1p(nearest.n_terms))
 
-    def neighbours(self, texts: pa.Array, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        offsets, terms, weights = _unit_vectors(texts, self.vocabulary, self.idf)
-        return (self.index.nearest(terms[start:end], weights[start:end], k) for start, end in pairwise(offsets))
+    def neighbours(self, texts: pa.Array, k: int) -> Iterator[Neighbours]:
+        offsets, terms, weights, counts = _unit_vectors(texts, self.vocabulary, self.idf)
+        for start, end in pairwise(offsets):
+            yield Neighbours(*self.index.nearest(terms[start:end], weights[start:end], k), counts[start:end].sum())
 
     def judge(self, texts: pa.Array) -> pa.Array:
         found = list(self.neighbours(texts, self.n_neighbours))
-        scores = _logistic(self.slope * np.array([self.vote(*nearest) for nearest in found]) + self.intercept)
-        rows, cosines = map(np.concatenate, zip(*found, strict=True))
+        scores = _logistic(self.slope * np.array([self.vote(nearest) for nearest in found]) + self.intercept)
+        rows, cosines, _ = map(np.hstack, zip(*found, strict=True))
         examples = pa.StructArray.from_arrays(
             [self.doc_ids[rows], cosines, self.labels[rows]], ["doc_id", "cosine", "toxic"]
         )
-        evidence = as_lists(examples, offsets_of([len(nearest) for nearest, _ in found]))
+        evidence = as_lists(examples, offsets_of([len(nearest.rows) for nearest in found]))
         return pa.StructArray.from_arrays([pa.array(scores), evidence], ["score", "evidence"])
 
 
@@ -197,7 +208,7 @@ def _index_examples(examples: DataFrame, vocabulary: pa.Array, idf: np.ndarray)
     """The index, and the id and label of each of its rows. Examples with one leading term share blocks."""
 
     def vectorize(batch: pa.RecordBatch) -> dict:
-        offsets, terms, weights = _unit_vectors(batch["text"], vocabulary, idf)
+        offsets, terms, weights, _ = _unit_vectors(batch["text"], vocabulary, idf)
         vectors = {"terms": as_lists(terms.astype(np.int32), offsets), "weights": as_lists(weights, offsets)}
         return {"doc_id": batch["doc_id"], "toxic": batch["toxic"]} | vectors
 
@@ -217,9 +228,9 @@ def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
     def vote_without_self(batch: pa.RecordBatch) -> dict:
         judge, votes = shared.value, []
         found = judge.neighbours(batch["text"], judge.n_neighbours + 1)
-        for doc_id, (rows, cosines) in zip(batch["doc_id"].to_pylist(), found, strict=True):
+        for doc_id, (rows, cosines, n_terms) in zip(batch["doc_id"].to_pylist(), found, strict=True):
             others = np.flatnonzero(judge.doc_ids[rows] != doc_id)[: judge.n_neighbours]
-            votes.append(judge.vote(rows[others], cosines[others]))
+            votes.append(judge.vote(Neighbours(rows[others], cosines[others], n_terms)))
         return {"doc_id": batch["doc_id"], "vote": votes, "toxic": batch["toxic"]}
 
     table = map_texts(examples, vote_without_self, "doc_id bigint, vote double, toxic double").toArrow().sort_by("doc_id")
