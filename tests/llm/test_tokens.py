@@ -20,7 +20,7 @@ from zonepulse.llm.token_counts import length_histogram, length_quantiles, trunc
 from zonepulse.llm.token_store import read_token_store, write_token_store
 from zonepulse.llm.word_encoder import WordEncoder
 
-TRICKY = [*"aJs7.,'!é東。Σ̌  　\x1c\x85\t\r\n  🙂", "'ll", "<|endoftext|>"]
+TRICKY = [*"aJs7.,'!é東。Σ̌  　\x1c\x85\t\r\n  🙂", "'ll", "<|endoftext|>", " word", " İx", " Ⅻa"]
 tricky_texts = st.lists(st.sampled_from(TRICKY), max_size=40).map("".join)
 
 

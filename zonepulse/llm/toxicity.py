@@ -2,7 +2,7 @@
 
 A few words in a hundred make a text toxic, and a cosine over all words would mostly compare topics. So the
 vocabulary is first narrowed to the terms that the labels tie to toxicity. Over these terms the search is exact.
-Neighbours vote with their squared cosine. A vote counts for more the more words of the text it rests on, and a
+Neighbours vote with their squared cosine. A vote counts for more the more terms of the text it rests on, and a
 logistic curve turns it into a probability.
 """
 
@@ -27,7 +27,7 @@ from zonepulse.llm.runtime import Workspace, map_texts, ship_package
 STEM_CHARS = 5
 # A term is kept if a likelihood-ratio statistic of MIN_EVIDENCE shows that it multiplies the odds by over MIN_LIFT.
 MIN_LIFT = 5.0
-MIN_EVIDENCE = 6.63
+MIN_EVIDENCE = 10.83
 # The weight of an imagined clean neighbour, which keeps a few distant toxic ones from carrying the vote.
 DOUBT = 1.0
 
@@ -66,16 +66,16 @@ def _term_counts(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.
     return _counted(rows[terms >= 0], terms[terms >= 0])
 
 
-def _unit_vectors(texts: pa.Array, vocabulary: pa.Array, idf: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The TF-IDF vectors of length 1: each text's offset, and the terms, weights and counts end to end."""
+def _unit_vectors(texts: pa.Array, vocabulary: pa.Array, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The TF-IDF vectors of length 1: each text's offset, and the terms and weights end to end."""
     rows, terms, counts = _term_counts(texts, vocabulary)
     weights = (1 + np.log(counts)) * idf[terms]
     weights /= np.sqrt(np.bincount(rows, weights**2))[rows]
-    return np.searchsorted(rows, np.arange(len(texts) + 1)), terms, weights, counts
+    return np.searchsorted(rows, np.arange(len(texts) + 1)), terms, weights
 
 
 class Neighbours(NamedTuple):
-    """The index rows nearest to a text, and how often the text uses the vocabulary."""
+    """The index rows nearest to a text, and how many terms of the vocabulary the text has."""
 
     rows: np.ndarray
     cosines: np.ndarray
@@ -100,9 +100,9 @@ class ToxicityModel:
         return float(weights @ self.labels[nearest.rows] / (weights.sum() + DOUBT) * np.log1p(nearest.n_terms))
 
     def neighbours(self, texts: pa.Array, k: int) -> Iterator[Neighbours]:
-        offsets, terms, weights, counts = _unit_vectors(texts, self.vocabulary, self.idf)
+        offsets, terms, weights = _unit_vectors(texts, self.vocabulary, self.idf)
         for start, end in pairwise(offsets):
-            yield Neighbours(*self.index.nearest(terms[start:end], weights[start:end], k), counts[start:end].sum())
+            yield Neighbours(*self.index.nearest(terms[start:end], weights[start:end], k), end - start)
 
     def judge(self, texts: pa.Array) -> pa.Array:
         found = list(self.neighbours(texts, self.n_neighbours))
@@ -208,7 +208,7 @@ def _index_examples(examples: DataFrame, vocabulary: pa.Array, idf: np.ndarray)
     """The index, and the id and label of each of its rows. Examples with one leading term share blocks."""
 
     def vectorize(batch: pa.RecordBatch) -> dict:
-        offsets, terms, weights, _ = _unit_vectors(batch["text"], vocabulary, idf)
+        offsets, terms, weights = _unit_vectors(batch["text"], vocabulary, idf)
         vectors = {"terms": as_lists(terms.astype(np.int32), offsets), "weights": as_lists(weights, offsets)}
         return {"doc_id": batch["doc_id"], "toxic": batch["toxic"]} | vectors
 
