@@ -51,7 +51,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, ``n_tokens``, ``token_ids`` and the ``text`` that they decode to, per row. Null texts become empty."""
+    """``doc_id``, ``n_tokens``, ``token_ids`` and the ``text`` that they decode to. Null texts become empty."""
     encoded = encode_documents(docs, vocabulary_file(BYTE_BPE_RANKS), round_trip=True)
     return encoded.select("doc_id", "n_tokens", "token_ids", F.col("decoded").cast("string").alias("text"))
 

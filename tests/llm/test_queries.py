@@ -16,7 +16,8 @@ from zonepulse.llm import queries
 
 
 def table(data_dir, name, *columns):
-    return sorted(tuple(row.values()) for row in pq.read_table(f"{data_dir}/{name}.parquet").select(columns).to_pylist())
+    rows = pq.read_table(f"{data_dir}/{name}.parquet").select(columns).to_pylist()
+    return sorted(tuple(row.values()) for row in rows)
 
 
 def digest(content):

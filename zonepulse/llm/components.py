@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonepulse.llm.grouping import with_group_totals
 from zonepulse.llm.runtime import Workspace
 
 
@@ -12,7 +13,7 @@ def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
     """Rewire ``links`` (``node``, ``other``) into stars, and return each ``node`` with its ``root``.
 
     A root is some member of its component and has no row of its own. Each step is an aggregate and a
-    join, so no task gathers a node's neighbours, and a chain of n nodes takes about log n steps.
+    salted join, so no task gathers a node's neighbours, and a chain of n nodes takes about log n steps.
     """
     links = links.where("node != other")
     while not _are_stars(links):
@@ -28,7 +29,7 @@ def _are_stars(links: DataFrame) -> bool:
 
 
 def _with_least_neighbour(links: DataFrame) -> DataFrame:
-    return links.join(links.groupBy("node").agg(F.least(F.min("other"), "node").alias("least")), "node")
+    return with_group_totals(links, "node", ["other"], least=(F.min, F.least("other", "node")))
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,6 +16,7 @@ from zonepulse.llm.runtime import map_partitions
 from zonepulse.session import parallelism
 
 ENTRIES_PER_BUCKET = 1 << 19
+FAN_OUT = 1 << 14
 BLOCK_BYTES = 1 << 21
 BLOCK_ROWS = 1 << 11
 
@@ -39,31 +40,49 @@ def shared_entries(
     columns only. They cross the shuffle as packed arrays, one per bucket of keys, at a fraction of the
     cost of a row each. A key that repeats within a batch is known to be shared, so only one of its
     entries visits the key's bucket and the others are spread out. No bucket grows with a hot key.
+    Beyond ``FAN_OUT`` buckets the arrays would get short, so the entries then travel in several hops.
     """
     dtypes = {field.name: field.type.to_pandas_dtype() for field in to_arrow_schema(StructType.fromDDL(schema))}
     packed_dtypes = dtypes | {"known": np.bool_}
     n_buckets = max(4 * parallelism(rows.sparkSession), n_entries // ENTRIES_PER_BUCKET)
+    packed_schema = ", ".join(["bucket bigint", *(f"{name} binary" for name in packed_dtypes)])
+    strides = [1]
+    while strides[0] * FAN_OUT < n_buckets:
+        strides.insert(0, strides[0] * FAN_OUT)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for entries in _gathered(extract(batches), dtypes):
-            entries["known"], again = _repeats(entries["key"])
-            bucket = np.where(again, np.arange(len(again)), entries["key"]) % n_buckets
-            order = np.argsort(bucket.astype(np.min_scalar_type(n_buckets)), kind="stable")
-            starts = run_starts(bucket[order])
-            offsets = np.append(starts, len(order))
-            yield {name: as_binary(values[order], offsets) for name, values in entries.items()} | {
-                "bucket": bucket[order[starts]]
-            }
+        return (_packed(entries, n_buckets, strides[0]) for entries in _gathered(extract(batches), dtypes))
+
+    def unpack(bucket: pa.Table) -> Entries:
+        return {name: as_bytes(bucket[name].combine_chunks())[0].view(kind) for name, kind in packed_dtypes.items()}
+
+    def pass_on(stride: int) -> Callable[[pa.Table], pa.Table]:
+        return lambda bucket: pa.table(_packed(unpack(bucket), n_buckets, stride))
 
     def keep_shared(bucket: pa.Table) -> pa.Table:
-        entries = {name: as_bytes(bucket[name].combine_chunks())[0].view(kind) for name, kind in packed_dtypes.items()}
+        entries = unpack(bucket)
         shared = entries.pop("known") | _repeats(entries["key"])[0]
         return pa.table({name: values[shared] for name, values in entries.items()})
 
-    packed = map_partitions(rows, pack, ", ".join(["bucket bigint", *(f"{name} binary" for name in packed_dtypes)]))
+    packed = map_partitions(rows, pack, packed_schema)
+    for stride in strides[1:]:
+        packed = packed.groupBy("bucket").applyInArrow(pass_on(stride), packed_schema)
     return packed.groupBy("bucket").applyInArrow(keep_shared, schema)
 
 
+def _packed(entries: Entries, n_buckets: int, stride: int) -> dict:
+    """One row per bucket. An entry goes to some bucket among the ``stride`` around its own."""
+    repeated, again = _repeats(entries["key"])
+    entries = entries | {"known": repeated | entries.get("known", False)}
+    salt = int(entries["key"].sum()) % (n_buckets * stride)
+    bucket = entries["key"] % n_buckets // stride * stride + salt % stride
+    bucket[again] = (salt + np.arange(np.count_nonzero(again)) % FAN_OUT) % n_buckets
+    order = np.argsort(bucket.astype(np.min_scalar_type(n_buckets + stride)), kind="stable")
+    starts = run_starts(bucket[order])
+    offsets = np.append(starts, len(order))
+    return {"bucket": bucket[order[starts]]} | {name: as_binary(own[order], offsets) for name, own in entries.items()}
+
+
 def _gathered(pieces: Iterable[Entries], dtypes: dict) -> Iterator[Entries]:
     def joined() -> Entries:
         return {name: np.concatenate([piece[name] for piece in held]).astype(kind) for name, kind in dtypes.items()}
@@ -91,6 +110,20 @@ def _repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return repeated, again
 
 
+def with_group_totals(
+    rows: DataFrame, key: str, spread_by: Sequence[str], **totals: tuple[Callable[..., Column], Column | str]
+) -> DataFrame:
+    """Add aggregates over all rows with the same ``key``. Each is a pair of ``sum``, ``min`` or ``max`` and its input.
+
+    A window, or a join with the plain aggregate, would bring all rows of a hot key to one task. Here the rows
+    are salted by the columns ``spread_by``, and only one subtotal per salt meets the others.
+    """
+    salted = rows.withColumn("salt", F.pmod(F.hash(*spread_by), F.lit(parallelism(rows.sparkSession))))
+    subtotals = salted.groupBy(key, "salt").agg(*(combine(of).alias(name) for name, (combine, of) in totals.items()))
+    whole = {name: combine(name).over(Window.partitionBy(key)) for name, (combine, _) in totals.items()}
+    return salted.join(subtotals.withColumns(whole), [key, "salt"]).drop("salt")
+
+
 def map_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], work: GroupWork, schema: str) -> DataFrame:
     """Call ``work(batch, offsets)`` on batches of whole groups, which the caller must keep small.
 
@@ -121,22 +154,19 @@ def compare_in_tiles(
     a tile, sorted by identity, a row is to be compared with those whose ``block`` is its ``partner``.
     No pairs are shuffled: ``compare`` filters them in the task and returns only what it found.
     """
-    load = F.greatest("weight", F.lit(BLOCK_BYTES // BLOCK_ROWS)) / BLOCK_BYTES
+    load = F.greatest("weight", F.lit(BLOCK_BYTES // BLOCK_ROWS))
     active = F.col("active")
-    sizes = (
-        members.groupBy("group")
-        .agg(
-            F.ceil(F.sum(F.when(active, load))).alias("active_blocks"),
-            F.ceil(F.sum(F.when(~active, load))).alias("passive_blocks"),
-            F.count("*").alias("n_members"),
-        )
+    loads = {"active_blocks": (F.sum, F.when(active, load)), "passive_blocks": (F.sum, F.when(~active, load))}
+    sized = (
+        with_group_totals(members, "group", identity, **loads, n_members=(F.sum, F.lit(1)))
+        .withColumns({name: F.ceil(F.col(name) / BLOCK_BYTES) for name in loads})
         .where("active_blocks > 0 AND n_members > 1")
     )
     n_blocks = F.when(active, F.col("active_blocks")).otherwise(F.col("passive_blocks"))
+    block = F.pmod(F.xxhash64(*identity), n_blocks)
     n_partners = F.when(active, F.greatest("active_blocks", "passive_blocks")).otherwise(F.col("active_blocks"))
     tiled = (
-        members.join(sizes, "group")
-        .select(*members.columns, F.pmod(F.xxhash64(*identity), n_blocks).alias("block"), n_partners.alias("partner"))
+        sized.select(*members.columns, block.alias("block"), n_partners.alias("partner"))
         .join(contents, list(identity))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("partner") - 1)))
         .withColumn("tile", F.shiftleft(F.least("block", "partner"), 32) + F.greatest("block", "partner"))

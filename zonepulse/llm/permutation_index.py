@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from zonepulse.llm.arrays import as_binary, as_lists, mix, numbers, offsets_of, ranges
 from zonepulse.llm.pivot_files import PivotFiles, best_products, directions, nearest_pivots, search_shard
-from zonepulse.llm.runtime import Workspace, map_partitions, ship_package, stage_result
+from zonepulse.llm.runtime import Workspace, bounded_sample, map_partitions, ship_package, stage_result
 
 QUERIES_PER_BLOCK = 8_192
 # Queries visit as many pivots' shards as hold this share of the neighbours within the fitting sample.
@@ -28,7 +28,8 @@ ROUTING_RECALL = 0.98
 
 _SAMPLE_QUERIES = 200
 _SAMPLE_NEIGHBOURS = 10
-_SHARD_SCHEMA = "shard bigint, ids binary, vectors binary, offsets binary, rows binary, positions binary"
+_SHARD_PARTS = {"ids": np.int64, "vectors": np.float64, "offsets": np.int64, "rows": np.int32, "positions": np.int16}
+_SHARD_SCHEMA = ", ".join(["shard bigint", *(f"{name} binary" for name in _SHARD_PARTS)])
 _FOUND_SCHEMA = "query_id bigint, vec_id bigint, score double"
 
 
@@ -65,7 +66,7 @@ class PermutationIndex:
         with Workspace(spark, "pivots") as work:
             dimensions = _common_length(embeddings)
             vectors = work.stage(_usable(embeddings, dimensions))
-            drawn = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(max_sample).toArrow()
+            drawn = bounded_sample(vectors, "vec_id", max_sample).toArrow()
             sample = directions(_matrix(drawn["vector"], dimensions))
             sample = sample[np.sort(np.unique(sample, axis=0, return_index=True)[1])]
             pivots = sample[:n_pivots]
@@ -118,13 +119,7 @@ class PermutationIndex:
             return {"vec_id": batch["vec_id"], "vector": batch["vector"]} | columns
 
         def answer(stored: pa.Table, asked: pa.Table) -> list:
-            shard = stored.to_pylist()[0]
-            ids, vectors = np.frombuffer(shard["ids"], np.int64), np.frombuffer(shard["vectors"]).reshape(-1, dimensions)
-            files = PivotFiles(
-                np.frombuffer(shard["offsets"], np.int64),
-                np.frombuffer(shard["rows"], np.int32),
-                np.frombuffer(shard["positions"], np.int16),
-            )
+            ids, vectors, files = _unpack_shard(stored)
             orders = _matrix(asked["order"], min(query_depth, len(sizes)))
             block = list(zip(asked["vec_id"].to_numpy(), _matrix(asked["vector"], dimensions), orders, strict=True))
             return search_shard(ids, vectors, files, line, block, k, max(10 * k, math.ceil(rerank_share * len(ids))))
@@ -150,7 +145,8 @@ def exact_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 20, sha
 
     shards = _usable(embeddings, dimensions).withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(n_shards)))
     everywhere = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n_shards - 1)))
-    return _search_in_blocks(shards, _usable(queries, dimensions).withColumn("shard", everywhere), queries.count(), answer, k)
+    routed = _usable(queries, dimensions).withColumn("shard", everywhere)
+    return _search_in_blocks(shards, routed, queries.count(), answer, k)
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
@@ -172,7 +168,8 @@ def _common_length(embeddings: DataFrame) -> int:
 
 
 def _usable(embeddings: DataFrame, dimensions: int) -> DataFrame:
-    return _valid(embeddings).where(F.size("vector") == dimensions).groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    fitting = _valid(embeddings).where(F.size("vector") == dimensions)
+    return fitting.groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
 
 def _matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -191,8 +188,13 @@ def _pack_shard(rows: pa.Table, n_pivots: int) -> pa.Table:
     return pa.table({"shard": rows["shard"][:1]} | packed)
 
 
+def _unpack_shard(stored: pa.Table) -> tuple[np.ndarray, np.ndarray, PivotFiles]:
+    ids, vectors, *files = (np.frombuffer(stored[name][0].as_py(), kind) for name, kind in _SHARD_PARTS.items())
+    return ids, vectors.reshape(len(ids), -1), PivotFiles(*files)
+
+
 def _probes_needed(sample: np.ndarray, pivots: np.ndarray) -> int:
-    """How far down its pivot order a query must go. The sample is sparser than the table, which errs on the safe side."""
+    """How far down its pivot order a query must go. A sample, being sparser, errs on the safe side."""
     if len(sample) < _SAMPLE_QUERIES:
         return len(pivots)
     queries = sample[:_SAMPLE_QUERIES]
@@ -208,7 +210,8 @@ def _cosine_line(sample: np.ndarray, pivots: np.ndarray, depth: int) -> np.ndarr
         return np.array([0.0, 1.0])
     queries = sample[-_SAMPLE_QUERIES:]
     files = PivotFiles.build(nearest_pivots(sample, pivots, depth), len(pivots))
-    distances = np.concatenate([files.footrule(order, len(sample)) for order in nearest_pivots(queries, pivots, 2 * depth)])
+    orders = nearest_pivots(queries, pivots, 2 * depth)
+    distances = np.concatenate([files.footrule(order, len(sample)) for order in orders])
     cosines = (queries @ sample.T).ravel()
     centred = distances - distances.mean()
     slope = min(centred @ cosines / max(centred @ centred, 1.0), -1e-12)

@@ -12,6 +12,7 @@ from pathlib import Path
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -19,9 +20,12 @@ from zonepulse.llm.arrays import small_batches
 from zonepulse.session import configured, scratch_folder
 from zonepulse.sources.files import Location, escape_glob, join
 
+MAX_BROADCAST_ROWS = 2_000_000
+
 # A written table is all that later steps read, so the shuffles behind it can go at once. The checksums
 # make Spark redo a whole stage if a task that is run again deals out its rows differently.
 _STAGING_SETTINGS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
     "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
@@ -59,6 +63,17 @@ def stage_result(rows: DataFrame, purpose: str) -> DataFrame:
     return Workspace(rows.sparkSession, purpose).stage(rows)
 
 
+def broadcast_if_few(table: DataFrame) -> DataFrame:
+    """A written table of a few numbers per row, marked for broadcast unless it has too many rows."""
+    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
+
+
+def bounded_sample(table: DataFrame, key: str, size: int) -> DataFrame:
+    """The ``size`` rows whose unique ``key`` hashes lowest. A filter first keeps most rows out of the merging task."""
+    position = F.xxhash64(key) / 2.0**64 + 0.5
+    return table.where(position * table.count() <= 2 * size + 100).orderBy(position, key).limit(size)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Send this library to the Python workers, unless it already came as an archive with ``--py-files``."""
     context, package = spark.sparkContext, Path(__file__).resolve().parent.parent

@@ -7,7 +7,6 @@ of twice the number of tokens, and its suffix sums answer every later question.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from fractions import Fraction
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -65,14 +64,11 @@ def length_quantiles(histogram: DataFrame, shares: Sequence[float]) -> DataFrame
     """For each ``share``, the least length ``n_tokens`` that so many of the documents do not exceed."""
     if not shares or not all(0 <= share <= 1 for share in shares):
         raise ValueError("Give one or more shares from 0 to 1.")
-    fractions = {float(share): Fraction(share).limit_denominator(10**6) for share in shares}
-    asked = [
-        F.struct(F.lit(share).alias("share"), F.lit(exact.numerator).alias("part"), F.lit(exact.denominator).alias("of"))
-        for share, exact in fractions.items()
-    ]
-    reached = histogram.select("*", F.inline(F.array(*asked))).where(
-        (F.col("total_docs") - F.col("docs_longer")) * F.col("of") >= F.col("total_docs") * F.col("part")
-    )
+    share = F.col("share")
+    asked = histogram.withColumn("share", F.explode(F.lit(sorted(set(map(float, shares))))))
+    # In decimals, 7% of 100 documents is 7 and no more.
+    needed = share.cast("decimal(13, 12)") * F.col("total_docs")
+    reached = asked.where(F.col("total_docs") - F.col("docs_longer") >= needed)
     return reached.groupBy("share").agg(F.min("n_tokens").alias("n_tokens"))
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from zonepulse.llm.arrays import as_lists, numbers, offsets_of, small_batches
 from zonepulse.llm.block_max import BlockMaxIndex
 from zonepulse.llm.documents import document_id, fingerprint, whole_text
-from zonepulse.llm.runtime import Workspace, map_texts, ship_package
+from zonepulse.llm.runtime import Workspace, bounded_sample, map_texts, ship_package
 
 STEM_CHARS = 5
 # A term is kept if a likelihood-ratio statistic of MIN_EVIDENCE shows that it multiplies the odds by over MIN_LIFT.
@@ -164,8 +164,8 @@ def _verdict(spark: SparkSession, model: ToxicityModel) -> Column:
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     known = labels.select(document_id(), F.col("toxic").cast("double")).dropna()
-    usable = known.groupBy("doc_id").agg(F.avg("toxic").alias("toxic")).join(docs.select(document_id()), "doc_id", "semi")
-    drawn = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    per_id = known.groupBy("doc_id").agg(F.avg("toxic").alias("toxic"))
+    drawn = bounded_sample(per_id.join(docs.select(document_id()).distinct(), "doc_id"), "doc_id", max_examples)
     labelled = docs.select(document_id(), whole_text()).join(F.broadcast(drawn), "doc_id")
     # A label cannot tell apart different texts under one id, so it is given to the least of them.
     one_per_id = labelled.groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
@@ -233,7 +233,8 @@ def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
             votes.append(judge.vote(Neighbours(rows[others], cosines[others], n_terms)))
         return {"doc_id": batch["doc_id"], "vote": votes, "toxic": batch["toxic"]}
 
-    table = map_texts(examples, vote_without_self, "doc_id bigint, vote double, toxic double").toArrow().sort_by("doc_id")
+    voted = map_texts(examples, vote_without_self, "doc_id bigint, vote double, toxic double")
+    table = voted.toArrow().sort_by("doc_id")
     votes, labels = table["vote"].to_numpy(), table["toxic"].to_numpy()
     n_toxic, n_clean = labels.sum(), len(labels) - labels.sum()
     if not n_toxic:
