@@ -58,7 +58,8 @@ def report_service_quality(requests: DataFrame, messages: DataFrame, model_path:
     lookups = parse_requests(requests).select("requested_at", F.explode("zone_ids").alias("zone_id"))
     predictions = model.serve(feature_writes(tally, SERVING_SPEC))
     answers = answers_as_asked(write_table(lookups, scratch, "lookups"), valid, predictions)
-    actuals = tally.groupBy("zone_id", F.col("bucket").alias("time_bucket")).agg(F.sum("n_messages").alias("trip_count"))
+    by_hour = tally.groupBy("zone_id", F.col("bucket").alias("time_bucket"))
+    actuals = by_hour.agg(F.sum("n_messages").alias("trip_count"))
     return write_table(daily_quality(answers, actuals), output_folder, "service_quality")
 
 

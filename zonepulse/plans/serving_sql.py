@@ -115,7 +115,8 @@ WHERE hours_back = 0
 
 ZONE_COMPARISON = f"SELECT * EXCLUDE (position) FROM ({_comparison(TOP_RECENT_ZONES)})"
 PICKED_ZONE_COMPARISON = _comparison(
-    f"SELECT unnest({list(DEFAULT_PICKS)})::BIGINT AS zone_id, generate_subscripts({list(DEFAULT_PICKS)}, 1)::INT AS rank"
+    "SELECT unnest(picks)::BIGINT AS zone_id, generate_subscripts(picks, 1)::INT AS rank "
+    f"FROM (SELECT {list(DEFAULT_PICKS)} AS picks)"
 )
 
 SERVICE_QUALITY = f"""
