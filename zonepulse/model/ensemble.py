@@ -30,7 +30,7 @@ cloudpickle.register_pickle_by_value(tree_math)
 # The largest model of the search space, 2,000 trees of 200 leaves, has 798,000 nodes.
 MAX_NODES = 1_000_000
 
-# Boosting stops after this many trees without a better validation error.
+# A thorough search for the best round ends after this many trees without a better validation error.
 PATIENCE = 50
 
 
