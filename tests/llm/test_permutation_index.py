@@ -28,13 +28,15 @@ def test_inverted_files_add_up_the_footrule_distance():
     assert PivotFiles.build(orders, 30).footrule(query, 50).tolist() == expected
 
 
-@pytest.mark.parametrize("shape", ["uneven lengths", "clusters and copies"])
+@pytest.mark.parametrize("shape", ["uneven lengths", "near copies", "clusters and copies"])
 def test_recall_against_brute_force(spark, monkeypatch, shape):
     monkeypatch.setattr(permutation_index, "QUERIES_PER_BLOCK", 200)
     rng = np.random.default_rng(1)
     matrix = rng.normal(size=(6000, 24))
     if shape == "uneven lengths":
         matrix *= rng.lognormal(0, 0.5, (6000, 1))
+    elif shape == "near copies":
+        matrix[::3] = matrix[0] + 1e-4 * matrix[::3]
     else:
         matrix += 3 * rng.normal(size=(40, 24))[rng.integers(0, 40, 6000)]
         matrix[::3] = matrix[0]

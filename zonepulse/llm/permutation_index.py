@@ -95,7 +95,7 @@ class PermutationIndex:
     def search(self, queries: DataFrame, k: int = 20, rerank_share: float = 0.1) -> DataFrame:
         """``query_id``, ``rank``, ``vec_id`` and exact ``score`` of the ``k`` best rows found for each query.
 
-        In each shard that a query visits, ``rerank_share`` of the rows, and at least ten times ``k``, are scored
+        In each shard that a query visits, at least ``rerank_share`` of the rows and ten times ``k`` are scored
         exactly. A query never finds its own id, and ties go to the smaller id. Without usable queries or
         indexed vectors there are no rows.
         """

@@ -86,18 +86,24 @@ def search_shard(
 ) -> list[tuple[np.ndarray, np.ndarray]]:
     """The ids and scores of the best ``k`` rows for each query (id, vector, pivot order). ``ids`` ascend.
 
-    Rows are shortlisted by their length times the cosine that their footrule distance allows, which for
-    vectors of one length is the footrule order. Copies that could only lose a tie stay off the shortlist.
+    A row's promise is its length times the cosine that its footrule distance allows. The ``n_reranked`` most
+    promising rows are scored exactly, and so are all others that promise to reach the k-th score, which
+    matters among near copies. Exact copies that could only lose a tie are passed over.
     """
     lengths = np.linalg.norm(vectors, axis=1)
     kinds = np.unique(vectors, axis=0, return_inverse=True)[1].ravel()
     surplus = np.argsort(kinds, kind="stable")[ranges(0, np.bincount(kinds)) > k]
-    found = []
-    for query_id, query, order in queries:
-        promise = lengths * np.polyval(cosine_line, files.footrule(order, len(ids)))
-        promise[surplus] = -np.inf
-        shortlist = _greatest(promise, n_reranked + 1)
+
+    def rerank(shortlist: np.ndarray, query_id: int, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         shortlist = shortlist[ids[shortlist] != query_id]
         rows, scores = best_products(vectors[shortlist], query, k)
-        found.append((ids[shortlist[rows]], scores))
-    return found
+        return ids[shortlist[rows]], scores
+
+    def search(query_id: int, query: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        promise = np.linalg.norm(query) * lengths * np.polyval(cosine_line, files.footrule(order, len(ids)))
+        promise[surplus] = -np.inf
+        best, scores = rerank(_greatest(promise, n_reranked + 1), query_id, query)
+        contenders = np.flatnonzero(promise >= scores.min(initial=np.inf))
+        return rerank(contenders, query_id, query) if len(contenders) > n_reranked + 1 else (best, scores)
+
+    return [search(*query) for query in queries]
