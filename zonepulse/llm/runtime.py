@@ -14,7 +14,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from zonepulse.llm.arrays import small_batches
 from zonepulse.session import configured, scratch_folder
@@ -64,8 +64,10 @@ def stage_result(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 def broadcast_if_few(table: DataFrame) -> DataFrame:
-    """A written table of a few numbers per row, marked for broadcast unless it has too many rows."""
-    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
+    """A written table of numbers, marked for broadcast unless it has too many rows. Array elements count as rows."""
+    sizes = [F.size(field.name) for field in table.schema if isinstance(field.dataType, ArrayType)]
+    n_rows = table.agg(F.sum(sum(sizes, F.lit(1)))).first()[0] or 0
+    return F.broadcast(table) if n_rows <= MAX_BROADCAST_ROWS else table
 
 
 def bounded_sample(table: DataFrame, key: str, size: int) -> DataFrame:
