@@ -18,10 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonepulse.llm.documents import KEY, document_key, keyed_rows, unpack_rows, whole_text
-from zonepulse.llm.runtime import Workspace, stage_result
+from zonepulse.llm.runtime import Workspace, broadcast_if_few, stage_result
 
 MIN_HITS = 3
-MAX_BROADCAST_HASHES = 2_000_000
 
 
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.75, n_words: int = 5) -> DataFrame:
@@ -44,7 +43,8 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, threshold: float =
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.75, n_words: int = 5) -> DataFrame:
     """``docs`` without the rows that ``flag_contamination`` flags. The columns are unchanged."""
-    return unpack_rows(keyed_rows(docs).join(_leaks(docs, benchmark, threshold, n_words), list(KEY), "left_anti"))
+    leaked = broadcast_if_few(_leaks(docs, benchmark, threshold, n_words).select(*KEY))
+    return unpack_rows(keyed_rows(docs).join(leaked, list(KEY), "left_anti"))
 
 
 def _words() -> Column:
@@ -105,23 +105,24 @@ def _sketch_index(items: DataFrame, threshold: Fraction) -> DataFrame:
 
 def _candidates(docs: DataFrame, index: DataFrame, n_words: int) -> DataFrame:
     """``KEY`` and ``item``. While the index is small enough to broadcast, only the hits are shuffled."""
-    n_hashes, greatest = index.agg(F.count("*"), F.max("hash")).first()
+    greatest = index.agg(F.max("hash")).first()[0]
     starts = docs.select(*document_key(), _words()).select("*", F.explode(_shingle_starts(n_words)).alias("start"))
     sketches = starts.select(
         *KEY,
         F.greatest(F.size("words") - n_words + 1, F.lit(1)).alias("size"),
         F.xxhash64(_shingle_at(F.col("start"), n_words)).alias("hash"),
     ).where(F.col("hash") <= F.lit(greatest))
-    hits = sketches.join(F.broadcast(index) if n_hashes <= MAX_BROADCAST_HASHES else index, "hash")
+    hits = sketches.join(broadcast_if_few(index), "hash")
     counted = hits.where("size >= min_size").groupBy(*KEY, "item", "min_hits").agg(F.count_distinct("hash").alias("n"))
     return counted.where("n >= min_hits").select(*KEY, "item")
 
 
 def _verified(docs: DataFrame, sought: DataFrame, threshold: Fraction, n_words: int) -> DataFrame:
     """Each candidate document is shingled once, however many items are ``sought`` in it."""
-    wanted = sought.select(*KEY, "item", "item_id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    wanted = sought.selectExpr(*KEY, "item", "item_id", "size(shingles) AS size", "explode(shingles) AS shingle")
     per_document = wanted.groupBy(*KEY).agg(F.collect_set("shingle").alias("wanted"))
-    texts = docs.select(*document_key(), "text").join(per_document, list(KEY)).select(*KEY, "wanted", _words())
+    suspects = docs.select(*document_key(), "text").join(broadcast_if_few(sought.select(*KEY)), list(KEY), "left_semi")
+    texts = suspects.join(per_document, list(KEY)).select(*KEY, "wanted", _words())
     present = texts.select(*KEY, F.explode(F.array_intersect(_shingles(n_words), "wanted")).alias("shingle"))
     counted = wanted.join(present, [*KEY, "shingle"], "left_semi").groupBy(*KEY, "item", "item_id", "size").count()
     contained = counted.where(F.col("size") - F.col("count") <= _may_lack(F.col("size"), threshold))
