@@ -20,13 +20,20 @@ def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def watch_table(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None, pattern: str = ""
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    files_per_batch: int | None = None,
+    pattern: str = "",
+    bytes_per_batch: int | None = None,
 ) -> DataFrame:
     """Stream a Parquet file, or a folder's files oldest first, optionally those matching ``pattern``."""
     # By default the source would skip a file that lands with an old modification time.
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    elif bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     if Location(spark, path).is_file():
         # The source takes a folder or a glob, so a lone file is named by a one-choice glob.
         path, _, name = (path if "/" in path else f"./{path}").rpartition("/")

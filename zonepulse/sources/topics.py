@@ -23,6 +23,7 @@ from zonepulse.sources.tables import read_table, watch_table, write_table
 KAFKA_SCHEME = "kafka://"
 MAX_KAFKA_PARTITIONS = 2**14
 KAFKA_BATCH_SIZE = 30_000_000
+BATCH_BYTES_PER_TASK = 1 << 26
 
 # Where Spark's readers look for the list of a folder's committed files. Every tenth list holds them all.
 COMMIT_LOG = "_spark_metadata"
@@ -40,11 +41,13 @@ def read_messages(spark: SparkSession, topic: str) -> DataFrame:
 def watch_messages(spark: SparkSession, topic: str, batch_size: int | None = None) -> DataFrame:
     """The topic as a stream, from its earliest message on.
 
-    ``batch_size`` bounds a micro-batch: in messages for Kafka, in files for a folder. Kafka has a bound
-    by default. A folder has none, because files that others put there may be dated in any order.
+    ``batch_size`` bounds a micro-batch: in messages for Kafka, in files for a folder. There is a default
+    bound wherever the order is known. It is not in a folder that others fill, whose files may have any dates.
     """
     if not topic.startswith(KAFKA_SCHEME):
-        return watch_table(spark, topic, schemas.MESSAGES, batch_size)
+        is_ordered = Location(spark, join(topic, COMMIT_LOG)).exists()
+        bound = BATCH_BYTES_PER_TASK * parallelism(spark) if is_ordered else None
+        return watch_table(spark, topic, schemas.MESSAGES, batch_size, bytes_per_batch=bound)
     reader = spark.readStream.format("kafka").options(**_kafka_source(spark, topic))
     return from_kafka_records(reader.option("maxOffsetsPerTrigger", batch_size or KAFKA_BATCH_SIZE).load())
 
