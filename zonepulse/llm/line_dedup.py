@@ -8,21 +8,23 @@ Only hashes take part in that join. Text is fetched for the lines that meet anot
 
 from __future__ import annotations
 
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_digest, xxh3_128_digest
 
-from zonepulse.llm.arrays import GOLDEN, mix, numbers, offsets_of, small_batches
-from zonepulse.llm.documents import KEY, KEY_SCHEMA, document_key, fingerprint, keyed_rows, unpack_rows, whole_text
+from zonepulse.llm.arrays import GOLDEN, as_bytes, mix, numbers, offsets_of, ranges, small_batches
+from zonepulse.llm.documents import KEY, KEY_SCHEMA, document_key, keyed_rows, unpack_rows, whole_text
 from zonepulse.llm.edit_distance import within_edits
 from zonepulse.llm.grouping import compare_in_tiles, shared_entries
-from zonepulse.llm.runtime import Workspace, stage_result
+from zonepulse.llm.runtime import Workspace, map_texts, stage_result
 
 _PLACE = (*KEY, "line_no")
 _PLACE_SCHEMA = f"{KEY_SCHEMA}, line_no int"
+_BLANKS = " \t\x0b\x0c\r"
 _GRAM_SIZES = (1, 2, 2)
 
 
@@ -45,14 +47,11 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 24
     """As ``dedup_lines``, but adds no columns, and drops each document that loses all it had but white space."""
     rows = _with_kept_text(docs, max_edits, min_chars)
     n_removed = F.size("exact_lines") + F.size("near_lines")
-    something_left = (n_removed == 0) | (F.size(F.filter("lines", _has_content)) > n_removed)
+    n_filled = F.size(F.filter("lines", lambda line: line.rlike(f"[^{_BLANKS}]")))
+    something_left = (n_removed == 0) | (n_filled > n_removed)
     return unpack_rows(rows.where(something_left), text=F.col("text"))
 
 
-def _has_content(line: Column) -> Column:
-    return line.rlike(r"\S")
-
-
 def _with_kept_text(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
     if not 0 <= max_edits < min_chars:
         raise ValueError("max_edits must be at least 0 and less than min_chars.")
@@ -72,23 +71,11 @@ def _with_kept_text(docs: DataFrame, max_edits: int, min_chars: int) -> DataFram
 
 def _repeated_lines(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
     """``KEY``, ``exact_lines`` and ``near_lines`` of the documents that lose a line."""
-    split = docs.select(*document_key(), F.split(whole_text(), "\n").alias("lines"))
-    numbered = split.select(*KEY, F.posexplode_outer("lines").alias("line_no", "line"))
-    line, chars = F.col("line"), F.col("chars")
+    texts = docs.select(*document_key(), whole_text())
     with Workspace(docs.sparkSession, "lines") as work:
-        measured = numbered.where(_has_content(line)).withColumn("chars", F.length(line))
-        width, least_width = F.col("width"), F.col("least_width")
-        occurrences = work.stage(
-            measured.withColumns({
-                "width": _segment_width(chars, max_edits),
-                "least_width": _segment_width(F.greatest(chars - max_edits, F.lit(min_chars)), max_edits),
-            }).select(
-                *fingerprint(line),
-                F.struct(*_PLACE).alias("place"),
-                "chars",
-                F.when(chars >= min_chars, _segment_keys(line, width, least_width, max_edits)).alias("keys"),
-            )
-        )
+        describe = partial(_describe_lines, max_edits=max_edits, min_chars=min_chars)
+        schema = f"{_PLACE_SCHEMA}, hash_a bigint, hash_b bigint, chars int, keys binary"
+        occurrences = work.stage(map_texts(texts, describe, schema)).withColumn("place", F.struct(*_PLACE))
         distinct = work.stage(
             occurrences.groupBy("hash_a", "hash_b").agg(
                 F.min("place").alias("first"),
@@ -98,7 +85,7 @@ def _repeated_lines(docs: DataFrame, max_edits: int, min_chars: int) -> DataFram
         )
         repeated = distinct.where("n_places > 1").select("hash_a", "hash_b", "first")
         exact = occurrences.join(repeated, ["hash_a", "hash_b"]).where("place != first").select("place.*")
-        near = _near_repeats(distinct, split, max_edits, work)
+        near = _near_repeats(distinct, texts, max_edits, work)
         both = exact.withColumn("exact", F.lit(True)).unionByName(near.withColumn("exact", F.lit(False)))
         per_document = both.groupBy(*KEY).agg(
             F.sort_array(F.collect_set(F.when(F.col("exact"), F.col("line_no")))).alias("exact_lines"),
@@ -107,46 +94,65 @@ def _repeated_lines(docs: DataFrame, max_edits: int, min_chars: int) -> DataFram
         return stage_result(per_document, "repeated-lines")
 
 
-def _segment_width(chars: Column, max_edits: int) -> Column:
-    """An even share of the line, rounded down to four binary digits so that similar lengths share one index."""
-    share = F.greatest(F.floor(chars / (max_edits + 1)), F.lit(1))
-    step = F.pow(2, F.greatest(F.floor(F.log2(share + 0.5)) - 3, F.lit(0))).cast("int")
-    return (share - share % step).cast("int")
-
-
-def _segment_keys(line: Column, width: Column, least_width: Column, max_edits: int) -> Column:
-    """The keys of a line's own segments, followed by those with which it only probes.
+@lru_cache(maxsize=4096)
+def _substrings(chars: int, max_edits: int, min_chars: int) -> tuple[tuple[slice, int], ...]:
+    """The slices of a line that make its keys, each with the number of its index. Its own segments come first.
 
     The first half of the segments is counted from the line's start and the rest from its end. Some segment
     matches that has no more edits between it and that edge than it has segments there, so the outermost ones
-    need no shift, the next ones a shift of 1, and so on. Lines within reach have at most two segment widths.
+    are probed in place, the next ones with a shift of 1, and so on. Widths are rounded down to four binary
+    digits, so that lines of similar length share their indexes.
     """
-
-    def keys(size: Column, shifted: bool) -> list[Column]:
-        found = []
-        for segment in range(max_edits + 1):
-            depth = min(segment, max_edits - segment)
-            for shift in [n for n in range(-depth, depth + 1) if bool(n) == shifted]:
-                start = depth * size if segment == depth else F.col("chars") - (depth + 1) * size
-                found.append(F.xxhash64(size, F.lit(segment), F.substring(line, start + shift + 1, size)))
-        return found
-
-    own = F.array(*keys(width, False), *keys(width, True))
-    shorter = F.when(least_width < width, F.array(*keys(least_width, False), *keys(least_width, True)))
-    return F.array_distinct(F.concat(own, shorter.otherwise(F.array())))
-
-
-def _near_repeats(distinct: DataFrame, split: DataFrame, max_edits: int, work: Workspace) -> DataFrame:
+    found = {}
+    for length in range(chars, max(chars - max_edits, min_chars) - 1, -1):
+        share = length // (max_edits + 1)
+        width = share - share % (1 << max(share.bit_length() - 4, 0))
+        for shift in sorted(range(-max_edits, max_edits + 1), key=abs):
+            for segment in range(max_edits + 1):
+                depth = min(segment, max_edits - segment)
+                if abs(shift) <= depth:
+                    start = shift + (depth * width if segment == depth else chars - (depth + 1) * width)
+                    found[width, segment, shift] = slice(start, start + width), width * (max_edits + 1) + segment
+    return tuple(found.values())
+
+
+def _describe_lines(batch: pa.RecordBatch, max_edits: int, min_chars: int) -> dict:
+    """The place, 128-bit hash, length and packed keys of each line that is not blank."""
+    places, digests, keys = [], [], []
+    for row, text in enumerate(batch["text"].to_pylist()):
+        for line_no, line in enumerate(text.split("\n")):
+            if line.strip(_BLANKS):
+                parts = _substrings(len(line), max_edits, min_chars)
+                places += row, line_no, len(line)
+                digests.append(xxh3_128_digest(line.encode()))
+                keys.append(b"".join({xxh3_64_digest(line[part].encode(), index): 0 for part, index in parts}))
+    rows, line_nos, chars = np.array(places, np.int32).reshape(-1, 3).T
+    hash_a, hash_b = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T
+    described = {"line_no": line_nos, "hash_a": hash_a, "hash_b": hash_b, "chars": chars, "keys": keys}
+    return {name: numbers(batch, name)[rows] for name in KEY} | described
+
+
+def _index_entries(batch: pa.RecordBatch, max_edits: int) -> dict:
+    """One entry per key. It is ``active`` for a line's own segment; two mere probes need not be compared."""
+    keys, offsets = as_bytes(batch["keys"])
+    n_keys = np.diff(offsets) // 8
+    lines = {name: np.repeat(numbers(batch, name), n_keys) for name in (*_PLACE, "weight")}
+    return lines | {"key": keys.view(np.int64), "active": ranges(0, n_keys) <= max_edits}
+
+
+def _near_repeats(distinct: DataFrame, texts: DataFrame, max_edits: int, work: Workspace) -> DataFrame:
     """The first places of the distinct lines that are within ``max_edits`` of one with an earlier first place."""
-    entries = distinct.select("first.*", "chars", F.posexplode("keys").alias("n", "key")).select(
-        "key", *_PLACE, F.col("chars").alias("weight"), (F.col("n") <= max_edits).alias("active")
+    members = shared_entries(
+        distinct.select("first.*", F.col("chars").alias("weight"), "keys"),
+        f"key bigint, {_PLACE_SCHEMA}, weight int, active boolean",
+        distinct.count() * ((max_edits + 1) ** 2 // 2 + 1),
+        partial(map, partial(_index_entries, max_edits=max_edits)),
     )
-    schema = f"key bigint, {_PLACE_SCHEMA}, weight int, active boolean"
-    n_entries = distinct.count() * ((max_edits + 1) ** 2 // 2 + 1)
-    members = work.stage(shared_entries(entries, schema, n_entries).withColumnRenamed("key", "group"))
+    members = work.stage(members.withColumnRenamed("key", "group"))
     wanted = members.groupBy(*KEY).agg(F.collect_set("line_no").alias("wanted"))
     lines = (
-        split.join(wanted, list(KEY))
+        texts.join(wanted, list(KEY))
+        .withColumn("lines", F.split("text", "\n"))
         .select(*KEY, "lines", F.explode("wanted").alias("line_no"))
         .select(*_PLACE, F.get("lines", F.col("line_no")).alias("line"))
         .dropDuplicates(list(_PLACE))
