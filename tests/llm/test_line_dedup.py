@@ -1,13 +1,15 @@
 import random
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import CLASHING, documents, in_corpus_order, mutated, odd_rows, prose, unordered
-from zonepulse.llm import grouping
+from zonepulse.llm import grouping, line_dedup
 from zonepulse.llm.edit_distance import within_edits
 from zonepulse.llm.line_dedup import dedup_lines, drop_repeated_lines
+from zonepulse.llm.segments import even_substrings, substrings_at, telling_cuts
 
 
 def is_close(a, b, edits):
@@ -42,9 +44,27 @@ def test_banded_distance_equals_the_recursive_definition(a, b, edits):
     assert within_edits(a, b, edits) == is_close(a, b, edits)
 
 
+@settings(max_examples=1000, deadline=None, database=None)
+@given(st.integers(0, 10**6), st.integers(10, 200), st.lists(st.integers(0, 220), max_size=4).map(sorted).map(tuple))
+def test_a_near_line_always_probes_a_segment(seed, chars, cuts):
+    line, edits = prose(seed, 60)[:chars], len(cuts)
+    shorter, longer = sorted((line, mutated(line, seed, edits)), key=len)
+    for substrings in (lambda n: even_substrings(n, edits, edits + 1), lambda n: substrings_at(cuts, n)):
+        segments = {(shorter[part], index) for part, index in substrings(len(shorter))[: edits + 1]}
+        assert segments & {(longer[part], index) for part, index in substrings(len(longer))}
+
+
+def test_lines_of_a_template_are_cut_where_they_differ():
+    rng = random.Random(0)
+    lines = [f"{prose(1, 20)} {rng.randbytes(4).hex()} {prose(2, 20)} {rng.randbytes(4).hex()}." for _ in range(5000)]
+    own = substrings_at(tuple(telling_cuts(lines[:200], 2)), len(lines[0]))[:3]
+    assert max(Counter((line[part], index) for line in lines for part, index in own).values()) < 10
+
+
 @pytest.mark.parametrize("max_edits, min_chars, block_rows", [(2, 24, 2048), (3, 4, 4)])
 def test_lines_match_brute_force(spark, monkeypatch, max_edits, min_chars, block_rows):
     monkeypatch.setattr(grouping, "BLOCK_ROWS", block_rows)
+    monkeypatch.setattr(line_dedup, "MAX_SEGMENT_LINES", block_rows)
     rng = random.Random(1)
     bases = [prose(n, 40)[: 3 + 2 * n] for n in range(60)] + ["a" * 47, "ab" * 24, ""]
     lines = [mutated(rng.choice(bases), n, rng.randrange(5)) for n in range(700)]

@@ -4,11 +4,13 @@ Near repeats are found by a segment-partition join (Pass-Join; Li et al., 2011).
 segments of a line, one survives any ``max_edits`` edits. So each distinct line is indexed under its segments,
 and probes the index with the few substrings at which a segment of an equally long or shorter line could lie.
 Only hashes take part in that join. Text is fetched for the lines that meet another, and verified there.
+Lines that crowd under one segment, as those of a template do, are partitioned anew where they differ.
 """
 
 from __future__ import annotations
 
-from functools import lru_cache, partial
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +21,16 @@ from xxhash import xxh3_64_digest, xxh3_128_digest
 from zonepulse.llm.arrays import GOLDEN, as_bytes, mix, numbers, offsets_of, ranges, small_batches
 from zonepulse.llm.documents import KEY, KEY_SCHEMA, document_key, keyed_rows, unpack_rows, whole_text
 from zonepulse.llm.edit_distance import within_edits
-from zonepulse.llm.grouping import compare_in_tiles, shared_entries
-from zonepulse.llm.runtime import Workspace, map_texts, stage_result
+from zonepulse.llm.grouping import compare_in_tiles, map_groups, shared_entries
+from zonepulse.llm.runtime import Workspace, broadcast_if_few, map_texts, stage_result
+from zonepulse.llm.segments import Substrings, even_substrings, substrings_at, telling_cuts
 
+MAX_SEGMENT_LINES = 2048
+
+_SAMPLE_CHARS = 1 << 16
 _PLACE = (*KEY, "line_no")
 _PLACE_SCHEMA = f"{KEY_SCHEMA}, line_no int"
+_ENTRY_SCHEMA = f"key bigint, {_PLACE_SCHEMA}, weight int, active boolean"
 _BLANKS = " \t\x0b\x0c\r"
 _GRAM_SIZES = (1, 2, 2)
 
@@ -56,7 +63,8 @@ def _with_kept_text(docs: DataFrame, max_edits: int, min_chars: int) -> DataFram
     if not 0 <= max_edits < min_chars:
         raise ValueError("max_edits must be at least 0 and less than min_chars.")
     text, nothing = F.col("row.text"), F.array().cast("array<int>")
-    rows = keyed_rows(docs).join(_repeated_lines(docs, max_edits, min_chars), list(KEY), "left").select(
+    repeated = broadcast_if_few(_repeated_lines(docs, max_edits, min_chars))
+    rows = keyed_rows(docs).join(repeated, list(KEY), "left").select(
         "row",
         F.split(text, "\n").alias("lines"),
         *(F.coalesce(name, nothing).alias(name) for name in ("exact_lines", "near_lines")),
@@ -94,26 +102,8 @@ def _repeated_lines(docs: DataFrame, max_edits: int, min_chars: int) -> DataFram
         return stage_result(per_document, "repeated-lines")
 
 
-@lru_cache(maxsize=4096)
-def _substrings(chars: int, max_edits: int, min_chars: int) -> tuple[tuple[slice, int], ...]:
-    """The slices of a line that make its keys, each with the number of its index. Its own segments come first.
-
-    The first half of the segments is counted from the line's start and the rest from its end. Some segment
-    matches that has no more edits between it and that edge than it has segments there, so the outermost ones
-    are probed in place, the next ones with a shift of 1, and so on. Widths are rounded down to four binary
-    digits, so that lines of similar length share their indexes.
-    """
-    found = {}
-    for length in range(chars, max(chars - max_edits, min_chars) - 1, -1):
-        share = length // (max_edits + 1)
-        width = share - share % (1 << max(share.bit_length() - 4, 0))
-        for shift in sorted(range(-max_edits, max_edits + 1), key=abs):
-            for segment in range(max_edits + 1):
-                depth = min(segment, max_edits - segment)
-                if abs(shift) <= depth:
-                    start = shift + (depth * width if segment == depth else chars - (depth + 1) * width)
-                    found[width, segment, shift] = slice(start, start + width), width * (max_edits + 1) + segment
-    return tuple(found.values())
+def _packed_keys(line: str, substrings: Substrings, scope: int = 0) -> bytes:
+    return b"".join(dict.fromkeys(xxh3_64_digest(line[part].encode(), scope + index) for part, index in substrings))
 
 
 def _describe_lines(batch: pa.RecordBatch, max_edits: int, min_chars: int) -> dict:
@@ -122,10 +112,9 @@ def _describe_lines(batch: pa.RecordBatch, max_edits: int, min_chars: int) -> di
     for row, text in enumerate(batch["text"].to_pylist()):
         for line_no, line in enumerate(text.split("\n")):
             if line.strip(_BLANKS):
-                parts = _substrings(len(line), max_edits, min_chars)
                 places += row, line_no, len(line)
                 digests.append(xxh3_128_digest(line.encode()))
-                keys.append(b"".join({xxh3_64_digest(line[part].encode(), index): 0 for part, index in parts}))
+                keys.append(_packed_keys(line, even_substrings(len(line), max_edits, min_chars)))
     rows, line_nos, chars = np.array(places, np.int32).reshape(-1, 3).T
     hash_a, hash_b = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T
     described = {"line_no": line_nos, "hash_a": hash_a, "hash_b": hash_b, "chars": chars, "keys": keys}
@@ -144,22 +133,53 @@ def _near_repeats(distinct: DataFrame, texts: DataFrame, max_edits: int, work: W
     """The first places of the distinct lines that are within ``max_edits`` of one with an earlier first place."""
     members = shared_entries(
         distinct.select("first.*", F.col("chars").alias("weight"), "keys"),
-        f"key bigint, {_PLACE_SCHEMA}, weight int, active boolean",
+        _ENTRY_SCHEMA,
         distinct.count() * ((max_edits + 1) ** 2 // 2 + 1),
         partial(map, partial(_index_entries, max_edits=max_edits)),
     )
     members = work.stage(members.withColumnRenamed("key", "group"))
-    wanted = members.groupBy(*KEY).agg(F.collect_set("line_no").alias("wanted"))
-    lines = (
-        texts.join(wanted, list(KEY))
+    wanted = work.stage(members.groupBy(*KEY).agg(F.collect_set("line_no").alias("wanted")))
+    lines = work.stage(
+        texts.join(broadcast_if_few(wanted), list(KEY))
         .withColumn("lines", F.split("text", "\n"))
         .select(*KEY, "lines", F.explode("wanted").alias("line_no"))
         .select(*_PLACE, F.get("lines", F.col("line_no")).alias("line"))
         .dropDuplicates(list(_PLACE))
     )
+    members = _with_crowds_recut(members, lines, max_edits, work)
     return compare_in_tiles(members, lines, _PLACE, partial(_later_of_near_pairs, max_edits=max_edits), _PLACE_SCHEMA)
 
 
+def _with_crowds_recut(members: DataFrame, lines: DataFrame, max_edits: int, work: Workspace) -> DataFrame:
+    """Replace each crowded group by a join of its own. A sample places its cuts, which affect only the cost."""
+    sizes = members.groupBy("group").agg(
+        F.count("*").alias("n_lines"), F.sum("weight").alias("n_chars"), F.max("active").alias("indexed")
+    )
+    crowds = work.stage(sizes.where(F.col("n_lines") > MAX_SEGMENT_LINES).hint("rebalance"))
+    if crowds.isEmpty():
+        return members
+
+    def place_cuts(batch: pa.RecordBatch, offsets: np.ndarray) -> dict:
+        cuts = [telling_cuts(batch["line"][start:end].to_pylist(), max_edits) for start, end in pairwise(offsets)]
+        return {"group": numbers(batch, "group")[offsets[:-1]], "cuts": cuts}
+
+    def index_anew(batch: pa.RecordBatch) -> dict:
+        keys = [
+            _packed_keys(line, substrings_at(tuple(cuts), len(line)), abs(group))
+            for group, line, cuts in zip(*batch.select(["group", "line", "cuts"]).to_pydict().values(), strict=True)
+        ]
+        return _index_entries(batch.append_column("keys", pa.array(keys)), max_edits)
+
+    crowded = members.join(crowds.where("indexed"), "group").join(lines, list(_PLACE))
+    one_in = F.ceil(F.least(F.col("n_chars") / _SAMPLE_CHARS, F.col("n_lines") / 8))
+    sample = crowded.where(F.xxhash64(*_PLACE) % one_in == 0).select("group", "line")
+    cuts = work.stage(map_groups(sample, ["group"], ["line"], place_cuts, "group bigint, cuts array<int>"))
+    unsampled = F.array_repeat(F.lit(0), max_edits)
+    crowded = crowded.join(cuts, "group", "left").withColumn("cuts", F.coalesce("cuts", unsampled))
+    recut = map_texts(crowded, index_anew, _ENTRY_SCHEMA, "line").withColumnRenamed("key", "group")
+    return work.stage(members.join(crowds, "group", "left_anti").unionByName(recut))
+
+
 def _later_of_near_pairs(batch: pa.RecordBatch, offsets: np.ndarray, max_edits: int) -> dict:
     """Walk each tile in corpus order. A line leaves the search at its first match, so near copies cost little."""
     lines = batch["line"].to_pylist()
