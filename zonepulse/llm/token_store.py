@@ -30,7 +30,7 @@ from zonepulse.sources.files import Location, join
 from zonepulse.sources.tables import read_table
 
 _MANIFEST = "file string, start bigint, n_ids bigint, n_docs bigint"
-_ENCODE_BYTES = 1 << 22
+_ENCODE_BYTES = 6 << 20
 _READ_IDS = 1 << 20
 
 _encoder_for = lru_cache(maxsize=1)(WordEncoder)
@@ -81,7 +81,8 @@ def write_token_store(
     texts = ordered.sortWithinPartitions(*KEY).select("doc_id", "text")
     with Workspace(spark, "shards") as work:
         schema = "block int, part int, file string, n_ids bigint, n_docs bigint"
-        placed = with_running_totals(work.stage(map_partitions(texts, write_shards, schema)), ["part"], {"end": "n_ids"})
+        written = work.stage(map_partitions(texts, write_shards, schema))
+        placed = with_running_totals(written, ["part"], {"end": "n_ids"})
         manifest = placed.select("file", (F.col("end") - F.col("n_ids")).alias("start"), "n_ids", "n_docs")
         manifest.hint("rebalance").write.parquet(join(path, "manifest"))
 

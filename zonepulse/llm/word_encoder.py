@@ -6,12 +6,13 @@ import os
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from zonepulse.llm.arrays import as_binary, as_bytes
+from zonepulse.llm.arrays import as_binary, as_bytes, as_lists
 
 MAX_KNOWN_WORDS = 1 << 19
-_WORDS_PER_CALL = 2048
+_WORDS_PER_CALL = 256
 _IDS = pa.list_(pa.uint32())
 _PROBE = "It's 12.5%,  they said... Naïve café,\n\n\tnew line. 東京 ΟΔΟΣ. end "
 
@@ -29,6 +30,10 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
+        vocabulary, suffix = self._tokenizer.get_vocab(), getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[n for token, n in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        self._marks_words = bool(suffix)
         self._words, self._ids = pa.array([], pa.binary()), pa.array([], _IDS)
         self._by_word = self._encode_words(pa.array([_PROBE]))[0].tolist() == self._ask([_PROBE])[0].as_py()
 
@@ -42,14 +47,25 @@ class WordEncoder:
     def _ask(self, texts: list[str]) -> pa.Array:
         return pa.array([row.ids for row in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)], _IDS)
 
+    def _ask_as_one_text(self, words: list[str]) -> pa.Array:
+        """Twice as fast as asking word by word. The ids are dealt out at the tokens that end a word."""
+        ids = self._ask(["".join(words)]).values.to_numpy()
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        return as_lists(ids, np.append(0, ends)) if len(ends) == len(words) else self._ask(words)
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        is_plain = pc.match_substring_regex(words, r"^ \p{Latin}+$").to_numpy(zero_copy_only=False) & self._marks_words
+        answers = [pa.array([], _IDS)]
+        for some, ask in ((words.filter(~is_plain), self._ask), (words.filter(is_plain), self._ask_as_one_text)):
+            answers += [ask(some[n : n + _WORDS_PER_CALL].to_pylist()) for n in range(0, len(some), _WORDS_PER_CALL)]
+        return pa.concat_arrays(answers).take(np.argsort(np.argsort(is_plain, kind="stable")))
+
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = as_bytes(texts)
         cuts = _word_cuts(data, offsets)
         n_known = len(self._words)
         coded = pa.concat_arrays([self._words, as_binary(data, cuts)]).dictionary_encode()
-        new = coded.dictionary[n_known:].cast(pa.string())
-        answers = [self._ask(new[n : n + _WORDS_PER_CALL].to_pylist()) for n in range(0, len(new), _WORDS_PER_CALL)]
-        known_ids = pa.concat_arrays([self._ids, *answers])
+        known_ids = pa.concat_arrays([self._ids, self._look_up(coded.dictionary[n_known:].cast(pa.string()))])
         ids = known_ids.take(coded.indices[n_known:])
         # Frequent words are met early, so the older half stays when room is needed.
         n_kept = len(known_ids) if len(known_ids) <= MAX_KNOWN_WORDS else MAX_KNOWN_WORDS // 2
