@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 from zonepulse.llm.arrays import numbers, small_batches
 from zonepulse.llm.components import connected_components
 from zonepulse.llm.documents import KEY, document_id, document_key, fingerprint, keyed_rows, unpack_rows, whole_text
-from zonepulse.llm.grouping import compare_in_tiles, shared_entries
+from zonepulse.llm.grouping import compare_in_tiles, shared_entries, with_group_totals
 from zonepulse.llm.parity_sketch import ShingleSimilarity, folded
-from zonepulse.llm.runtime import Workspace, map_texts, stage_result
+from zonepulse.llm.runtime import Workspace, broadcast_if_few, map_texts, stage_result
 
 _TEXT = ["hash_a", "hash_b"]
 _LINK_SCHEMA = "node bigint, other bigint"
@@ -43,12 +43,12 @@ def jaccard_components(docs: DataFrame, threshold: float = 0.75, n_words: int =
     link by their texts like any other; ``component_id`` is null only if no member has an id. Other columns are
     dropped, and an empty table gives no rows.
     """
-    rows = docs.select(document_id(), *fingerprint(whole_text())).join(_classes(docs, threshold, n_words), _TEXT, "left")
-    return rows.select(
+    rows = docs.select(document_id(), *fingerprint(whole_text()))
+    return rows.join(_classes(docs, threshold, n_words), _TEXT, "left").select(
         "doc_id",
         F.coalesce("n_shingles", F.lit(0)).alias("n_shingles"),
-        F.coalesce("first.doc_id", "doc_id").alias("component_id"),
-        F.coalesce("n_rows", F.lit(1)).alias("component_size"),
+        F.coalesce("head.doc_id", "doc_id").alias("component_id"),
+        F.coalesce("size", F.lit(1)).alias("component_size"),
     )
 
 
@@ -58,14 +58,14 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75, n_words: int
     Documents without words all stay. Of rows that agree in id and text, one stays. The columns are unchanged.
     """
     members = docs.select(*document_key(), *fingerprint(whole_text())).join(_classes(docs, threshold, n_words), _TEXT)
-    later = members.where("order_id != first.order_id OR text_hash != first.text_hash").select(*KEY)
+    later = members.where("order_id != head.order_id OR text_hash != head.text_hash").select(*KEY)
     # Spark applies the limit of one row per document before the shuffle too, so repeats of a row never pile up.
     once = keyed_rows(docs).withColumn("copy", F.row_number().over(Window.partitionBy(*KEY).orderBy(*KEY)))
     return unpack_rows(once.where("copy = 1").join(later.distinct(), list(KEY), "left_anti"))
 
 
 def _classes(docs: DataFrame, threshold: float, n_words: int) -> DataFrame:
-    """Per distinct text with words: ``n_shingles``, and the ``first`` document and ``n_rows`` of its component."""
+    """Per distinct text with words: ``n_shingles``, and the first document (``head``) and ``size`` of its component."""
     if not 0 < threshold <= 1 or n_words < 1:
         raise ValueError("threshold must be above 0 and at most 1, and n_words at least 1.")
     similarity = ShingleSimilarity(n_words, Fraction(threshold).limit_denominator(10**6))
@@ -81,15 +81,16 @@ def _classes(docs: DataFrame, threshold: float, n_words: int) -> DataFrame:
         schema = "node bigint, band tinyint, n_shingles bigint, n_parts bigint, n_spare bigint"
         sketches = work.stage(map_texts(contents, partial(_sketch_sizes, similarity=similarity), schema))
         groups = work.stage(_groups(work.stage(_rarest_parts(contents, sketches, similarity, work)), texts))
-        links = _spanning_links(groups, work.stage(contents.join(groups, "node", "left_semi")), similarity, work)
+        suspects = work.stage(contents.join(broadcast_if_few(groups.select("node")), "node", "left_semi"))
+        links = _spanning_links(groups, suspects, similarity, work)
 
         nodes = work.stage(
             texts.join(sketches.select("node", "n_shingles").distinct(), "node")
             .join(connected_components(links, work), "node", "left")
             .select(*_TEXT, "first", "n_rows", "n_shingles", F.coalesce("root", "node").alias("root"))
         )
-        components = nodes.groupBy("root").agg(F.min("first").alias("first"), F.sum("n_rows").alias("n_rows"))
-        return stage_result(nodes.drop("first", "n_rows").join(components, "root").drop("root"), "classes")
+        classes = with_group_totals(nodes, "root", _TEXT, head=(F.min, "first"), size=(F.sum, "n_rows"))
+        return stage_result(classes.select(*_TEXT, "n_shingles", "head", "size"), "classes")
 
 
 def _banded_parts(batch: pa.RecordBatch, similarity: ShingleSimilarity) -> Iterator[tuple[int, int, int, np.ndarray]]:
@@ -108,7 +109,9 @@ def _sketch_sizes(batch: pa.RecordBatch, similarity: ShingleSimilarity) -> dict:
     return dict(zip(("node", "band", "n_shingles", "n_parts", "n_spare"), columns, strict=True))
 
 
-def _rarest_parts(contents: DataFrame, sketches: DataFrame, similarity: ShingleSimilarity, work: Workspace) -> DataFrame:
+def _rarest_parts(
+    contents: DataFrame, sketches: DataFrame, similarity: ShingleSimilarity, work: Workspace
+) -> DataFrame:
     """``key``, ``node`` and its ``typicality`` for the shared parts that are not among the node's most common."""
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -118,7 +121,8 @@ def _rarest_parts(contents: DataFrame, sketches: DataFrame, similarity: ShingleS
 
     n_parts = sketches.agg(F.sum("n_parts")).first()[0] or 0
     shared = work.stage(shared_entries(contents, "key bigint, node bigint, band tinyint", n_parts, extract))
-    counted = shared.join(shared.groupBy("key").agg(F.count("*").alias("n_holders")), "key")
+    # Adaptive execution splits a hot key in a join with a table, but not in a join with an aggregate.
+    counted = shared.join(work.stage(shared.groupBy("key").agg(F.count("*").alias("n_holders"))), "key")
     commonest_first = Window.partitionBy("node", "band").orderBy(F.desc("n_holders"), "key")
     all_parts = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ranked = counted.join(sketches, ["node", "band"]).withColumns({
@@ -130,12 +134,17 @@ def _rarest_parts(contents: DataFrame, sketches: DataFrame, similarity: ShingleS
 
 def _groups(parts: DataFrame, texts: DataFrame) -> DataFrame:
     """Each ``node`` with its ``weight``, once per ``group`` that it is in. A group is named after its ``leader``."""
-    leaders = parts.groupBy("key").agg(F.max(F.struct("typicality", "node")).alias("leader"), F.count("*").alias("n"))
-    members = parts.join(leaders.where("n > 1"), "key").select("node", "leader").distinct()
+    most_typical = F.max, F.struct("typicality", "node")
+    led = with_group_totals(parts, "key", ["node"], leader=most_typical, n_nodes=(F.sum, F.lit(1)))
+    members = led.where("n_nodes > 1").select("node", "leader").distinct()
     return members.join(texts.select("node", "weight"), "node").withColumn("group", F.col("leader.node"))
 
 
-def _spanning_links(groups: DataFrame, contents: DataFrame, similarity: ShingleSimilarity, work: Workspace) -> DataFrame:
+def _spanning_links(
+    groups: DataFrame, contents: DataFrame, similarity: ShingleSimilarity, work: Workspace
+) -> DataFrame:
+    """Verified links: first from each node to its best leader, then within the groups that this leaves apart."""
+
     def verify(members: DataFrame) -> DataFrame:
         members = members.select("group", "node", "weight", "label", "active")
         compare = partial(_link_tiles, similarity=similarity)
@@ -146,8 +155,8 @@ def _spanning_links(groups: DataFrame, contents: DataFrame, similarity: ShingleS
     to_leaders = verify(best.withColumn("label", F.col("node")))
 
     labelled = groups.join(to_leaders, "node", "left").withColumn("label", F.coalesce("other", "node"))
-    mixed = labelled.groupBy("group").agg((F.min("label") != F.max("label")).alias("mixed")).where("mixed")
-    unsettled = labelled.join(mixed, "group").withColumn("active", ~is_leader & (F.col("label") != F.col("group")))
+    mixed = with_group_totals(labelled, "group", ["node"], low=(F.min, "label"), high=(F.max, "label"))
+    unsettled = mixed.where("low != high").withColumn("active", ~is_leader & (F.col("label") != F.col("group")))
     return to_leaders.unionByName(verify(work.stage(unsettled)))
 
 
