@@ -6,11 +6,11 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tests.llm.support import CLASHING, documents, odd_rows, prose, unordered
+from tests.llm.support import CLASHING, documents, in_corpus_order, odd_rows, prose, unordered
 from tests.support import frame
 from zonepulse.llm import grouping
 from zonepulse.llm.components import connected_components
-from zonepulse.llm.jaccard_join import drop_near_duplicates, jaccard_components
+from zonepulse.llm.jaccard_join import drop_near_duplicates, jaccard_components, jaccard_links
 from zonepulse.llm.parity_sketch import ShingleSimilarity, folded
 from zonepulse.llm.runtime import Workspace
 
@@ -20,6 +20,10 @@ def shingle_set(text, n_words):
     return {tuple(words[n : n + n_words]) for n in range(max(len(words) - n_words + 1, 1))} - {()}
 
 
+def least(ids):
+    return min(set(ids) - {None}, default=None)
+
+
 def brute_force(rows, percent=75, n_words=5):
     sets = [shingle_set(text, n_words) for _, text in rows]
     labels = list(range(len(rows)))
@@ -28,9 +32,13 @@ def brute_force(rows, percent=75, n_words=5):
         if shared and 100 * shared >= percent * (len(sets[a]) + len(sets[b]) - shared):
             labels = [labels[a] if label == labels[b] else label for label in labels]
     members = {label: [row[0] for row, own in zip(rows, labels, strict=True) if own == label] for label in labels}
+    copies = [
+        [doc_id for doc_id, text in rows if text == row[1]] if shingles else [row[0]]
+        for row, shingles in zip(rows, sets, strict=True)
+    ]
     return unordered(
-        (row[0], len(shingles), min(set(members[label]) - {None}, default=None), len(members[label]))
-        for row, shingles, label in zip(rows, sets, labels, strict=True)
+        (row[0], len(shingles), least(members[label]), len(members[label]), least(same))
+        for row, shingles, label, same in zip(rows, sets, labels, copies, strict=True)
     )
 
 
@@ -62,6 +70,15 @@ def test_components_match_brute_force(spark, monkeypatch, percent, n_words, bloc
     assert unordered(found.collect()) == brute_force(rows, percent, n_words)
 
 
+def test_no_link_between_different_texts_is_lost(spark):
+    rows, firsts = hard_corpus(), {}
+    for doc_id, text in in_corpus_order(rows):
+        firsts.setdefault(text, (doc_id, shingle_set(text, 5)))
+    overlaps = ((a, b, len(x & y), len(x) + len(y)) for (a, x), (b, y) in combinations(firsts.values(), 2))
+    expected = [(a, b, shared / (both - shared)) for a, b, shared, both in overlaps if 0 < 3 * both <= 7 * shared]
+    assert unordered(jaccard_links(documents(spark, rows)).collect()) == unordered(expected)
+
+
 def test_one_document_of_each_group_stays(spark):
     text, other = prose(1, 200), prose(2, 200)
     rows = [(None, text), (3, reworded(text, 1, 1)), (4, text), (5, other), (5, other), (6, None), (7, None), (8, " ")]
@@ -71,7 +88,7 @@ def test_one_document_of_each_group_stays(spark):
 
 
 def test_empty_table(spark):
-    assert jaccard_components(documents(spark, [])).collect() == []
+    assert jaccard_components(documents(spark, [])).collect() == jaccard_links(documents(spark, [])).collect() == []
 
 
 def test_hamming_distance_never_exceeds_the_symmetric_difference():

@@ -15,6 +15,7 @@ from collections.abc import Iterator
 from fractions import Fraction
 from functools import lru_cache, partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,15 +30,25 @@ from zonepulse.llm.parity_sketch import ShingleSimilarity, folded
 from zonepulse.llm.runtime import Workspace, broadcast_if_few, map_texts, stage_result
 
 _TEXT = ["hash_a", "hash_b"]
-_LINK_SCHEMA = "node bigint, other bigint"
+_LINK_SCHEMA = "node bigint, other bigint, jaccard double"
+
+
+class _Candidates(NamedTuple):
+    """The distinct texts as nodes, their sketches' sizes, the groups in which they meet, and those members' texts."""
+
+    texts: DataFrame
+    sketches: DataFrame
+    groups: DataFrame
+    contents: DataFrame
 
 
 def jaccard_components(docs: DataFrame, threshold: float = 0.75, n_words: int = 5) -> DataFrame:
-    """For each row: ``doc_id``, ``n_shingles``, ``component_id`` and the ``component_size`` in rows.
+    """For each row: ``doc_id``, ``n_shingles``, ``component_id``, the ``component_size`` in rows and ``copy_of``.
 
     Words are split at ASCII white space, with A to Z in lower case. A document's set holds its distinct
     shingles of ``n_words`` words, or all its words as one if it has fewer. Two documents link when the Jaccard
-    similarity of their sets is at least ``threshold``; ``component_id`` is the least id reachable by links.
+    similarity of their sets is at least ``threshold``; ``component_id`` is the least id reachable by links,
+    and ``copy_of`` the least id with the same text.
 
     A null, empty or blank text links with nothing, and a long one is taken whole. Rows with null or equal ids
     link by their texts like any other; ``component_id`` is null only if no member has an id. Other columns are
@@ -49,9 +60,28 @@ def jaccard_components(docs: DataFrame, threshold: float = 0.75, n_words: int =
         F.coalesce("n_shingles", F.lit(0)).alias("n_shingles"),
         F.coalesce("head.doc_id", "doc_id").alias("component_id"),
         F.coalesce("size", F.lit(1)).alias("component_size"),
+        F.coalesce("first.doc_id", "doc_id").alias("copy_of"),
     )
 
 
+def jaccard_links(docs: DataFrame, threshold: float = 0.75, n_words: int = 5) -> DataFrame:
+    """Every link between two different texts, once: ``doc_id``, the later ``other_id`` and their ``jaccard``.
+
+    A text goes by its ``copy_of``, and all else is as in ``jaccard_components``. Unlike there, n near copies
+    cost n squared comparisons and rows.
+    """
+    similarity = _similarity(threshold, n_words)
+    with Workspace(docs.sparkSession, "jaccard") as work:
+        found = _candidates(docs, similarity, work)
+        everyone = found.groups.withColumns({"label": F.col("node"), "active": F.lit(True)})
+        links = _verified(everyone, found.contents, similarity, spanning=False)
+        for end in ("node", "other"):
+            links = links.join(found.texts.selectExpr(f"node AS {end}", f"first AS {end}_document"), end)
+        pairs = links.selectExpr("sort_array(array(node_document, other_document)) AS ends", "jaccard").distinct()
+        named = pairs.selectExpr("ends[0].doc_id AS doc_id", "ends[1].doc_id AS other_id", "jaccard")
+        return stage_result(named, "links")
+
+
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75, n_words: int = 5) -> DataFrame:
     """``docs`` with only the first document, in corpus order, of each of the ``jaccard_components``.
 
@@ -64,33 +94,40 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75, n_words: int
     return unpack_rows(once.where("copy = 1").join(later.distinct(), list(KEY), "left_anti"))
 
 
-def _classes(docs: DataFrame, threshold: float, n_words: int) -> DataFrame:
-    """Per distinct text with words: ``n_shingles``, and the first document (``head``) and ``size`` of its component."""
+def _similarity(threshold: float, n_words: int) -> ShingleSimilarity:
     if not 0 < threshold <= 1 or n_words < 1:
         raise ValueError("threshold must be above 0 and at most 1, and n_words at least 1.")
-    similarity = ShingleSimilarity(n_words, Fraction(threshold).limit_denominator(10**6))
-    with Workspace(docs.sparkSession, "jaccard") as work:
-        document = F.struct(*document_key(), document_id()).alias("document")
-        texts = work.stage(
-            docs.select(*fingerprint(whole_text()), document, whole_text())
-            .groupBy(*_TEXT)
-            .agg(F.min("document").alias("first"), F.count("*").alias("n_rows"), F.first("text").alias("text"))
-            .withColumns({"node": F.monotonically_increasing_id(), "weight": F.octet_length("text")})
-        )
-        contents = texts.select("node", "text")
-        schema = "node bigint, band tinyint, n_shingles bigint, n_parts bigint, n_spare bigint"
-        sketches = work.stage(map_texts(contents, partial(_sketch_sizes, similarity=similarity), schema))
-        groups = work.stage(_groups(work.stage(_rarest_parts(contents, sketches, similarity, work)), texts))
-        suspects = work.stage(contents.join(broadcast_if_few(groups.select("node")), "node", "left_semi"))
-        links = _spanning_links(groups, suspects, similarity, work)
+    return ShingleSimilarity(n_words, Fraction(threshold).limit_denominator(10**6))
+
 
+def _classes(docs: DataFrame, threshold: float, n_words: int) -> DataFrame:
+    """Per distinct text with words: ``first`` document, ``n_shingles``, and its component's ``head`` and ``size``."""
+    similarity = _similarity(threshold, n_words)
+    with Workspace(docs.sparkSession, "jaccard") as work:
+        found = _candidates(docs, similarity, work)
         nodes = work.stage(
-            texts.join(sketches.select("node", "n_shingles").distinct(), "node")
-            .join(connected_components(links, work), "node", "left")
+            found.texts.join(found.sketches.select("node", "n_shingles").distinct(), "node")
+            .join(connected_components(_spanning_links(found, similarity, work), work), "node", "left")
             .select(*_TEXT, "first", "n_rows", "n_shingles", F.coalesce("root", "node").alias("root"))
         )
         classes = with_group_totals(nodes, "root", _TEXT, head=(F.min, "first"), size=(F.sum, "n_rows"))
-        return stage_result(classes.select(*_TEXT, "n_shingles", "head", "size"), "classes")
+        return stage_result(classes.drop("root", "n_rows"), "classes")
+
+
+def _candidates(docs: DataFrame, similarity: ShingleSimilarity, work: Workspace) -> _Candidates:
+    document = F.struct(*document_key(), document_id()).alias("document")
+    texts = work.stage(
+        docs.select(*fingerprint(whole_text()), document, whole_text())
+        .groupBy(*_TEXT)
+        .agg(F.min("document").alias("first"), F.count("*").alias("n_rows"), F.first("text").alias("text"))
+        .withColumns({"node": F.monotonically_increasing_id(), "weight": F.octet_length("text")})
+    )
+    contents = texts.select("node", "text")
+    schema = "node bigint, band tinyint, n_shingles bigint, n_parts bigint, n_spare bigint"
+    sketches = work.stage(map_texts(contents, partial(_sketch_sizes, similarity=similarity), schema))
+    groups = work.stage(_groups(work.stage(_rarest_parts(contents, sketches, similarity, work)), texts))
+    members = work.stage(contents.join(broadcast_if_few(groups.select("node")), "node", "left_semi"))
+    return _Candidates(texts, sketches, groups, members)
 
 
 def _banded_parts(batch: pa.RecordBatch, similarity: ShingleSimilarity) -> Iterator[tuple[int, int, int, np.ndarray]]:
@@ -140,16 +177,13 @@ def _groups(parts: DataFrame, texts: DataFrame) -> DataFrame:
     return members.join(texts.select("node", "weight"), "node").withColumn("group", F.col("leader.node"))
 
 
-def _spanning_links(
-    groups: DataFrame, contents: DataFrame, similarity: ShingleSimilarity, work: Workspace
-) -> DataFrame:
+def _spanning_links(found: _Candidates, similarity: ShingleSimilarity, work: Workspace) -> DataFrame:
     """Verified links: first from each node to its best leader, then within the groups that this leaves apart."""
 
     def verify(members: DataFrame) -> DataFrame:
-        members = members.select("group", "node", "weight", "label", "active")
-        compare = partial(_link_tiles, similarity=similarity)
-        return work.stage(compare_in_tiles(members, contents, ["node"], compare, _LINK_SCHEMA))
+        return work.stage(_verified(members, found.contents, similarity, spanning=True).drop("jaccard"))
 
+    groups = found.groups
     is_leader = F.col("node") == F.col("group")
     best = groups.groupBy("node", "weight", is_leader.alias("active")).agg(F.max("leader")["node"].alias("group"))
     to_leaders = verify(best.withColumn("label", F.col("node")))
@@ -160,16 +194,23 @@ def _spanning_links(
     return to_leaders.unionByName(verify(work.stage(unsettled)))
 
 
-def _link_tiles(batch: pa.RecordBatch, offsets: np.ndarray, similarity: ShingleSimilarity) -> dict:
-    sketches = (ones for part in small_batches([batch], "text") for ones in similarity.sketches(part["text"]))
-    links = []
-    for start, end in pairwise(offsets):
-        links += _link_tile(batch.slice(start, end - start), [next(sketches) for _ in range(start, end)], similarity)
-    return dict(zip(("node", "other"), np.array(links, np.int64).reshape(-1, 2).T, strict=True))
+def _verified(members: DataFrame, contents: DataFrame, similarity: ShingleSimilarity, spanning: bool) -> DataFrame:
+    def compare(batch: pa.RecordBatch, offsets: np.ndarray) -> dict:
+        sketches = (ones for part in small_batches([batch], "text") for ones in similarity.sketches(part["text"]))
+        links = []
+        for start, end in pairwise(offsets):
+            own = [next(sketches) for _ in range(start, end)]
+            links += _link_tile(batch.slice(start, end - start), own, similarity, spanning)
+        return {name: [link[n] for link in links] for n, name in enumerate(("node", "other", "jaccard"))}
+
+    members = members.select("group", "node", "weight", "label", "active")
+    return compare_in_tiles(members, contents, ["node"], compare, _LINK_SCHEMA)
 
 
-def _link_tile(tile: pa.RecordBatch, sketches: list[np.ndarray], similarity: ShingleSimilarity) -> Iterator[tuple]:
-    """Links that connect all that can be connected. Rows with one ``label`` are connected already."""
+def _link_tile(
+    tile: pa.RecordBatch, sketches: list[np.ndarray], similarity: ShingleSimilarity, spanning: bool
+) -> Iterator[tuple[int, int, float]]:
+    """The links between rows of different ``label``. If ``spanning``, only those that connect something new."""
     nodes, active, block, partner = (numbers(tile, name) for name in ("node", "active", "block", "partner"))
     labels, texts = numbers(tile, "label").copy(), tile["text"]
     sizes, bits = np.array([len(ones) for ones in sketches]), folded(sketches)
@@ -185,7 +226,8 @@ def _link_tile(tile: pa.RecordBatch, sketches: list[np.ndarray], similarity: Shi
         others = others[close][np.argsort(distances[close])]
         while len(others):
             other, others = int(others[0]), others[1:]
-            if similarity.links(shingles(row), shingles(other)):
-                yield nodes[other], nodes[row]
-                labels[labels == labels[other]] = labels[row]
-                others = others[labels[others] != labels[row]]
+            if jaccard := similarity.of_link(shingles(row), shingles(other)):
+                yield nodes[other], nodes[row], jaccard
+                if spanning:
+                    labels[labels == labels[other]] = labels[row]
+                    others = others[labels[others] != labels[row]]

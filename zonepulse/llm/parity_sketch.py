@@ -36,9 +36,11 @@ class ShingleSimilarity:
         words = text.lower().split()
         return set(zip(*(words[n:] for n in range(min(self.n_words, len(words)))), strict=False))
 
-    def links(self, a: set, b: set) -> bool:
+    def of_link(self, a: set, b: set) -> float | None:
+        """The similarity of two sets, if it is enough to link them."""
         shared = len(a & b)
-        return shared > 0 and shared >= self.threshold * (len(a) + len(b) - shared)
+        union = len(a) + len(b) - shared
+        return shared / union if shared and shared >= self.threshold * union else None
 
     def max_difference(self, size_a, size_b):
         """The largest symmetric difference of two linked sets of these sizes."""
