@@ -8,7 +8,8 @@ is given short overlapping *pieces* of the documents, in many independent collec
    piece. Equal windows have equal anchors, so a piece whose anchor is unique in the corpus needs no sorting.
 2. Equal pieces are aggregated to their first place. Pieces of an anchor that is still crowded are cut again
    with longer anchors, up to the whole window, so that no collection grows with a passage's popularity.
-3. Tasks sort the pieces of whole anchors and report the windows that occur for the first time.
+3. A task takes the pieces of whole anchors, sets aside those that share no longer anchor either, and sorts the
+   suffixes of the others. It reports the windows that occur for the first time.
 4. All other windows with a shared anchor are repeats, and each document drops the bytes that they cover.
 """
 
@@ -26,7 +27,7 @@ from zonepulse.llm import arrays
 from zonepulse.llm.collection_bwt import sort_suffixes
 from zonepulse.llm.documents import KEY, KEY_SCHEMA, document_id, document_key, whole_text
 from zonepulse.llm.grouping import map_groups, shared_entries
-from zonepulse.llm.runtime import Workspace, map_partitions, map_texts, open_store, stage_result
+from zonepulse.llm.runtime import Workspace, broadcast_if_few, map_partitions, map_texts, open_store, stage_result
 from zonepulse.sources.files import Location
 
 _RUN_SCHEMA = f"{KEY_SCHEMA}, start int, n_windows int"
@@ -64,8 +65,8 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 100, max_anchor
             partial(map, partial(_covered_spans, min_bytes=min_bytes)),
             f"{KEY_SCHEMA}, spans array<struct<start: int, end: int>>",
         )
-        spans = stage_result(spans, "repeated-spans")
-    marked = texts.join(spans, list(KEY), "left").select("doc_id", "text", F.coalesce("spans", F.array()).alias("spans"))
+        spans = broadcast_if_few(stage_result(spans, "repeated-spans"))
+    marked = texts.join(spans, list(KEY), "left").selectExpr("doc_id", "text", "coalesce(spans, array()) AS spans")
     schema = "doc_id bigint, n_bytes bigint, spans array<struct<start: int, end: int>>, kept binary"
     return map_texts(marked, _without_spans, schema)
 
@@ -169,7 +170,20 @@ def _uncrowded(pieces: DataFrame, min_bytes: int, anchor_bytes: int, limit: int,
 
 
 def _first_windows(batch: pa.RecordBatch, _: np.ndarray, min_bytes: int, folder: str) -> dict:
-    """Sort the suffixes of one collection of pieces, and return the runs of windows that have no earlier equal."""
+    """The runs of windows that have no earlier equal among the pieces of ``batch``."""
+    rows, _, _, keys = anchor_runs(batch["text"], min_bytes, max(8, min_bytes - min_bytes // 6))
+    _, kinds, counts = np.unique(keys, return_inverse=True, return_counts=True)
+    may_repeat = np.bincount(rows[counts[kinds] > 1], minlength=batch.num_rows) > 0
+    alone = {name: arrays.numbers(batch, name)[~may_repeat] for name in (*KEY, "start")}
+    alone["n_windows"] = np.diff(arrays.as_bytes(batch["text"])[1])[~may_repeat] - min_bytes + 1
+    if not may_repeat.any():
+        return alone
+    found = _first_among_suffixes(batch.filter(may_repeat), min_bytes, folder)
+    return {name: np.concatenate((alone[name], found[name])) for name in alone}
+
+
+def _first_among_suffixes(batch: pa.RecordBatch, min_bytes: int, folder: str) -> dict:
+    """Sort the suffixes of one collection. Of neighbours that share ``min_bytes``, the earliest is first."""
     batch = batch.take(np.argsort(-np.diff(arrays.as_bytes(batch["text"])[1])))
     data, offsets = arrays.as_bytes(batch["text"])
     suffixes = sort_suffixes(data, offsets, min_bytes, *open_store(folder))
