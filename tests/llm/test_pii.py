@@ -67,3 +67,14 @@ def test_redaction_of_odd_and_hostile_rows(spark):
     expected = [(doc_id, text or "") for doc_id, text in rows[:-1]] + [(1, hostile + "<EMAIL>, <IP>.")]
     assert unordered(redacted.collect()) == unordered(expected)
     assert find_personal_data(documents(spark, [])).collect() == []
+
+
+def test_an_account_is_found_whatever_stands_before_it():
+    first, second = "GB82 WEST 1234 5698 7654 32", "DE89 3704 0044 0532 0130 00"
+    find = next(recognizer.find for recognizer in RECOGNIZERS if recognizer.kind == "iban")
+    for text, accounts in [
+        (f"{first} {second}", [first, second]),
+        (f"room AB12 {second}", [second]),
+        (f"{'XY00 ' * 2000}{first} EUR 20", [first]),
+    ]:
+        assert [text[start:end] for start, end in find(text)] == accounts

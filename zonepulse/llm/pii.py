@@ -24,6 +24,28 @@ _ACCOUNT = re.compile(r"[A-Z](?<![A-Za-z0-9].)[A-Z][0-9]{2}(?: ?[A-Z0-9]){11,30}
 _WORD = re.compile(r"[^\W\d_]+")
 _NOT_DIGIT = re.compile(r"[^0-9]")
 
+# The countries that issue international bank account numbers, by the length of these (ISO 13616).
+_ACCOUNT_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
 Finder = Callable[[str], Iterator[tuple[int, int]]]
 
 
@@ -38,6 +60,10 @@ def passes_mod_97(account: str) -> bool:
     return 15 <= len(account) <= 34 and int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
 
 
+def _is_account(found: str) -> bool:
+    return found[:2] in _ACCOUNT_COUNTRIES.get(len(found.replace(" ", "")), "").split() and passes_mod_97(found)
+
+
 def _has_digits(fewest: int, most: int, check: Callable[[str], bool] = bool) -> Callable[[str], bool]:
     return lambda found: fewest <= len(digits := _NOT_DIGIT.sub("", found)) <= most and check(digits)
 
@@ -70,13 +96,15 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
 
 
 def _accounts(text: str) -> Iterator[tuple[int, int]]:
-    """An account may be written in groups, so what follows it is dropped until the checksum holds."""
-    for match in _ACCOUNT.finditer(text):
+    """An account may be written in groups, so groups are dropped until it is valid, and then searched again."""
+    position = 0
+    while match := _ACCOUNT.search(text, position):
         account = match[0]
-        while account and not passes_mod_97(account):
+        while account and not _is_account(account):
             account = account.rpartition(" ")[0]
+        position = match.start() + (len(account) or 1)
         if account:
-            yield match.start(), match.start() + len(account)
+            yield match.start(), position
 
 
 @dataclass(frozen=True)
