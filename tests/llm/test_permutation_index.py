@@ -6,7 +6,7 @@ import pytest
 from tests.support import frame, tuples
 from zonepulse.llm import permutation_index
 from zonepulse.llm.permutation_index import PermutationIndex, exact_neighbours, recall
-from zonepulse.llm.pivot_files import PivotFiles
+from zonepulse.llm.pivot_files import PivotFiles, directions, without_near_copies
 
 VECTORS = "vec_id bigint, embedding array<float>"
 
@@ -28,6 +28,13 @@ def test_inverted_files_add_up_the_footrule_distance():
     assert PivotFiles.build(orders, 30).footrule(query, 50).tolist() == expected
 
 
+def test_only_the_first_of_near_copies_can_become_a_pivot():
+    matrix = np.random.default_rng(0).normal(size=(1500, 24))
+    matrix[3::3] = 2 * matrix[0] + 1e-3 * matrix[3::3]
+    units = directions(matrix)
+    assert np.array_equal(without_near_copies(units), np.delete(units, np.s_[3::3], axis=0))
+
+
 @pytest.mark.parametrize("shape", ["uneven lengths", "near copies", "clusters and copies"])
 def test_recall_against_brute_force(spark, monkeypatch, shape):
     monkeypatch.setattr(permutation_index, "QUERIES_PER_BLOCK", 200)

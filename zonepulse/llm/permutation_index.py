@@ -19,7 +19,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonepulse.llm.arrays import as_binary, as_lists, mix, numbers, offsets_of, ranges
-from zonepulse.llm.pivot_files import PivotFiles, best_products, directions, nearest_pivots, search_shard
+from zonepulse.llm.pivot_files import (
+    PivotFiles,
+    best_products,
+    directions,
+    nearest_pivots,
+    search_shard,
+    without_near_copies,
+)
 from zonepulse.llm.runtime import Workspace, bounded_sample, map_partitions, ship_package, stage_result
 
 QUERIES_PER_BLOCK = 8_192
@@ -67,8 +74,7 @@ class PermutationIndex:
             dimensions = _common_length(embeddings)
             vectors = work.stage(_usable(embeddings, dimensions))
             drawn = bounded_sample(vectors, "vec_id", max_sample).toArrow()
-            sample = directions(_matrix(drawn["vector"], dimensions))
-            sample = sample[np.sort(np.unique(sample, axis=0, return_index=True)[1])]
+            sample = without_near_copies(directions(_matrix(drawn["vector"], dimensions)))
             pivots = sample[:n_pivots]
 
             def order_pivots(batch: pa.RecordBatch) -> dict:

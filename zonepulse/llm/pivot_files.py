@@ -12,6 +12,8 @@ import numpy as np
 
 from zonepulse.llm.arrays import offsets_of, ranges
 
+NEAR_COPY_COSINE = 0.99
+
 _ROWS_PER_STEP = 512
 
 
@@ -20,6 +22,15 @@ def directions(vectors: np.ndarray) -> np.ndarray:
     return (scaled / np.linalg.norm(scaled, axis=1, keepdims=True)).astype(np.float32)
 
 
+def without_near_copies(units: np.ndarray) -> np.ndarray:
+    """The unit vectors that nearly equal no earlier one. As pivots, near copies would crowd the rest out of orders."""
+    is_copy = np.zeros(len(units), bool)
+    for start in range(0, len(units), _ROWS_PER_STEP):
+        end = start + _ROWS_PER_STEP
+        is_copy[start:end] = np.tril(units[start:end] @ units[:end].T > NEAR_COPY_COSINE, start - 1).any(axis=1)
+    return units[~is_copy]
+
+
 def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, depth: int) -> np.ndarray:
     """For each vector, the ``depth`` pivots at the least angle from it, nearest first."""
     orders = []
