@@ -1,12 +1,15 @@
 import random
 from collections import Counter
+from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import CLASHING, documents, in_corpus_order, mutated, odd_rows, prose, unordered
-from zonepulse.llm import grouping, line_dedup
+from zonepulse.llm import grouping, line_dedup, long_lines
 from zonepulse.llm.edit_distance import within_edits
 from zonepulse.llm.line_dedup import dedup_lines, drop_repeated_lines
 from zonepulse.llm.segments import even_substrings, substrings_at, telling_cuts
@@ -21,6 +24,20 @@ def is_close(a, b, edits):
     return edits > 0 and any(is_close(a[at + i :], b[at + j :], edits - 1) for i, j in ((1, 1), (1, 0), (0, 1)))
 
 
+def distance(a, b):
+    symbols, steps = np.array([ord(symbol) for symbol in b]), np.arange(len(b) + 1)
+    row = steps
+    for n, symbol in enumerate(a, 1):
+        row = np.append(n, np.minimum(row[1:] + 1, row[:-1] + (symbols != ord(symbol))))
+        row = np.minimum.accumulate(row - steps) + steps
+    return row[-1]
+
+
+def is_near(a, b, max_edits):
+    edits = max(len(a), len(b)) // 20
+    return is_close(a, b, max_edits) or (edits > max_edits and abs(len(a) - len(b)) <= edits >= distance(a, b))
+
+
 def brute_force(rows, max_edits, min_chars):
     seen, results = set(), {}
     for row in in_corpus_order(set(rows)):
@@ -29,7 +46,7 @@ def brute_force(rows, max_edits, min_chars):
             if line in seen and line.strip():
                 exact.append(n)
             elif line.strip() and any(
-                min(len(line), len(other)) >= min_chars and is_close(line, other, max_edits) for other in seen
+                min(len(line), len(other)) >= min_chars and is_near(line, other, max_edits) for other in seen
             ):
                 near.append(n)
             seen.add(line)
@@ -77,6 +94,38 @@ def test_lines_match_brute_force(spark, monkeypatch, max_edits, min_chars, block
     assert sum(len(row[4]) for row in found) > 100
 
 
+@settings(max_examples=500, deadline=None, database=None)
+@given(st.integers(0, 10**6), st.integers(60, 1500), st.sampled_from([["", "#", "##"], [""], ["##"], ["#"]]))
+def test_long_lines_at_the_threshold_share_a_key(seed, chars, replacements):
+    rng, tolerance = random.Random(seed), long_lines.Tolerance(2, Fraction(1, 20))
+    line = other = prose(seed, 400)[:chars]
+    for at in reversed(range(rng.randrange(20), chars // 20 * 20, 20)):
+        other = other[:at] + rng.choice(replacements).replace("##", f"#{other[at]}") + other[at + 1 :]
+    hasher = long_lines._substrings(tolerance, True)
+    (probes, _, _), (keys, own, _) = (hasher.keys(pa.array([text])) for text in sorted((line, other), key=len))
+    assert own.sum() == max(len(line), len(other)) // 20 + 1
+    assert set(keys[own]) & set(probes)
+    edits = int(distance(line, other))
+    assert within_edits(line, other, edits) and not within_edits(line, other, edits - 1)
+
+
+def test_the_edits_allowed_grow_with_the_line(spark):
+    line, other = prose(1, 60), prose(2, 60)[:400]
+    reworded = line.replace(line.split()[30], "something", 1)
+    rows = list(enumerate([line, reworded, other, "#" * 21 + other[21:], other[:-20]]))
+    docs = documents(spark, rows, clashing=False)
+    assert unordered(drop_repeated_lines(docs).collect()) == [rows[0], rows[2], rows[3]]
+
+
+def test_a_match_is_found_behind_many_lookalikes_and_an_overfull_filter(spark, monkeypatch):
+    monkeypatch.setattr(long_lines, "MAX_FILTER_WORDS", 1)
+    tails = ["".join(random.Random(n).sample("abcdefghijklmnopqrstuvwxyz", 26)) for n in range(12)]
+    lines = [prose(1, 20)[:60] + tail + prose(2, 20)[:14] for tail in tails]
+    lines.append("".join("#" if at in (65, 70, 85) else symbol for at, symbol in enumerate(lines[-1])))
+    result = dedup_lines(documents(spark, list(enumerate(lines))))
+    assert [row.doc_id for row in result.collect() if row.near_lines] == [12]
+
+
 def test_only_documents_that_lose_everything_are_dropped(spark):
     line = prose(1, 12)
     rows = [(1, line), (2, f"{line}!\n\n"), (3, f"own line\n{line}"), (4, None), (5, ""), (6, " \n"), (7, " \n")]

@@ -26,11 +26,16 @@ def _band_holds(longer: str, shorter: str, max_edits: int) -> bool:
     rises = band ^ falls
     distance = len(longer) - len(shorter)
     last_diagonal = 1 << max_edits + distance
-    for column, symbol in enumerate(shorter):
-        top, equal = column - max_edits, 0
-        row = max(top, 0) - 1
-        while (row := longer.find(symbol, row + 1, column + max_edits + 1)) >= 0:
-            equal |= 1 << row - top
+    # Per symbol, the column at which it last entered the band, and its rows in the band at that time.
+    entered, lowest_row, never = {}, 1 << 2 * max_edits, (-max_edits, 0)
+    for column in range(-max_edits, len(shorter)):
+        entering = longer[column + max_edits : column + max_edits + 1]
+        since, rows = entered.get(entering, never)
+        entered[entering] = column, rows >> column - since | lowest_row
+        if column < 0:
+            continue
+        since, rows = entered.get(shorter[column], never)
+        equal = rows >> column - since
         level = ((((equal & rises) + rises) ^ rises) | equal | falls) & band
         if not level & last_diagonal:
             distance += 1

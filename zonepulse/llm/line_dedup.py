@@ -1,14 +1,16 @@
-"""Removal of lines that repeat an earlier line, exactly or within a few edits.
+"""Removal of lines that repeat an earlier line, exactly or within a few edits for their length.
 
 Near repeats are found by a segment-partition join (Pass-Join; Li et al., 2011). Of ``max_edits + 1`` disjoint
 segments of a line, one survives any ``max_edits`` edits. So each distinct line is indexed under its segments,
 and probes the index with the few substrings at which a segment of an equally long or shorter line could lie.
 Only hashes take part in that join. Text is fetched for the lines that meet another, and verified there.
 Lines that crowd under one segment, as those of a template do, are partitioned anew where they differ.
+Lines long enough to allow more than ``max_edits`` edits have more segments, and are joined in ``long_lines``.
 """
 
 from __future__ import annotations
 
+from fractions import Fraction
 from functools import partial
 from itertools import pairwise
 
@@ -22,6 +24,7 @@ from zonepulse.llm.arrays import GOLDEN, as_bytes, mix, numbers, offsets_of, ran
 from zonepulse.llm.documents import KEY, KEY_SCHEMA, document_key, keyed_rows, unpack_rows, whole_text
 from zonepulse.llm.edit_distance import within_edits
 from zonepulse.llm.grouping import compare_in_tiles, map_groups, shared_entries
+from zonepulse.llm.long_lines import Tolerance, long_near_repeats
 from zonepulse.llm.runtime import Workspace, broadcast_if_few, map_texts, stage_result
 from zonepulse.llm.segments import Substrings, even_substrings, substrings_at, telling_cuts
 
@@ -35,35 +38,41 @@ _BLANKS = " \t\x0b\x0c\r"
 _GRAM_SIZES = (1, 2, 2)
 
 
-def dedup_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 24) -> DataFrame:
+def dedup_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 24, edit_share: float = 0.05) -> DataFrame:
     """``docs`` with repeated lines taken out of ``text``, plus ``n_lines``, ``exact_lines`` and ``near_lines``.
 
     Lines end at line feeds and are numbered from 0. A line goes if a line earlier in corpus order, kept or
-    not, equals it (``exact_lines``) or else is within ``max_edits`` edits of it (``near_lines``). Lines under
+    not, equals it (``exact_lines``) or else is near it (``near_lines``): within ``max_edits`` edits, or within
+    ``edit_share`` of the longer line's length, rounded down, if that is more. Lines under
     ``min_chars`` characters match only exactly, since a few edits make them other lines. Blank lines stay.
 
     Every row is returned. A null text stays null and, like an empty one, has no lines; texts and lines may be of
     any length. Null ids, ties, repeated rows and other columns are treated as ``documents`` says, so a row
     loses nothing to its own repeat. An empty table gives no rows.
     """
-    rows = _with_kept_text(docs, max_edits, min_chars)
+    rows = _with_kept_text(docs, max_edits, min_chars, edit_share)
     return unpack_rows(rows, **{name: F.col(name) for name in ("text", "n_lines", "exact_lines", "near_lines")})
 
 
-def drop_repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 24) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, max_edits: int = 2, min_chars: int = 24, edit_share: float = 0.05
+) -> DataFrame:
     """As ``dedup_lines``, but adds no columns, and drops each document that loses all it had but white space."""
-    rows = _with_kept_text(docs, max_edits, min_chars)
+    rows = _with_kept_text(docs, max_edits, min_chars, edit_share)
     n_removed = F.size("exact_lines") + F.size("near_lines")
     n_filled = F.size(F.filter("lines", lambda line: line.rlike(f"[^{_BLANKS}]")))
     something_left = (n_removed == 0) | (n_filled > n_removed)
     return unpack_rows(rows.where(something_left), text=F.col("text"))
 
 
-def _with_kept_text(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
+def _with_kept_text(docs: DataFrame, max_edits: int, min_chars: int, edit_share: float) -> DataFrame:
     if not 0 <= max_edits < min_chars:
         raise ValueError("max_edits must be at least 0 and less than min_chars.")
+    if not 0 <= edit_share <= 0.5:
+        raise ValueError("edit_share must be between 0 and 0.5.")
+    tolerance = Tolerance(max_edits, Fraction(edit_share).limit_denominator(10**6))
     text, nothing = F.col("row.text"), F.array().cast("array<int>")
-    repeated = broadcast_if_few(_repeated_lines(docs, max_edits, min_chars))
+    repeated = broadcast_if_few(_repeated_lines(docs, tolerance, min_chars))
     rows = keyed_rows(docs).join(repeated, list(KEY), "left").select(
         "row",
         F.split(text, "\n").alias("lines"),
@@ -77,11 +86,11 @@ def _with_kept_text(docs: DataFrame, max_edits: int, min_chars: int) -> DataFram
     })
 
 
-def _repeated_lines(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
+def _repeated_lines(docs: DataFrame, tolerance: Tolerance, min_chars: int) -> DataFrame:
     """``KEY``, ``exact_lines`` and ``near_lines`` of the documents that lose a line."""
     texts = docs.select(*document_key(), whole_text())
     with Workspace(docs.sparkSession, "lines") as work:
-        describe = partial(_describe_lines, max_edits=max_edits, min_chars=min_chars)
+        describe = partial(_describe_lines, tolerance=tolerance, min_chars=min_chars)
         schema = f"{_PLACE_SCHEMA}, hash_a bigint, hash_b bigint, chars int, keys binary"
         occurrences = work.stage(map_texts(texts, describe, schema)).withColumn("place", F.struct(*_PLACE))
         distinct = work.stage(
@@ -93,7 +102,13 @@ def _repeated_lines(docs: DataFrame, max_edits: int, min_chars: int) -> DataFram
         )
         repeated = distinct.where("n_places > 1").select("hash_a", "hash_b", "first")
         exact = occurrences.join(repeated, ["hash_a", "hash_b"]).where("place != first").select("place.*")
-        near = _near_repeats(distinct, texts, max_edits, work)
+        repeats = work.stage(exact.groupBy(*KEY).agg(F.collect_set("line_no").alias("repeats")))
+        exact = repeats.select(*KEY, F.explode("repeats").alias("line_no"))
+        near = _near_repeats(distinct.where("length(keys) > 0"), texts, tolerance.least, work)
+        if tolerance.share:
+            shortest = max(tolerance.long_from - tolerance.edits(tolerance.long_from), min_chars)
+            lines = _first_lines(texts, repeats).where(F.length("line") >= shortest)
+            near = near.unionByName(long_near_repeats(lines, tolerance, work).select("place.*"))
         both = exact.withColumn("exact", F.lit(True)).unionByName(near.withColumn("exact", F.lit(False)))
         per_document = both.groupBy(*KEY).agg(
             F.sort_array(F.collect_set(F.when(F.col("exact"), F.col("line_no")))).alias("exact_lines"),
@@ -102,19 +117,32 @@ def _repeated_lines(docs: DataFrame, max_edits: int, min_chars: int) -> DataFram
         return stage_result(per_document, "repeated-lines")
 
 
+def _first_lines(texts: DataFrame, repeats: DataFrame) -> DataFrame:
+    """The ``place`` and text of each ``line`` that is neither blank nor among its document's exact ``repeats``."""
+    firsts = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.coalesce("repeats", F.array()))
+    return (
+        texts.join(broadcast_if_few(repeats), list(KEY), "left")
+        .withColumn("lines", F.split("text", "\n"))
+        .select(*KEY, "lines", F.explode(firsts).alias("line_no"))
+        .select(F.struct(*_PLACE).alias("place"), F.get("lines", F.col("line_no")).alias("line"))
+        .where(F.col("line").rlike(f"[^{_BLANKS}]"))
+    )
+
+
 def _packed_keys(line: str, substrings: Substrings, scope: int = 0) -> bytes:
     return b"".join(dict.fromkeys(xxh3_64_digest(line[part].encode(), scope + index) for part, index in substrings))
 
 
-def _describe_lines(batch: pa.RecordBatch, max_edits: int, min_chars: int) -> dict:
-    """The place, 128-bit hash, length and packed keys of each line that is not blank."""
-    places, digests, keys = [], [], []
+def _describe_lines(batch: pa.RecordBatch, tolerance: Tolerance, min_chars: int) -> dict:
+    """The place, 128-bit hash, length and packed keys of each line that is not blank. Long lines get no keys."""
+    places, digests, keys, max_edits = [], [], [], tolerance.least
     for row, text in enumerate(batch["text"].to_pylist()):
         for line_no, line in enumerate(text.split("\n")):
             if line.strip(_BLANKS):
                 places += row, line_no, len(line)
                 digests.append(xxh3_128_digest(line.encode()))
-                keys.append(_packed_keys(line, even_substrings(len(line), max_edits, min_chars)))
+                is_long = tolerance.edits(len(line)) > max_edits
+                keys.append(b"" if is_long else _packed_keys(line, even_substrings(len(line), max_edits, min_chars)))
     rows, line_nos, chars = np.array(places, np.int32).reshape(-1, 3).T
     hash_a, hash_b = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T
     described = {"line_no": line_nos, "hash_a": hash_a, "hash_b": hash_b, "chars": chars, "keys": keys}

@@ -50,7 +50,7 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the lines that are within two edits of an earlier line, and which went."""
+    """Each document's text without the lines within 5% (at least two edits) of an earlier line, and which went."""
     cleaned = dedup_lines(load(spark, data_dir, "documents").select("doc_id", "text"))
     n_removed = (F.size("exact_lines") + F.size("near_lines")).alias("n_removed")
     return cleaned.select("doc_id", "text", "n_lines", n_removed, "exact_lines", "near_lines")
