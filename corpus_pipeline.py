@@ -23,6 +23,9 @@ from zonepulse.llm.runtime import Workspace, stage_result
 from zonepulse.llm.toxicity import drop_toxic, fit_toxicity
 from zonepulse.session import get_session
 
+# So many consecutive words of a benchmark item hardly occur in a text by chance.
+LEAKED_RUN_WORDS = 13
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are more likely toxic than not. Equal texts fare alike, and empty ones vote clean."""
@@ -46,8 +49,11 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that holds three quarters of a benchmark item. Wordless texts stay."""
-    return drop_contaminated(docs, load(spark, sf_dir, "benchmark"))
+    """Drop every row that holds three quarters of a benchmark item, or a long run of its words. Wordless texts stay.
+
+    The runs catch what is left of an item once some of its lines have been taken out as repeats.
+    """
+    return drop_contaminated(docs, load(spark, sf_dir, "benchmark"), run_words=LEAKED_RUN_WORDS)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -41,10 +41,17 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, threshold: float =
     return unpack_rows(rows, contaminated=F.col("leaks").isNotNull(), leaks=F.coalesce("leaks", F.array()))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.75, n_words: int = 5) -> DataFrame:
-    """``docs`` without the rows that ``flag_contamination`` flags. The columns are unchanged."""
-    leaked = broadcast_if_few(_leaks(docs, benchmark, threshold, n_words).select(*KEY))
-    return unpack_rows(keyed_rows(docs).join(leaked, list(KEY), "left_anti"))
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, threshold: float = 0.75, n_words: int = 5, run_words: int | None = None
+) -> DataFrame:
+    """``docs`` without the rows that ``flag_contamination`` flags. The columns are unchanged.
+
+    With ``run_words``, a row also goes if it has so many consecutive words of an item, however long that item is.
+    """
+    leaked = _leaks(docs, benchmark, threshold, n_words).select(*KEY)
+    if run_words is not None:
+        leaked = leaked.unionByName(_verbatim_runs(docs, benchmark, run_words))
+    return unpack_rows(keyed_rows(docs).join(broadcast_if_few(leaked), list(KEY), "left_anti"))
 
 
 def _words() -> Column:
@@ -87,6 +94,22 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, threshold: float, n_words: int
         return stage_result(_verified(docs, sought, exact_threshold, n_words), "leaks")
 
 
+def _verbatim_runs(docs: DataFrame, benchmark: DataFrame, run_words: int) -> DataFrame:
+    """``KEY`` of each document that shares ``run_words`` consecutive words with an item."""
+    if run_words < 1:
+        raise ValueError("run_words must be at least 1.")
+
+    def runs(texts: DataFrame) -> DataFrame:
+        starts = texts.withColumn("start", F.explode(F.when(F.size("words") >= run_words, _shingle_starts(run_words))))
+        return starts.withColumn("run", _shingle_at(F.col("start"), run_words)).withColumn("hash", F.xxhash64("run"))
+
+    with Workspace(docs.sparkSession, "runs") as work:
+        sought = work.stage(runs(benchmark.select(_words())).select("hash", "run").distinct())
+        hits = runs(docs.select(*document_key(), _words())).join(broadcast_if_few(sought.select("hash")), "hash")
+        verified = work.stage(hits.select(*KEY, "run")).join(sought, "run", "left_semi")
+        return stage_result(verified.select(*KEY).distinct(), "runs")
+
+
 def _sketch_index(items: DataFrame, threshold: Fraction) -> DataFrame:
     """Each ``hash`` of each ``item``'s sketch, with the hits and the size that a candidate document needs."""
     size = F.size("shingles")
