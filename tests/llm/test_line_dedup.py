@@ -10,7 +10,8 @@ from hypothesis import strategies as st
 
 from tests.llm.support import CLASHING, documents, in_corpus_order, mutated, odd_rows, prose, unordered
 from zonepulse.llm import grouping, line_dedup, long_lines
-from zonepulse.llm.edit_distance import within_edits
+from zonepulse.llm.arrays import code_points, offsets_of
+from zonepulse.llm.edit_distance import pairs_within_edits, within_edits
 from zonepulse.llm.line_dedup import dedup_lines, drop_repeated_lines
 from zonepulse.llm.segments import even_substrings, substrings_at, telling_cuts
 
@@ -126,6 +127,35 @@ def test_a_match_is_found_behind_many_lookalikes_and_an_overfull_filter(spark, m
     assert [row.doc_id for row in result.collect() if row.near_lines] == [12]
 
 
+@pytest.mark.parametrize("n_pairs", [5, 300])
+def test_pairs_side_by_side_are_near_exactly_from_their_distance_on(n_pairs):
+    rng, texts = random.Random(n_pairs), []
+    for seed in range(n_pairs):
+        line = prose(seed, 150, rng.choice([2, 5000]))[: rng.randrange(700)]
+        texts += line, mutated(line, seed, rng.choice([0, 3, 30, 90]))[rng.choice([0, 0, 40, 70]) :] + "𝒳" * (seed % 50)
+    a, symbols, offsets = np.arange(0, len(texts), 2), code_points(pa.array(texts)), offsets_of(list(map(len, texts)))
+    distances = np.array([distance(texts[row], texts[row + 1]) for row in a])
+    for edits in (distances, distances + 9, np.maximum(distances - 1, 0), distances // 2):
+        assert pairs_within_edits(symbols, offsets, a, a + 1, edits).tolist() == (distances <= edits).tolist()
+
+
+def test_a_crowd_of_lookalikes_leaves_its_tiles_as_lines_and_not_as_pairs(spark, monkeypatch):
+    n_rows = []
+
+    def counted(*arguments):
+        rows = grouping.compare_in_tiles(*arguments)
+        n_rows.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(long_lines, "compare_in_tiles", counted)
+    middles = ["".join(random.Random(n).sample("abcdefghijklmnopqrstuvwxyz", 26)) for n in range(300)]
+    lines = [prose(1, 30)[:100] + middle + prose(2, 30)[:74] for middle in middles]
+    lines.append(lines[-1][3:])
+    result = dedup_lines(documents(spark, list(enumerate(lines))))
+    assert [row.doc_id for row in result.collect() if row.near_lines] == [300]
+    assert max(n_rows) < 5 * len(lines)
+
+
 def test_only_documents_that_lose_everything_are_dropped(spark):
     line = prose(1, 12)
     rows = [(1, line), (2, f"{line}!\n\n"), (3, f"own line\n{line}"), (4, None), (5, ""), (6, " \n"), (7, " \n")]

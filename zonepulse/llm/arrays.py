@@ -28,6 +28,11 @@ def as_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def code_points(strings: pa.Array) -> np.ndarray:
+    """The code points of a string array, end to end."""
+    return np.frombuffer(str(as_bytes(strings)[0].data, "utf-8").encode("utf-32-le"), "<u4")
+
+
 def as_binary(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """One binary value for each range of ``values``, without copying them."""
     buffers = [None, pa.py_buffer(offsets.astype(np.int64) * values.itemsize), pa.py_buffer(values.view(np.uint8))]

@@ -4,6 +4,14 @@ from __future__ import annotations
 
 from bisect import bisect_left
 
+import numpy as np
+
+_ANCHOR_CHARS = 12
+_WORD_BITS = 64
+_MIN_PAIRS = 12
+_PAIRS_AT_ONCE = 1 << 12
+_COLUMNS_AT_ONCE = 48
+
 
 def within_edits(a: str, b: str, max_edits: int) -> bool:
     """True if at most ``max_edits`` insertions, deletions and substitutions of code points turn ``a`` into ``b``."""
@@ -15,6 +23,90 @@ def within_edits(a: str, b: str, max_edits: int) -> bool:
     return _band_holds(a, b, max_edits) if len(a) >= len(b) else _band_holds(b, a, max_edits)
 
 
+def pairs_within_edits(
+    symbols: np.ndarray, offsets: np.ndarray, a: np.ndarray, b: np.ndarray, max_edits: np.ndarray
+) -> np.ndarray:
+    """``within_edits`` for pairs of the strings whose code points lie at ``offsets`` in ``symbols``.
+
+    The pairs advance side by side in bands of one machine word. Those that this leaves open are settled one by one.
+    """
+
+    def text(row: int) -> str:
+        return str(symbols[offsets[row] : offsets[row + 1]].data, "utf-32-le")
+
+    chars, near = np.diff(offsets), np.zeros(len(a), bool)
+    a, b = np.where(chars[a] >= chars[b], (a, b), (b, a))
+    due = chars[a] - chars[b] <= max_edits
+    if len(pairs := np.flatnonzero(due)) >= _MIN_PAIRS:
+        for some in np.array_split(pairs[np.argsort(max_edits[pairs])], len(pairs) // _PAIRS_AT_ONCE + 1):
+            near[some], due[some] = _bands_hold(symbols, offsets, a[some], b[some], max_edits[some])
+    for pair in np.flatnonzero(due):
+        question = text(a[pair]), text(b[pair]), int(max_edits[pair])
+        near[pair] = _patches_suffice(*question) or within_edits(*question)
+    return near
+
+
+def _patches_suffice(a: str, b: str, max_edits: int) -> bool:
+    """A quick proof for long strings: ``max_edits`` is enough to rewrite all that lies between their common runs."""
+    while True:
+        shared = _common_prefix(a, b)
+        a, b = a[shared:], b[shared:]
+        if max(len(a), len(b)) <= max_edits:
+            return True
+        for skipped in range(min(max_edits, len(a) - 1) + 1):
+            if 0 <= (found := b.find(a[skipped : skipped + _ANCHOR_CHARS], 0, max_edits + _ANCHOR_CHARS)) <= max_edits:
+                a, b, max_edits = a[skipped:], b[found:], max_edits - max(skipped, found)
+                break
+        else:
+            return False
+
+
+def _bands_hold(
+    symbols: np.ndarray, offsets: np.ndarray, longer: np.ndarray, shorter: np.ndarray, max_edits: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """``_band_holds`` with a word per pair: which pairs are near, and which are left open.
+
+    The end is within reach from ``max_edits + 1`` diagonals. If they exceed a word, only a match is final.
+    """
+    n_columns = offsets[shorter + 1] - offsets[shorter]
+    distance = offsets[longer + 1] - offsets[longer] - n_columns
+    slack, one = (np.minimum(max_edits, _WORD_BITS - 1) - distance) // 2, np.uint64(1)
+    last_diagonal = one << (slack + distance).astype(np.uint64)
+    pairs, done = np.flatnonzero(slack >= 0), 0
+    falls = (one << slack[pairs].astype(np.uint64)) - one
+    rises = ~falls
+    while len(pairs) >= _MIN_PAIRS // 2:
+        n_diagonals = min(int(max_edits[pairs].max()) + 1, _WORD_BITS)
+        steps = np.arange(done, done + _COLUMNS_AT_ONCE + n_diagonals)[:, None]
+        rows = symbols.take(offsets[longer[pairs]] - slack[pairs] + steps, mode="clip")
+        columns = symbols.take(offsets[shorter[pairs]] + steps[:_COLUMNS_AT_ONCE], mode="clip")
+        levels = _equal_bits(rows, columns, n_diagonals)
+        for level in levels:
+            level |= (((level & rises) + rises) ^ rises) | falls
+            rises_across, below = falls | ~(level | rises), level >> one
+            rises, falls = (level & rises) | ~(below | rises_across), below & rises_across
+        costly = (levels & last_diagonal[pairs] == 0) & (steps[:_COLUMNS_AT_ONCE] < n_columns[pairs])
+        distance[pairs] += costly.sum(axis=0)
+        done += _COLUMNS_AT_ONCE
+        going = (distance[pairs] <= max_edits[pairs]) & (n_columns[pairs] > done)
+        pairs, rises, falls = pairs[going], rises[going], falls[going]
+    left_open = (slack < 0) | ((distance > max_edits) & (max_edits >= _WORD_BITS))
+    left_open[pairs] = True
+    return (distance <= max_edits) & ~left_open, left_open
+
+
+def _equal_bits(rows: np.ndarray, columns: np.ndarray, n_diagonals: int) -> np.ndarray:
+    """Per column and pair, a word with a bit for each diagonal on which the two symbols are equal."""
+    words = np.zeros((*columns.shape, 8), np.uint8)
+    for first in range(0, n_diagonals, 8):
+        byte = np.zeros(columns.shape, np.uint8)
+        for diagonal in reversed(range(first, min(first + 8, n_diagonals))):
+            byte += byte
+            byte += (rows[diagonal : diagonal + len(columns)] == columns).view(np.uint8)
+        words[:, :, first // 8] = byte
+    return words.view("<u8")[:, :, 0]
+
+
 def _common_prefix(a: str, b: str) -> int:
     return bisect_left(range(1, min(len(a), len(b)) + 1), True, key=lambda n: not a.startswith(b[:n]))
 

@@ -4,47 +4,47 @@ A line that allows ``k`` edits is indexed under ``k + 1`` disjoint segments, hal
 In a near line that is no longer, one of them is whole and has moved by at most its depth, the number of segments
 between it and its end (see ``segments``). Lines of one length class share a segment width and an index.
 
-There is about one probe per character, so a Bloom filter of the segments keeps most out of the shuffle. Near lines
-meet under many segments, so they meet without their text, which is fetched once for each pair worth verifying.
+There is about one probe per character, so Bloom filters of the segments keep most out of the shuffle. The filters
+grow with the corpus. They are cut into sheets by length class and by place in the line, and the lines are stored by
+length, so a task reads only the sheets of its own lines, one at a time. A large corpus is joined in bands of
+lengths, each of which frees its disk for the next.
+
+Near lines meet under many segments, so all segments with the same first line form one group. Its lines meet as
+sketches, and those that resemble another meet again with their text (see ``line_search``). No pairs are shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import lru_cache, partial
-from urllib.parse import unquote
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from zonepulse.llm.arrays import (
-    GOLDEN,
-    as_binary,
-    as_bytes,
-    mix,
-    numbers,
-    offsets_of,
-    ranges,
-    run_starts,
-    small_batches,
-)
-from zonepulse.llm.edit_distance import within_edits
+from zonepulse.llm.arrays import GOLDEN, as_binary, as_bytes, code_points, mix, numbers, ranges, run_starts
 from zonepulse.llm.grouping import compare_in_tiles, shared_entries
-from zonepulse.llm.runtime import Workspace, broadcast_if_few, map_texts, open_store
-from zonepulse.session import parallelism
+from zonepulse.llm.line_search import later_of_near_lines, resembling_members, sketch_lines
+from zonepulse.llm.runtime import Workspace, broadcast_if_few, map_partitions, map_texts, open_store
 
 MAX_FILTER_WORDS = 1 << 23
-
-_FILTER_PARTS = 32
-_HASHED_BYTES = 1 << 17
-_CACHED_CHARS = 2048
-_N_COUNTS = 32
+SHEET_SEGMENTS = 1 << 23
+MIN_BAND_CHARS = 1 << 30
+MAX_BANDS = 16
+
+_SEGMENTS_PER_WORD = 5
+_PART_WORDS = 1 << 17
+_SLICE_CHARS = 1 << 25
+_HASHED_BYTES = 1 << 16
 _GOLDEN_INVERSE = np.uint64(pow(int(GOLDEN), -1, 1 << 64))
+_PATTERNS = np.bitwise_or.reduce(np.uint64(1) << (mix(np.arange(6 << 12, dtype=np.uint64)) >> 58).reshape(6, -1))
 
 
 @dataclass(frozen=True)
@@ -66,31 +66,92 @@ class Tolerance:
         return -(-(self.least + 1) // self.share)
 
 
-def long_near_repeats(lines: DataFrame, tolerance: Tolerance, work: Workspace) -> DataFrame:
-    """The ``place`` of each ``line`` that is near one with a lesser place, if either of the two is long."""
-    lines = work.stage(lines.withColumns({"id": F.monotonically_increasing_id(), "chars": F.length("line")}))
-    members = _members(lines, tolerance, work)
-    if members.isEmpty():
-        return lines.select("place").limit(0)
-    met = lines.join(broadcast_if_few(work.stage(members.select("id").distinct())), "id", "left_semi")
-    schema = f"id bigint, place {lines.schema['place'].dataType.simpleString()}, line string, chars int, counts binary"
-    sketches = work.stage(map_texts(met, _sketches, schema, "line"))
-
-    # A line needs only one match, so it tries a few partners first, and more for as long as it has any left.
-    found, searching, n_partners = lines.select("id").limit(0), sketches.withColumn("searching", F.lit(True)), 2
-    while True:
-        propose = partial(_likely_pairs, tolerance=tolerance, n_partners=n_partners)
-        pairs = compare_in_tiles(members, searching.drop("line"), ["id"], propose, "id bigint, other bigint, more boolean")
-        pairs = work.stage(pairs.groupBy("id", "other").agg(F.max("more").alias("more")))
-        matched = work.stage(_verified(pairs, sketches, tolerance))
-        found = found.unionByName(matched)
-        left = work.stage(pairs.where("more").select("id").subtract(matched))
-        if left.isEmpty():
-            return lines.join(broadcast_if_few(found), "id", "left_semi").select("place")
-        left = broadcast_if_few(left)
-        members = work.stage(members.join(members.join(left, "id").select("group").distinct(), "group", "left_semi"))
-        searching = sketches.join(left.withColumn("searching", F.lit(True)), "id", "left").fillna({"searching": False})
-        n_partners *= 128
+class _Sheet(NamedTuple):
+    """One Bloom filter: for the lines of a length class, their segments of some ``ranks`` from left to right."""
+
+    number: int
+    lengths: range
+    ranks: range
+    n_words: int
+
+
+def long_near_repeats(
+    lines: DataFrame, repeats: DataFrame, distinct: DataFrame, tolerance: Tolerance, work: Workspace
+) -> DataFrame:
+    """The places of the lines that are near one with a lesser place, if either of the two is long.
+
+    ``lines`` has each ``line``, its length as ``chars``, and numeric columns that are its place. Those whose place and
+    ``chars`` are among ``repeats`` take no part. ``distinct`` has ``chars`` and ``n_places`` of each distinct line.
+    """
+    place = [name for name in lines.columns if name not in ("line", "chars")]
+    classes = _length_classes(distinct)
+    found = lines.select(*place).limit(0)
+    if bands := _plan_bands(classes, tolerance):
+        lines = work.stage(_by_length(lines, repeats, classes, place))
+    for sheets in bands:
+        shortest, longest = sheets[0].lengths[0], sheets[-1].lengths[-1]
+        band = lines.where(F.col("chars").between(shortest - tolerance.edits(shortest), longest))
+        with Workspace(lines.sparkSession, "band") as scratch:
+            members = _members(band, sheets, tolerance, scratch)
+            found = found.unionByName(work.stage(_near_members(members, band, place, tolerance, scratch)))
+    return found
+
+
+def _class_start() -> Column:
+    """The first of the ``_rounded`` numbers of the column ``chars``."""
+    return F.expr("chars - chars % shiftleft(1, greatest(length(bin(chars)) - 3, 0))")
+
+
+def _length_classes(distinct: DataFrame) -> list[Row]:
+    """The size of each length class, in ascending order. There are four for each doubling of the length."""
+    sizes = distinct.groupBy(_class_start().alias("start")).agg(
+        F.count("*").alias("n_lines"),
+        F.sum("chars").alias("n_chars"),
+        F.sum(F.col("chars") * F.col("n_places")).alias("with_repeats"),
+    )
+    return sorted(sizes.collect())
+
+
+def _plan_bands(classes: Sequence[Row], tolerance: Tolerance) -> list[list[_Sheet]]:
+    """The sheets of all classes with long lines, in bands of about equally much text."""
+    band_chars = max(MIN_BAND_CHARS, sum(size.n_chars for size in classes) / MAX_BANDS)
+    bands, n_sheets, chars_before = {}, 0, 0
+    for size in classes:
+        if lengths := _length_class(size.start, tolerance):
+            n_segments, n_ranks = size.n_lines + int(size.n_chars * tolerance.share), tolerance.edits(lengths[-1]) + 1
+            n_cuts = min(-(-n_segments // SHEET_SEGMENTS), n_ranks)
+            for low, high in pairwise(n_ranks * cut // n_cuts for cut in range(n_cuts + 1)):
+                n_words = 1 << (n_segments * (high - low) // n_ranks // _SEGMENTS_PER_WORD).bit_length()
+                sheet = _Sheet(n_sheets, lengths, range(low, high), min(n_words, MAX_FILTER_WORDS))
+                bands.setdefault(chars_before // band_chars, []).append(sheet)
+                n_sheets += 1
+            chars_before += size.n_chars
+    return list(bands.values())
+
+
+def _by_length(lines: DataFrame, repeats: DataFrame, classes: Sequence[Row], place: Sequence[str]) -> DataFrame:
+    """The lines that are no repeats, each with an ``id``, in slices of equal size and few length classes.
+
+    The repeats travel with the lines and cancel them on arrival. A join would shuffle the text once more.
+    """
+    sizes = np.array([size.with_repeats for size in classes])
+    n_slices = max(lines.sparkSession.sparkContext.defaultParallelism, int(sizes.sum()) // _SLICE_CHARS + 1)
+    spans = sizes / sizes.sum() * n_slices
+
+    def of_class(values: np.ndarray) -> Column:
+        return F.map_from_arrays(F.lit([size.start for size in classes]), F.lit(values.tolist()))[_class_start()]
+
+    position = of_class(np.cumsum(spans) - spans) + of_class(spans) * (F.xxhash64(*place) / 2.0**64 + 0.5)
+    return (
+        lines.unionByName(repeats, allowMissingColumns=True)
+        .withColumn("slice", position.cast("int"))
+        .repartitionById(n_slices, "slice")
+        .groupBy("slice", "chars", *place)
+        .agg(F.first("line").alias("line"), F.max(F.col("line").isNull()).alias("repeated"))
+        .where(~F.col("repeated"))
+        .sortWithinPartitions("slice", "chars")
+        .select(F.monotonically_increasing_id().alias("id"), *place, "chars", "line")
+    )
 
 
 def _rounded(value: int) -> range:
@@ -104,29 +165,21 @@ def _segment_width(lengths: range, tolerance: Tolerance) -> int:
     return min(chars // (tolerance.edits(chars) + 1) for chars in lengths)
 
 
-def _layout(chars: int, tolerance: Tolerance) -> np.ndarray:
-    """Four rows with a column per substring of a line: its start, width and index, and 1 if it is a segment.
+def _length_class(chars: int, tolerance: Tolerance) -> range:
+    return range(max(_rounded(chars).start, tolerance.long_from), _rounded(chars).stop)
+
+
+@lru_cache(maxsize=16)
+def _side_layout(width: int, deepest: int, own_deepest: int) -> np.ndarray:
+    """Three rows with a column per substring: its distance from the line's end, its zone, and 1 if it is a segment.
 
-    Deep segments share an index with their neighbours, so the probes grow with the length and not its square.
+    Deep segments share a zone with their neighbours, so the probes grow with the length and not its square.
     """
-    parts, long_from, longest = [np.zeros((4, 0), np.int32)], tolerance.long_from, tolerance.longest_partner(chars)
-    length = max(chars, long_from)
-    while length <= longest:
-        lengths = range(max(_rounded(length).start, long_from), _rounded(length).stop)
-        width = _segment_width(lengths, tolerance)
-        for from_end in (0, 1):
-            deepest = (tolerance.edits(min(lengths[-1], longest)) - from_end) // 2
-            own_deepest = (tolerance.edits(chars) - from_end) // 2 if chars in lengths else -1
-            zones = dict.fromkeys(map(_rounded, range(deepest + 1)))
-            low, high = np.array([(zone[0], min(zone[-1], deepest)) for zone in zones]).T
-            sizes = np.maximum(np.minimum(high * (width + 1), chars - width) - low * (width - 1) + 1, 0)
-            at, low, high = ranges(low * (width - 1), sizes), np.repeat(low, sizes), np.repeat(high, sizes)
-            own = (at % width == 0) & (at >= low * width) & (at <= np.minimum(high, own_deepest) * width)
-            index = (lengths.start**2 + 2 * low + from_end) % (2**31 - 1)
-            starts = chars - width - at if from_end else at
-            parts.append(np.array([starts, np.full(len(at), width), index, own], np.int32))
-        length = lengths.stop
-    return np.concatenate(parts, axis=1)
+    zones = dict.fromkeys(map(_rounded, range(deepest + 1)))
+    low, high = np.array([(zone[0], min(zone[-1], deepest)) for zone in zones]).T
+    sizes = high * (width + 1) - low * (width - 1) + 1
+    at, low, high = ranges(low * (width - 1), sizes), np.repeat(low, sizes), np.repeat(high, sizes)
+    return np.array([at, low, (at % width == 0) & (at >= low * width) & (at <= np.minimum(high, own_deepest) * width)])
 
 
 class _Substrings:
@@ -134,29 +187,49 @@ class _Substrings:
 
     def __init__(self, tolerance: Tolerance, with_probes: bool):
         self._tolerance, self._with_probes = tolerance, with_probes
-        self._layouts, self._powers = {}, np.zeros((2, 0), np.uint64)
-
-    def keys(self, lines: pa.Array) -> tuple[np.ndarray, np.ndarray, list[int]]:
-        """The keys of all lines end to end, which of them are segments, and how many each line has."""
-        symbols, lengths = _code_points(lines)
-        layouts = [self._layout(chars) for chars in lengths]
-        n_keys = [layout.shape[1] for layout in layouts]
-        starts, widths, index, own = np.concatenate(layouts, axis=1)
-        starts = starts + np.repeat(offsets_of(lengths)[:-1], n_keys)
-        if self._powers.shape[1] < len(symbols):
-            self._powers = np.cumprod(np.repeat([[GOLDEN], [_GOLDEN_INVERSE]], len(symbols), axis=1), axis=1)
-        sums = np.zeros(len(symbols) + 1, np.uint64)
-        np.cumsum(symbols * self._powers[0, : len(symbols)], out=sums[1:])
-        hashes = (sums[starts + widths] - sums[starts]) * self._powers[1][starts]
-        return mix(hashes * GOLDEN + index.astype(np.uint64)), own == 1, n_keys
-
-    def _layout(self, chars: int) -> np.ndarray:
-        if (layout := self._layouts.get(chars)) is None:
-            layout = _layout(chars, self._tolerance)
-            layout = layout if self._with_probes else layout[:, layout[3] == 1]
-            if chars <= _CACHED_CHARS:
-                self._layouts[chars] = layout
-        return layout
+        self._layout, self._powers = lru_cache(maxsize=1)(self._lay_out), np.zeros((2, 0), np.uint64)
+
+    def classes(self, chars: int) -> Iterator[range]:
+        """The length classes in whose index a line of that length has keys."""
+        length = max(chars, self._tolerance.long_from)
+        while length <= (self._tolerance.longest_partner(chars) if self._with_probes else chars):
+            lengths = _length_class(length, self._tolerance)
+            yield lengths
+            length = lengths.stop
+
+    def keys(self, lines: pa.Array, sheet: _Sheet | None = None) -> tuple[np.ndarray, np.ndarray, int]:
+        """The keys of equally long lines on one or all sheets, which are segments, and how many each line has."""
+        symbols = code_points(lines).reshape(len(lines), -1)
+        starts, ends, index, own = self._layout(symbols.shape[1], sheet)
+        last = ends.max(initial=0)
+        first = starts.min(initial=last)
+        if self._powers.shape[1] <= last:
+            self._powers = np.cumprod(np.repeat([[GOLDEN], [_GOLDEN_INVERSE]], 2 * last, axis=1), axis=1)
+        sums = np.zeros((len(lines), last - first + 1), np.uint64)
+        np.cumsum(symbols[:, first:last] * self._powers[0, first + 1 : last + 1], axis=1, out=sums[:, 1:])
+        keys = sums.take(ends - first, axis=1)
+        keys -= sums.take(starts - first, axis=1)
+        keys *= self._powers[1][starts]
+        keys += mix(index.view(np.uint64))
+        return keys.ravel(), np.tile(own == 1, len(lines)), len(own)
+
+    def _lay_out(self, chars: int, sheet: _Sheet | None) -> np.ndarray:
+        """Four rows with a column per substring of a line: its start, end and index, and 1 if it is a segment."""
+        tolerance, parts = self._tolerance, [np.zeros((4, 0), np.int64)]
+        for lengths in [sheet.lengths] if sheet else self.classes(chars):
+            width = _segment_width(lengths, tolerance)
+            most_edits = tolerance.edits(min(lengths[-1], tolerance.longest_partner(chars)))
+            for from_end in (0, 1):
+                own_deepest = (tolerance.edits(chars) - from_end) // 2 if chars in lengths else -1
+                at, zone, own = _side_layout(width, (most_edits - from_end) // 2, own_deepest)
+                wanted = (at <= chars - width) & ((own == 1) | self._with_probes)
+                if sheet:
+                    rank = tolerance.edits(lengths[-1]) - zone if from_end else zone
+                    wanted &= (rank >= sheet.ranks.start) & (rank < sheet.ranks.stop)
+                starts = chars - width - at[wanted] if from_end else at[wanted]
+                index = lengths.start**2 + 2 * zone[wanted] + from_end
+                parts.append(np.array([starts, starts + width, index, own[wanted]]))
+        return np.concatenate(parts, axis=1)
 
 
 @lru_cache(maxsize=2)
@@ -164,123 +237,116 @@ def _substrings(tolerance: Tolerance, with_probes: bool) -> _Substrings:
     return _Substrings(tolerance, with_probes)
 
 
-def _code_points(lines: pa.Array) -> tuple[np.ndarray, list[int]]:
-    texts = lines.to_pylist()
-    return np.frombuffer("".join(texts).encode("utf-32-le"), "<u4"), [len(text) for text in texts]
+def _runs_by_sheet(
+    batches: Iterator[pa.RecordBatch], sheets: Sequence[_Sheet], hasher: _Substrings
+) -> Iterator[tuple[_Sheet, list[pa.RecordBatch]]]:
+    """For a slice's worth of text at a time, each sheet with the runs of equally long lines that have keys on it."""
+    of_class, runs, held = {}, {}, 0
+    for sheet in sheets:
+        of_class.setdefault(sheet.lengths, []).append(sheet)
+    for batch in batches:
+        chars, offsets = numbers(batch, "chars"), as_bytes(batch["line"])[1]
+        for start, end in pairwise([*run_starts(chars, offsets[:-1] // _HASHED_BYTES), len(chars)]):
+            for lengths in hasher.classes(int(chars[start])):
+                for sheet in of_class.get(lengths, ()):
+                    runs.setdefault(sheet, []).append(batch.slice(start, end - start))
+        held += offsets[-1]
+        if held >= _SLICE_CHARS:
+            yield from runs.items()
+            runs, held = {}, 0
+    yield from runs.items()
 
 
 def _filter_slots(keys: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each key's word among ``n_words``, a power of two, and its four bits in that word."""
-    bits = np.zeros(len(keys), np.uint64)
-    for shift in (40, 46, 52, 58):
-        bits |= np.uint64(1) << (keys >> shift & 63)
-    return keys.view(np.int64) & n_words - 1, bits
+    """Each key's word among ``n_words``, a power of two, and its bits in that word."""
+    return (keys >> 65 - n_words.bit_length()).view(np.int64), _PATTERNS.take(keys.view(np.int64) >> 28 & 4095)
 
 
-def _segment_filter(lines: DataFrame, tolerance: Tolerance, n_words: int, work: Workspace) -> list[str]:
-    """The files of a Bloom filter of all segments. If it is overfull, more probes pass but none is lost."""
-    part_words = n_words // _FILTER_PARTS
+def _write_filters(lines: DataFrame, sheets: Sequence[_Sheet], tolerance: Tolerance, work: Workspace) -> str:
+    """The folder of the sheets' filters. If one is overfull, more probes pass but none is lost."""
+    sizes = {sheet.number: sheet.n_words for sheet in sheets}
 
-    def deal(batch: pa.RecordBatch) -> dict:
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         hasher = _substrings(tolerance, False)
-        keys = np.concatenate([hasher.keys(some["line"])[0] for some in small_batches([batch], "line", _HASHED_BYTES)])
-        parts = (keys % n_words // part_words).astype(np.uint8)
-        offsets = offsets_of(np.bincount(parts, minlength=_FILTER_PARTS))
-        return {"part": np.arange(_FILTER_PARTS), "keys": as_binary(keys[np.argsort(parts, kind="stable")], offsets)}
+        for sheet, runs in _runs_by_sheet(batches, sheets, hasher):
+            keys = np.sort(np.concatenate([hasher.keys(run["line"], sheet)[0] for run in runs]))
+            keys = keys[run_starts(keys)]
+            parts = _filter_slots(keys, sheet.n_words)[0] // _PART_WORDS
+            starts = run_starts(parts)
+            packed = as_binary(keys, np.append(starts, len(keys)))
+            yield {"sheet": np.full(len(starts), sheet.number), "part": parts[starts], "keys": packed}
 
     def fill(part: pa.Table) -> pa.Table:
-        words = np.zeros(part_words, np.uint64)
-        for batch in small_batches(part.to_batches(), "keys"):
-            np.bitwise_or.at(words, *_filter_slots(as_bytes(batch["keys"])[0].view(np.uint64), part_words))
-        return pa.table({"part": part["part"][:1], "words": [words.tobytes()]})
-
-    dealt = map_texts(lines.select("line"), deal, "part bigint, keys binary", "line")
-    stored = work.stage(dealt.groupBy("part").applyInArrow(fill, "part bigint, words binary"))
-    return [unquote(uri) for uri in stored.inputFiles()]
-
-
-def _read_filter(files: list[str], n_words: int) -> np.ndarray:
-    whole = np.zeros((_FILTER_PARTS, n_words // _FILTER_PARTS), np.uint64)
-    for store, path in map(open_store, files):
-        with store.open_input_file(path) as file:
-            for row in pq.ParquetFile(file).iter_batches(batch_size=1, use_threads=False):
-                whole[row["part"][0].as_py()] = as_bytes(row["words"])[0].view(np.uint64)
+        n_words = sizes[part["sheet"][0].as_py()]
+        words = np.zeros(min(n_words, _PART_WORDS), np.uint64)
+        for keys in part["keys"].chunks:
+            word, bits = _filter_slots(as_bytes(keys)[0].view(np.uint64), n_words)
+            np.bitwise_or.at(words, word & _PART_WORDS - 1, bits)
+        return pa.table({"sheet": part["sheet"][:1], "part": part["part"][:1], "words": [words.tobytes()]})
+
+    dealt = map_partitions(lines.select("chars", "line"), deal, "sheet bigint, part bigint, keys binary")
+    filled = dealt.groupBy("sheet", "part").applyInArrow(fill, "sheet bigint, part bigint, words binary")
+    return work.stage_for_tasks(filled, "sheet")
+
+
+def _read_filter(folder: str, sheet: _Sheet) -> np.ndarray:
+    whole = np.zeros(sheet.n_words, np.uint64).reshape(-1, min(sheet.n_words, _PART_WORDS))
+    store, path = open_store(folder)
+    for listed in store.get_file_info(fs.FileSelector(f"{path}/sheet={sheet.number}", allow_not_found=True)):
+        if listed.extension == "parquet":
+            with store.open_input_file(listed.path) as file:
+                for row in pq.ParquetFile(file).iter_batches(batch_size=1, use_threads=False):
+                    whole[row["part"][0].as_py()] = as_bytes(row["words"])[0].view(np.uint64)
     return whole.ravel()
 
 
-def _members(lines: DataFrame, tolerance: Tolerance, work: Workspace) -> DataFrame:
-    """The ``id`` of each line under each key, or ``group``, that it shares. It is ``active`` under its segments."""
-    n_lines, n_chars = lines.agg(F.count("*"), F.coalesce(F.sum("chars"), F.lit(0))).first()
-    n_segments = n_lines + int(n_chars * tolerance.share)
-    n_words = min(max(1 << (n_segments // 4).bit_length(), _FILTER_PARTS), MAX_FILTER_WORDS)
-    passing = (1 - np.exp(-n_segments / (16 * n_words))) ** 4
-    files = _segment_filter(lines, tolerance, n_words, work) if passing < 0.5 else []
-
-    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        segments = _read_filter(files, n_words) if files else ~np.zeros(1, np.uint64)
-        for batch in small_batches(batches, "line", _HASHED_BYTES):
-            keys, own, n_keys = _substrings(tolerance, True).keys(batch["line"])
-            word, bits = _filter_slots(keys, len(segments))
-            kept = np.flatnonzero(segments[word] & bits == bits)
-            ids = np.repeat(numbers(batch, "id"), n_keys)
-            yield {"key": keys[kept].view(np.int64), "id": ids[kept], "active": own[kept]}
-
-    n_entries = n_segments + int(passing * n_chars)
-    shared = shared_entries(lines.select("id", "line"), "key bigint, id bigint, active boolean", n_entries, entries)
-    members = shared.groupBy(F.col("key").alias("group"), "id").agg(F.max("active").alias("active"))
-    return work.stage(members.withColumn("weight", F.lit(_N_COUNTS)))
-
-
-def _sketches(batch: pa.RecordBatch) -> dict:
-    """Each line's ``counts`` of characters by kind, modulo 256. An edit changes them by at most 2 in all."""
-    symbols, lengths = _code_points(batch["line"])
-    firsts = np.arange(len(lengths) + 1) * _N_COUNTS
-    counts = np.bincount(np.repeat(firsts[:-1], lengths) + symbols % _N_COUNTS, minlength=firsts[-1]).astype(np.uint8)
-    return {name: batch[name] for name in batch.schema.names} | {"counts": as_binary(counts, firsts)}
-
-
-def _likely_pairs(batch: pa.RecordBatch, offsets: np.ndarray, tolerance: Tolerance, n_partners: int) -> dict:
-    """Per tile, each searching line's first ``n_partners`` earlier lines that may be near, and if it has ``more``."""
-    tile_starts = np.repeat(offsets[:-1], np.diff(offsets))
-    batch = batch.take(np.lexsort([*(part.to_numpy() for part in batch["place"].flatten()[::-1]), tile_starts]))
-    ids, chars, active, block, partner = (numbers(batch, n) for n in ("id", "chars", "active", "block", "partner"))
-    counts = as_bytes(batch["counts"])[0].view(np.int8).reshape(-1, _N_COUNTS)
-    lengths, length_of = np.unique(chars, return_inverse=True)
-    edits = np.array([tolerance.edits(length) for length in lengths.tolist()])[length_of]
-    # The lines of a repeated row share a place, and are not earlier than one another.
-    places = run_starts(tile_starts, *(part.to_numpy() for part in batch["place"].flatten()))
-    place_starts = np.repeat(places, np.diff(places, append=len(ids)))
-    n_likely, pairs = np.zeros(len(ids), np.int64), [np.zeros((2, 0), np.int64)]
-    later = np.flatnonzero(numbers(batch, "searching"))
-    earlier = tile_starts[later]
-    while (searching := (earlier < place_starts[later]) & (n_likely[later] <= n_partners)).any():
-        later, earlier = later[searching], earlier[searching]
-        due = np.flatnonzero(active[later] | active[earlier])
-        a, b = later[due], earlier[due]
-        allowed, longer_by = np.maximum(edits[a], edits[b]), np.abs(chars[a] - chars[b])
-        due = np.flatnonzero((partner[a] == block[b]) & (longer_by <= allowed))
-        a, b = a[due], b[due]
-        likely = np.abs(counts[a] - counts[b]).view(np.uint8).sum(axis=1) <= 2 * allowed[due] - longer_by[due]
-        a, b = a[likely], b[likely]
-        n_likely[a] += 1
-        pairs.append(np.stack([a, b])[:, n_likely[a] <= n_partners])
-        earlier = earlier + 1
-    a, b = np.concatenate(pairs, axis=1)
-    return {"id": ids[a], "other": ids[b], "more": n_likely[a] > n_partners}
-
-
-def _verified(pairs: DataFrame, lines: DataFrame, tolerance: Tolerance) -> DataFrame:
-    """The ``id`` of the lines that are near one of their ``other`` lines."""
-
-    def verify(batch: pa.RecordBatch) -> dict:
-        near = set()
-        for line_id, line, other in zip(*batch.to_pydict().values(), strict=True):
-            if line_id not in near and within_edits(line, other, tolerance.edits(max(len(line), len(other)))):
-                near.add(line_id)
-        return {"id": list(near)}
-
-    wanted = broadcast_if_few(pairs.select(F.explode(F.array("id", "other")).alias("id")))
-    texts = lines.join(wanted, "id", "left_semi").select("id", "line")
-    both = pairs.join(texts.toDF("other", "other_line"), "other").join(texts, "id").select("id", "line", "other_line")
-    by_line = both.repartition(parallelism(pairs.sparkSession), "id").sortWithinPartitions("id")
-    return map_texts(by_line, verify, "id bigint", "line")
+def _entries(
+    batches: Iterator[pa.RecordBatch], sheets: Sequence[_Sheet], tolerance: Tolerance, filters: str
+) -> Iterator[dict]:
+    """Each line's segments and the probes that pass the filter, once each. ``2 ** scale`` bounds its length."""
+    hasher = _substrings(tolerance, True)
+    for sheet, runs in _runs_by_sheet(batches, sheets, hasher):
+        segments = _read_filter(filters, sheet)
+        for run in runs:
+            keys, own, n_keys = hasher.keys(run["line"], sheet)
+            word, bits = _filter_slots(keys, sheet.n_words)
+            kept = np.flatnonzero(segments.take(word) & bits == bits)
+            if len(kept):
+                keys, own, ids = mix(keys[kept]).view(np.int64), own[kept], numbers(run, "id")[kept // n_keys]
+                order = np.argsort((keys + ids) << 1 | ~own)
+                kept = order[run_starts(keys[order], ids[order])]
+                scale = np.full(len(kept), sheet.lengths[-1].bit_length(), np.int8)
+                yield {"key": keys[kept], "id": ids[kept], "active": own[kept], "scale": scale}
+
+
+def _members(lines: DataFrame, sheets: Sequence[_Sheet], tolerance: Tolerance, work: Workspace) -> DataFrame:
+    """The ``id`` of each line in each ``group`` with which it shares keys. It is ``active`` if one is its segment."""
+    filters = _write_filters(lines, sheets, tolerance, work)
+    shared = shared_entries(
+        lines.select("id", "chars", "line"),
+        "key bigint, id bigint, active boolean, scale tinyint",
+        int(lines.agg(F.coalesce(F.sum("chars"), F.lit(0))).first()[0] * tolerance.share),
+        partial(_entries, sheets=sheets, tolerance=tolerance, filters=filters),
+    )
+    shared = work.stage(shared)
+    groups = shared.groupBy("key").agg(F.min("id").alias("group"), F.max("active").alias("indexed"))
+    members = shared.join(work.stage(groups.where("indexed").drop("indexed")), "key").groupBy("group", "id")
+    return work.stage(members.agg(F.max("active").alias("active"), F.max("scale").alias("scale")))
+
+
+def _near_members(
+    members: DataFrame, lines: DataFrame, place: Sequence[str], tolerance: Tolerance, work: Workspace
+) -> DataFrame:
+    """The places of the lines that are near an earlier member of one of their groups."""
+
+    def lines_of(some: DataFrame) -> DataFrame:
+        return lines.join(broadcast_if_few(work.stage(some.select("id").distinct())), "id", "left_semi")
+
+    length = F.expr("shiftleft(1L, scale)")
+    met = lines_of(members).select("id", "chars", "line")
+    sketches = map_texts(met, sketch_lines, "id bigint, chars int, sketch binary", "line")
+    sift = partial(resembling_members, edits=tolerance.edits)
+    likely = compare_in_tiles(members.withColumn("weight", length / 8), sketches, ["id"], sift, members.schema.toDDL())
+    likely = work.stage(likely.distinct())
+    search, schema = partial(later_of_near_lines, place=place, edits=tolerance.edits), lines.select(*place).schema
+    return compare_in_tiles(likely.withColumn("weight", length), lines_of(likely), ["id"], search, schema.toDDL())
