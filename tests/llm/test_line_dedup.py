@@ -156,6 +156,25 @@ def test_a_crowd_of_lookalikes_leaves_its_tiles_as_lines_and_not_as_pairs(spark,
     assert max(n_rows) < 5 * len(lines)
 
 
+def test_filters_grow_with_the_corpus_and_bands_lose_no_match(spark, monkeypatch):
+    n_entries = []
+
+    def counted(rows, schema, expected, extract):
+        n_entries.append(sum(len(entries["key"]) for entries in extract(iter(rows.toArrow().to_batches()))))
+        return grouping.shared_entries(rows, schema, expected, extract)
+
+    monkeypatch.setattr(long_lines, "shared_entries", counted)
+    for name, limit in {"MAX_FILTER_WORDS": 32, "SHEET_SEGMENTS": 100, "MIN_BAND_CHARS": 40_000}.items():
+        monkeypatch.setattr(long_lines, name, limit, raising=False)
+    lines = [prose(chars, 100)[:chars] for chars in range(390, 510, 2)]
+    within, beyond = ([line[len(line) // 20 + extra :] for line in lines[extra::2]] for extra in (0, 1))
+    lines = [*lines, *beyond, *(prose(-n, 100)[:420] for n in range(1, 60)), *within]
+    result = dedup_lines(documents(spark, [(1, "\n".join(lines))])).first()
+    assert result.near_lines == list(range(len(lines) - len(within), len(lines)))
+    assert sum(n_entries) < 2 * sum(len(line) // 20 + 1 for line in lines)
+    assert len(n_entries) == 2
+
+
 def test_only_documents_that_lose_everything_are_dropped(spark):
     line = prose(1, 12)
     rows = [(1, line), (2, f"{line}!\n\n"), (3, f"own line\n{line}"), (4, None), (5, ""), (6, " \n"), (7, " \n")]

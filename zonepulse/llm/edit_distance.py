@@ -5,11 +5,12 @@ from __future__ import annotations
 from bisect import bisect_left
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 _ANCHOR_CHARS = 12
-_WORD_BITS = 64
-_MIN_PAIRS = 12
-_PAIRS_AT_ONCE = 1 << 12
+_MAX_LANE_BITS = 1 << 10
+_MIN_PAIRS = 4
+_SYMBOLS_AT_ONCE = 1 << 17
 _COLUMNS_AT_ONCE = 48
 
 
@@ -28,7 +29,7 @@ def pairs_within_edits(
 ) -> np.ndarray:
     """``within_edits`` for pairs of the strings whose code points lie at ``offsets`` in ``symbols``.
 
-    The pairs advance side by side in bands of one machine word. Those that this leaves open are settled one by one.
+    Pairs with bands of similar width advance side by side. The last few, and very wide ones, are settled one by one.
     """
 
     def text(row: int) -> str:
@@ -37,8 +38,11 @@ def pairs_within_edits(
     chars, near = np.diff(offsets), np.zeros(len(a), bool)
     a, b = np.where(chars[a] >= chars[b], (a, b), (b, a))
     due = chars[a] - chars[b] <= max_edits
-    if len(pairs := np.flatnonzero(due)) >= _MIN_PAIRS:
-        for some in np.array_split(pairs[np.argsort(max_edits[pairs])], len(pairs) // _PAIRS_AT_ONCE + 1):
+    widths = np.int64(1) << np.frexp(max_edits)[1]
+    for width in np.unique(widths[due & (widths <= _MAX_LANE_BITS)]):
+        pairs = np.flatnonzero(due & (widths == width))
+        n_parts = len(pairs) * (_COLUMNS_AT_ONCE + width) // _SYMBOLS_AT_ONCE + 1
+        for some in np.array_split(pairs[np.argsort(max_edits[pairs])], n_parts):
             near[some], due[some] = _bands_hold(symbols, offsets, a[some], b[some], max_edits[some])
     for pair in np.flatnonzero(due):
         question = text(a[pair]), text(b[pair]), int(max_edits[pair])
@@ -64,47 +68,51 @@ def _patches_suffice(a: str, b: str, max_edits: int) -> bool:
 def _bands_hold(
     symbols: np.ndarray, offsets: np.ndarray, longer: np.ndarray, shorter: np.ndarray, max_edits: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """``_band_holds`` with a word per pair: which pairs are near, and which are left open.
+    """``_band_holds`` for many pairs in one bit vector: which are near, and which are left open.
 
-    The end is within reach from ``max_edits + 1`` diagonals. If they exceed a word, only a match is final.
+    Each pair has a lane with the ``max_edits + 1`` diagonals from which the end is within reach, and a bit for carries.
     """
     n_columns = offsets[shorter + 1] - offsets[shorter]
     distance = offsets[longer + 1] - offsets[longer] - n_columns
-    slack, one = (np.minimum(max_edits, _WORD_BITS - 1) - distance) // 2, np.uint64(1)
-    last_diagonal = one << (slack + distance).astype(np.uint64)
-    pairs, done = np.flatnonzero(slack >= 0), 0
-    falls = (one << slack[pairs].astype(np.uint64)) - one
-    rises = ~falls
-    while len(pairs) >= _MIN_PAIRS // 2:
-        n_diagonals = min(int(max_edits[pairs].max()) + 1, _WORD_BITS)
-        steps = np.arange(done, done + _COLUMNS_AT_ONCE + n_diagonals)[:, None]
-        rows = symbols.take(offsets[longer[pairs]] - slack[pairs] + steps, mode="clip")
-        columns = symbols.take(offsets[shorter[pairs]] + steps[:_COLUMNS_AT_ONCE], mode="clip")
-        levels = _equal_bits(rows, columns, n_diagonals)
-        for level in levels:
-            level |= (((level & rises) + rises) ^ rises) | falls
-            rises_across, below = falls | ~(level | rises), level >> one
-            rises, falls = (level & rises) | ~(below | rises_across), below & rises_across
-        costly = (levels & last_diagonal[pairs] == 0) & (steps[:_COLUMNS_AT_ONCE] < n_columns[pairs])
-        distance[pairs] += costly.sum(axis=0)
+    slack, n_diagonals = (max_edits - distance) // 2, int(max_edits.max()) + 1
+    last_byte, last_bit = (slack + distance) // 8, (1 << (slack + distance) % 8).astype(np.uint8)
+    lane = np.tile(np.arange(n_diagonals + 1), (len(longer), 1))
+    inside, above = lane < n_diagonals, lane < slack[:, None]
+    state = np.packbits([inside, inside & ~above, above], axis=2, bitorder="little")
+    pairs, done = np.arange(len(longer)), 0
+
+    def lanes(vectors: list[int]) -> np.ndarray:
+        packed = b"".join(vector.to_bytes(state[0].size, "little") for vector in vectors)
+        return np.frombuffer(packed, np.uint8).reshape(-1, *state[0].shape)
+
+    while len(pairs) >= _MIN_PAIRS:
+        steps = np.arange(done, done + _COLUMNS_AT_ONCE + 8 * state.shape[2] - 1)
+        rows = symbols.take((offsets[longer[pairs]] - slack[pairs])[:, None] + steps, mode="clip")
+        columns = symbols.take(offsets[shorter[pairs], None] + steps[:_COLUMNS_AT_ONCE], mode="clip")
+        (band, rises, falls), levels = map(_as_vector, state), []
+        for equal in map(_as_vector, _equal_bits(rows, columns)):
+            level = ((((equal & rises) + rises) ^ rises) | equal | falls) & band
+            rises_across, below = falls | ((level | rises) ^ band), level >> 1 & band
+            rises, falls = (level & rises) | ((below | rises_across) ^ band), below & rises_across
+            levels.append(level)
+        costly = lanes(levels)[:, np.arange(len(pairs)), last_byte[pairs]] & last_bit[pairs] == 0
+        distance[pairs] += (costly & (steps[:_COLUMNS_AT_ONCE, None] < n_columns[pairs])).sum(axis=0)
         done += _COLUMNS_AT_ONCE
         going = (distance[pairs] <= max_edits[pairs]) & (n_columns[pairs] > done)
-        pairs, rises, falls = pairs[going], rises[going], falls[going]
-    left_open = (slack < 0) | ((distance > max_edits) & (max_edits >= _WORD_BITS))
-    left_open[pairs] = True
+        pairs, state = pairs[going], lanes([band, rises, falls])[:, going]
+    left_open = np.isin(np.arange(len(longer)), pairs)
     return (distance <= max_edits) & ~left_open, left_open
 
 
-def _equal_bits(rows: np.ndarray, columns: np.ndarray, n_diagonals: int) -> np.ndarray:
-    """Per column and pair, a word with a bit for each diagonal on which the two symbols are equal."""
-    words = np.zeros((*columns.shape, 8), np.uint8)
-    for first in range(0, n_diagonals, 8):
-        byte = np.zeros(columns.shape, np.uint8)
-        for diagonal in reversed(range(first, min(first + 8, n_diagonals))):
-            byte += byte
-            byte += (rows[diagonal : diagonal + len(columns)] == columns).view(np.uint8)
-        words[:, :, first // 8] = byte
-    return words.view("<u8")[:, :, 0]
+def _as_vector(lanes: np.ndarray) -> int:
+    return int.from_bytes(lanes.tobytes(), "little")
+
+
+def _equal_bits(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """Per column, the lanes of all pairs, with a bit for each diagonal on which the two symbols are equal."""
+    diagonals = sliding_window_view(rows, rows.shape[1] - columns.shape[1] + 1, axis=1)
+    equal = np.equal(diagonals.swapaxes(0, 1), columns.T[:, :, None], order="C")
+    return np.packbits(equal, bitorder="little").reshape(len(equal), -1)
 
 
 def _common_prefix(a: str, b: str) -> int:
