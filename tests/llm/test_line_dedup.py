@@ -9,8 +9,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import CLASHING, documents, in_corpus_order, mutated, odd_rows, prose, unordered
-from zonepulse.llm import grouping, line_dedup, long_lines
-from zonepulse.llm.arrays import code_points, offsets_of
+from zonepulse.llm import edit_distance, grouping, line_dedup, line_search, long_lines
+from zonepulse.llm.arrays import code_points, numbers, offsets_of, run_starts
 from zonepulse.llm.edit_distance import pairs_within_edits, within_edits
 from zonepulse.llm.line_dedup import dedup_lines, drop_repeated_lines
 from zonepulse.llm.segments import even_substrings, substrings_at, telling_cuts
@@ -156,6 +156,47 @@ def test_a_crowd_of_lookalikes_leaves_its_tiles_as_lines_and_not_as_pairs(spark,
     assert max(n_rows) < 5 * len(lines)
 
 
+def test_variants_that_share_many_groups_are_verified_about_once(spark, monkeypatch):
+    n_pairs, map_groups = [], grouping.map_groups
+
+    def counted(symbols, offsets, a, b, max_edits):
+        n_pairs.append(len(a))
+        return pairs_within_edits(symbols, offsets, a, b, max_edits)
+
+    def also_here(rows, keys, order, work, schema):
+        for batch in rows.orderBy(*keys, *order).toArrow().combine_chunks().to_batches():
+            if batch.num_rows:
+                work(batch, np.append(run_starts(*(numbers(batch, key) for key in keys)), batch.num_rows))
+        return map_groups(rows, keys, order, work, schema)
+
+    def variant(seed):
+        symbols = list(prose(1, 100)[:400])
+        for at in random.Random(seed).sample(range(0, 400, 8), 3):
+            symbols[at : at + 8] = reversed(symbols[at : at + 8])
+        return "".join(symbols)
+
+    monkeypatch.setattr(line_search, "pairs_within_edits", counted)
+    monkeypatch.setattr(grouping, "map_groups", also_here)
+    # The garbled lines are made up for the test.
+    rows = [(seed, variant(seed)) for seed in range(40)]
+    result = dedup_lines(documents(spark, rows)).select("doc_id", "text", "n_lines", "exact_lines", "near_lines")
+    assert unordered(result.collect()) == brute_force(rows, 2, 24)
+    assert 0 < sum(n_pairs) <= len(rows) * (len(rows) - 1) // 2
+
+
+@pytest.mark.parametrize("min_words", [1, 10**6])
+def test_lanes_in_words_and_in_integers_give_the_exact_distance(monkeypatch, min_words):
+    monkeypatch.setattr(edit_distance, "_MIN_WORDS", min_words)
+    # The garbled lines are made up for the test. Their odd symbols agree with "a" in the low bits.
+    lines = [prose(seed, 60)[: 150 + seed] for seed in range(150)]
+    others = [mutated(line, n, n % 75).replace("a", "a\u0161\U00010061"[n % 3], 2) for n, line in enumerate(lines)]
+    a, texts = np.arange(len(lines)), lines + others
+    symbols, offsets = code_points(pa.array(texts)), offsets_of(list(map(len, texts)))
+    distances = np.array(list(map(distance, lines, others)))
+    for edits in (distances, np.maximum(distances - 1, 0)):
+        assert pairs_within_edits(symbols, offsets, a, a + len(a), edits).tolist() == (distances <= edits).tolist()
+
+
 def test_filters_grow_with_the_corpus_and_bands_lose_no_match(spark, monkeypatch):
     n_entries = []
 

@@ -8,9 +8,12 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 _ANCHOR_CHARS = 12
+_FIRST_STEP = 16
 _MAX_LANE_BITS = 1 << 10
+_WORD_BITS = 64
 _MIN_PAIRS = 4
-_SYMBOLS_AT_ONCE = 1 << 17
+_MIN_WORDS = 128
+_SYMBOLS_AT_ONCE = 1 << 18
 _COLUMNS_AT_ONCE = 48
 
 
@@ -29,27 +32,44 @@ def pairs_within_edits(
 ) -> np.ndarray:
     """``within_edits`` for pairs of the strings whose code points lie at ``offsets`` in ``symbols``.
 
-    Pairs with bands of similar width advance side by side. The last few, and very wide ones, are settled one by one.
+    Only what lies between a pair's common prefix and suffix is compared. Pairs with bands of similar width advance
+    side by side. The last few, and very wide ones, are settled one by one.
     """
 
-    def text(row: int) -> str:
-        return str(symbols[offsets[row] : offsets[row + 1]].data, "utf-32-le")
+    def text(side: int, pair: int) -> str:
+        return str(symbols[starts[side, pair] :][: chars[side, pair]].data, "utf-32-le")
 
-    chars, near = np.diff(offsets), np.zeros(len(a), bool)
-    a, b = np.where(chars[a] >= chars[b], (a, b), (b, a))
-    due = chars[a] - chars[b] <= max_edits
-    widths = np.int64(1) << np.frexp(max_edits)[1]
+    rows = np.where(offsets[a + 1] - offsets[a] >= offsets[b + 1] - offsets[b], (a, b), (b, a))
+    starts, ends = offsets[rows], offsets[rows + 1]
+    starts += _common_prefixes(symbols, starts, ends[1] - starts[1])
+    chars = ends - starts - _common_prefixes(symbols[::-1], len(symbols) - ends, ends[1] - starts[1])
+    near = chars[0] <= max_edits
+    due = ~near & (chars[0] - chars[1] <= max_edits)
+    widths = np.maximum(np.int64(1) << np.frexp(max_edits + 1)[1], _WORD_BITS // 2)
     for width in np.unique(widths[due & (widths <= _MAX_LANE_BITS)]):
         pairs = np.flatnonzero(due & (widths == width))
         n_parts = len(pairs) * (_COLUMNS_AT_ONCE + width) // _SYMBOLS_AT_ONCE + 1
         for some in np.array_split(pairs[np.argsort(max_edits[pairs])], n_parts):
-            near[some], due[some] = _bands_hold(symbols, offsets, a[some], b[some], max_edits[some])
+            near[some], due[some] = _bands_hold(symbols, starts[:, some], chars[:, some], max_edits[some], width)
     for pair in np.flatnonzero(due):
-        question = text(a[pair]), text(b[pair]), int(max_edits[pair])
+        question = text(0, pair), text(1, pair), int(max_edits[pair])
         near[pair] = _patches_suffice(*question) or within_edits(*question)
     return near
 
 
+def _common_prefixes(symbols: np.ndarray, starts: np.ndarray, most: np.ndarray) -> np.ndarray:
+    """How many symbols agree from each pair of ``starts`` on, up to ``most``. It may fall short at the array's end."""
+    shared, pairs, step = np.zeros(len(most), np.int64), np.arange(len(most)), _FIRST_STEP
+    room = len(symbols) - starts.max(axis=0)
+    while len(pairs := pairs[(shared[pairs] < most[pairs]) & (shared[pairs] + step <= room[pairs])]):
+        differs = np.not_equal(*sliding_window_view(symbols, step)[starts[:, pairs] + shared[pairs]])
+        ended = differs.any(axis=1)
+        shared[pairs] += np.where(ended, differs.argmax(axis=1), step)
+        pairs = pairs[~ended]
+        step = max(min(2 * step, _SYMBOLS_AT_ONCE // (len(pairs) + 1)), _FIRST_STEP)
+    return np.minimum(shared, most)
+
+
 def _patches_suffice(a: str, b: str, max_edits: int) -> bool:
     """A quick proof for long strings: ``max_edits`` is enough to rewrite all that lies between their common runs."""
     while True:
@@ -66,53 +86,67 @@ def _patches_suffice(a: str, b: str, max_edits: int) -> bool:
 
 
 def _bands_hold(
-    symbols: np.ndarray, offsets: np.ndarray, longer: np.ndarray, shorter: np.ndarray, max_edits: np.ndarray
+    symbols: np.ndarray, starts: np.ndarray, chars: np.ndarray, max_edits: np.ndarray, width: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """``_band_holds`` for many pairs in one bit vector: which are near, and which are left open.
 
-    Each pair has a lane with the ``max_edits + 1`` diagonals from which the end is within reach, and a bit for carries.
+    ``starts`` and ``chars`` have a row for the longer strings and one for the shorter. Each pair has a lane of at most
+    ``width`` bits, with the ``max_edits + 1`` diagonals from which the end is within reach, and a bit for carries.
     """
-    n_columns = offsets[shorter + 1] - offsets[shorter]
-    distance = offsets[longer + 1] - offsets[longer] - n_columns
+    (longer, shorter), n_columns, distance = starts, chars[1], chars[0] - chars[1]
     slack, n_diagonals = (max_edits - distance) // 2, int(max_edits.max()) + 1
     last_byte, last_bit = (slack + distance) // 8, (1 << (slack + distance) % 8).astype(np.uint8)
-    lane = np.tile(np.arange(n_diagonals + 1), (len(longer), 1))
+    lane = np.tile(np.arange(width if width <= _WORD_BITS else n_diagonals + 1), (len(longer), 1))
     inside, above = lane < n_diagonals, lane < slack[:, None]
     state = np.packbits([inside, inside & ~above, above], axis=2, bitorder="little")
-    pairs, done = np.arange(len(longer)), 0
-
-    def lanes(vectors: list[int]) -> np.ndarray:
-        packed = b"".join(vector.to_bytes(state[0].size, "little") for vector in vectors)
-        return np.frombuffer(packed, np.uint8).reshape(-1, *state[0].shape)
+    pairs, done, lane_bytes = np.arange(len(longer)), 0, state.shape[2]
 
     while len(pairs) >= _MIN_PAIRS:
-        steps = np.arange(done, done + _COLUMNS_AT_ONCE + 8 * state.shape[2] - 1)
-        rows = symbols.take((offsets[longer[pairs]] - slack[pairs])[:, None] + steps, mode="clip")
-        columns = symbols.take(offsets[shorter[pairs], None] + steps[:_COLUMNS_AT_ONCE], mode="clip")
-        (band, rises, falls), levels = map(_as_vector, state), []
-        for equal in map(_as_vector, _equal_bits(rows, columns)):
+        steps = np.arange(done, done + _COLUMNS_AT_ONCE + 8 * lane_bytes - 1)[:, None]
+        rows = symbols.take(longer[pairs] - slack[pairs] + steps, mode="clip")
+        columns = symbols.take(shorter[pairs] + steps[:_COLUMNS_AT_ONCE], mode="clip")
+        (band, rises, falls), levels = _as_vectors(state), []
+        for equal in _as_vectors(_equal_bits(rows, columns)):
             level = ((((equal & rises) + rises) ^ rises) | equal | falls) & band
             rises_across, below = falls | ((level | rises) ^ band), level >> 1 & band
             rises, falls = (level & rises) | ((below | rises_across) ^ band), below & rises_across
             levels.append(level)
-        costly = lanes(levels)[:, np.arange(len(pairs)), last_byte[pairs]] & last_bit[pairs] == 0
-        distance[pairs] += (costly & (steps[:_COLUMNS_AT_ONCE, None] < n_columns[pairs])).sum(axis=0)
+        levels = _as_lanes(levels, state[0].shape).reshape(_COLUMNS_AT_ONCE, -1)
+        costly = levels.take(np.arange(len(pairs)) * lane_bytes + last_byte[pairs], axis=1) & last_bit[pairs] == 0
+        distance[pairs] += (costly & (steps[:_COLUMNS_AT_ONCE] < n_columns[pairs])).sum(axis=0, dtype=np.uint8)
         done += _COLUMNS_AT_ONCE
         going = (distance[pairs] <= max_edits[pairs]) & (n_columns[pairs] > done)
-        pairs, state = pairs[going], lanes([band, rises, falls])[:, going]
+        pairs, state = pairs[going], _as_lanes([band, rises, falls], state[0].shape).compress(going, axis=1)
     left_open = np.isin(np.arange(len(longer)), pairs)
     return (distance <= max_edits) & ~left_open, left_open
 
 
-def _as_vector(lanes: np.ndarray) -> int:
-    return int.from_bytes(lanes.tobytes(), "little")
+def _as_vectors(lanes: np.ndarray) -> list[np.ndarray] | list[int]:
+    """Bytes by vector, lane and place as bit vectors: arrays of words if there are many that fit one, else integers."""
+    _, n_lanes, lane_bytes = lanes.shape
+    if n_lanes >= _MIN_WORDS and 8 * lane_bytes <= _WORD_BITS:
+        return list(lanes.view(f"<u{lane_bytes}")[:, :, 0])
+    return [int.from_bytes(vector.tobytes(), "little") for vector in lanes]
+
+
+def _as_lanes(vectors: list[np.ndarray] | list[int], shape: tuple[int, int]) -> np.ndarray:
+    if isinstance(vectors[0], int):
+        vectors = [vector.to_bytes(shape[0] * shape[1], "little") for vector in vectors]
+    return np.frombuffer(b"".join(vectors), np.uint8).reshape(-1, *shape)
 
 
 def _equal_bits(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    """Per column, the lanes of all pairs, with a bit for each diagonal on which the two symbols are equal."""
-    diagonals = sliding_window_view(rows, rows.shape[1] - columns.shape[1] + 1, axis=1)
-    equal = np.equal(diagonals.swapaxes(0, 1), columns.T[:, :, None], order="C")
-    return np.packbits(equal, bitorder="little").reshape(len(equal), -1)
+    """Per column, the lanes of all pairs, with a bit for each diagonal on which the two symbols are equal.
+
+    The symbols come by position and pair, so that a diagonal of all pairs is one stretch of memory.
+    """
+    kind = np.min_scalar_type(max(rows.max(), columns.max()))
+    diagonals = sliding_window_view(rows.astype(kind).ravel(), columns.size)[:: columns.shape[1]]
+    symbols, packed = columns.astype(kind).ravel(), np.zeros((len(diagonals) // 8, columns.size), np.uint8)
+    for bit in reversed(range(8)):
+        packed += packed
+        packed |= (diagonals[bit::8] == symbols).view(np.uint8)
+    return np.stack(packed, axis=1).reshape(*columns.shape, -1)
 
 
 def _common_prefix(a: str, b: str) -> int:

@@ -1,7 +1,7 @@
 """What a task does with tiles of long lines: rule out pairs by sketches, and verify the rest.
 
 The sketches give lower bounds on the edit distance, so they lose no match. A line leaves the search at its first
-match, and a tile returns lines, never pairs.
+match, and a tile returns lines, never pairs. Lines with the same ``home`` group are compared only in that group.
 """
 
 from __future__ import annotations
@@ -103,43 +103,66 @@ class _Sketches:
         return flipped
 
 
-def _search(firsts: np.ndarray, ends: np.ndarray, matches: Callable[..., np.ndarray]) -> np.ndarray:
-    """Whether each row matches one from its ``first`` up to its ``end``. It tries one, and then ever more at a time."""
+def _search(batch: pa.RecordBatch, ends_at_home: np.ndarray | None, matches: Callable[..., np.ndarray]) -> np.ndarray:
+    """Whether each row matches one of its tile. It tries one, and then ever more at a time.
+
+    The rows are in the order of ``_by_home``. Away from home, a row passes over all that share its home. At home it
+    tries those too, up to ``ends_at_home`` if given.
+    """
+    group, tile, home = (numbers(batch, name) for name in ("group", "tile", "home"))
+    (firsts, ends), (gap_starts, gap_ends) = _run_bounds(group, tile), _run_bounds(group, tile, home)
+    gap_starts = np.where(home == group, gap_ends if ends_at_home is None else ends_at_home, gap_starts)
+    gaps = gap_ends - gap_starts
+    n_due = ends - firsts - gaps
     found, rows, n_tried = np.zeros(len(firsts), bool), np.arange(len(firsts)), 0
-    while len(rows := rows[~found[rows] & (firsts[rows] + n_tried < ends[rows])]):
+    while len(rows := rows[~found[rows] & (n_tried < n_due[rows])]):
         step = max(min(3 * n_tried, _PAIRS_AT_ONCE // len(rows)), 1)
-        n_others = np.minimum(ends[rows] - firsts[rows] - n_tried, step)
-        found[matches(np.repeat(rows, n_others), ranges(firsts[rows] + n_tried, n_others))] = True
+        n_others = np.minimum(n_due[rows] - n_tried, step)
+        a, b = np.repeat(rows, n_others), ranges(firsts[rows] + n_tried, n_others)
+        found[matches(a, b + gaps[a] * (b >= gap_starts[a]))] = True
         n_tried += step
     return found
 
 
+def _run_bounds(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per row, the start and the end of its run of equal values."""
+    offsets = np.append(run_starts(*columns), len(columns[0]))
+    return np.repeat(offsets[:-1], np.diff(offsets)), np.repeat(offsets[1:], np.diff(offsets))
+
+
+def _by_home(batch: pa.RecordBatch, offsets: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """The order of each tile's rows by ``home``, the group itself first, and then by ``ranks``."""
+    return np.lexsort([ranks, -numbers(batch, "home"), np.repeat(offsets[:-1], np.diff(offsets))])
+
+
 def resembling_members(batch: pa.RecordBatch, offsets: np.ndarray, edits: Edits) -> dict:
     """The rows whose ``sketch`` may be that of a line near another of their tile."""
-    sketches, sizes = _Sketches(batch, batch["sketch"], edits), np.diff(offsets)
-    firsts, ends = np.repeat(offsets[:-1], sizes), np.repeat(offsets[1:], sizes)
-    found = _search(firsts, ends, lambda a, b: np.concatenate(sketches.likely(a, b)))
-    return {name: batch[name].filter(found) for name in ("group", "id", "active", "scale")}
+    batch = batch.take(_by_home(batch, offsets, numbers(batch, "id")))
+    sketches = _Sketches(batch, batch["sketch"], edits)
+    found = _search(batch, None, lambda a, b: np.concatenate(sketches.likely(a, b)))
+    return {name: batch[name].filter(found) for name in ("group", "id", "active", "scale", "home")}
 
 
 def later_of_near_lines(batch: pa.RecordBatch, offsets: np.ndarray, place: Sequence[str], edits: Edits) -> dict:
     """The ``place`` of each ``line`` that is near one of its tile with a lesser place."""
-    firsts = np.repeat(offsets[:-1], np.diff(offsets))
-    batch = batch.take(np.lexsort([*(numbers(batch, name) for name in reversed(place)), firsts]))
+    ranks = np.argsort(np.lexsort([numbers(batch, name) for name in reversed(place)]))
+    order, firsts = _by_home(batch, offsets, ranks), np.repeat(offsets[:-1], np.diff(offsets))
+    batch, ranks = batch.take(order), ranks[order]
     cuts = [*run_starts(as_bytes(batch["line"])[1][firsts] // _SEARCHED_BYTES), len(firsts)]
-    found = [_near_earlier(batch[start:end], firsts[start:end] - start, edits) for start, end in pairwise(cuts)]
+    found = [_near_earlier(batch[start:end], ranks[start:end], edits) for start, end in pairwise(cuts)]
     return {name: batch[name].filter(np.concatenate(found)) for name in place}
 
 
-def _near_earlier(batch: pa.RecordBatch, firsts: np.ndarray, edits: Edits) -> np.ndarray:
+def _near_earlier(batch: pa.RecordBatch, ranks: np.ndarray, edits: Edits) -> np.ndarray:
     sketches = _Sketches(batch, sketch_lines(batch)["sketch"], edits)
     counts = np.concatenate([_symbol_counts(some) for some in small_batches([batch], "line", _SKETCHED_BYTES)])
     symbols, offsets = code_points(batch["line"]), offsets_of(numbers(batch, "chars"))
 
     def matches(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        a, b = sketches.likely(a, b)
+        earlier = ranks[b] < ranks[a]
+        a, b = sketches.likely(a[earlier], b[earlier])
         allowed, longer_by = sketches.limits(a, b)
         due = np.abs(counts[a] - counts[b]).view(np.uint8).sum(axis=1) <= 2 * allowed - longer_by
         return a[due][pairs_within_edits(symbols, offsets, a[due], b[due], allowed[due])]
 
-    return _search(firsts, np.arange(len(firsts)), matches)
+    return _search(batch, np.arange(len(ranks)), matches)

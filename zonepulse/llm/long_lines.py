@@ -11,6 +11,7 @@ lengths, each of which frees its disk for the next.
 
 Near lines meet under many segments, so all segments with the same first line form one group. Its lines meet as
 sketches, and those that resemble another meet again with their text (see ``line_search``). No pairs are shuffled.
+The variants of one line still share several groups. Those that have the same first group meet only there.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from zonepulse.llm.arrays import GOLDEN, as_binary, as_bytes, code_points, mix, numbers, ranges, run_starts
@@ -169,17 +170,20 @@ def _length_class(chars: int, tolerance: Tolerance) -> range:
     return range(max(_rounded(chars).start, tolerance.long_from), _rounded(chars).stop)
 
 
-@lru_cache(maxsize=16)
-def _side_layout(width: int, deepest: int, own_deepest: int) -> np.ndarray:
-    """Three rows with a column per substring: its distance from the line's end, its zone, and 1 if it is a segment.
+def _side_layout(width: int, deepest: int, own_deepest: int, with_probes: bool) -> tuple[np.ndarray, ...]:
+    """Per substring, its distance from the line's end, its zone, and whether it is a segment.
 
-    Deep segments share a zone with their neighbours, so the probes grow with the length and not its square.
+    Deep segments share a zone with their ``_rounded`` neighbours, so the probes grow with the length, not its square.
     """
-    zones = dict.fromkeys(map(_rounded, range(deepest + 1)))
-    low, high = np.array([(zone[0], min(zone[-1], deepest)) for zone in zones]).T
+    depths = np.arange((deepest if with_probes else own_deepest) + 1)
+    zones = depths - depths % (1 << np.maximum(np.frexp(depths)[1] - 3, 0))
+    if not with_probes:
+        return depths * width, zones, np.ones(len(depths), bool)
+    low = run_starts(zones)
+    high = np.append(low[1:] - 1, deepest)
     sizes = high * (width + 1) - low * (width - 1) + 1
     at, low, high = ranges(low * (width - 1), sizes), np.repeat(low, sizes), np.repeat(high, sizes)
-    return np.array([at, low, (at % width == 0) & (at >= low * width) & (at <= np.minimum(high, own_deepest) * width)])
+    return at, low, (at % width == 0) & (at >= low * width) & (at <= np.minimum(high, own_deepest) * width)
 
 
 class _Substrings:
@@ -187,7 +191,8 @@ class _Substrings:
 
     def __init__(self, tolerance: Tolerance, with_probes: bool):
         self._tolerance, self._with_probes = tolerance, with_probes
-        self._layout, self._powers = lru_cache(maxsize=1)(self._lay_out), np.zeros((2, 0), np.uint64)
+        self._layout, self._side = lru_cache(maxsize=1)(self._lay_out), lru_cache(maxsize=4)(self._lay_out_side)
+        self._powers = np.zeros((2, 0), np.uint64)
 
     def classes(self, chars: int) -> Iterator[range]:
         """The length classes in whose index a line of that length has keys."""
@@ -200,7 +205,7 @@ class _Substrings:
     def keys(self, lines: pa.Array, sheet: _Sheet | None = None) -> tuple[np.ndarray, np.ndarray, int]:
         """The keys of equally long lines on one or all sheets, which are segments, and how many each line has."""
         symbols = code_points(lines).reshape(len(lines), -1)
-        starts, ends, index, own = self._layout(symbols.shape[1], sheet)
+        starts, ends, salts, own = self._layout(symbols.shape[1], sheet)
         last = ends.max(initial=0)
         first = starts.min(initial=last)
         if self._powers.shape[1] <= last:
@@ -210,26 +215,33 @@ class _Substrings:
         keys = sums.take(ends - first, axis=1)
         keys -= sums.take(starts - first, axis=1)
         keys *= self._powers[1][starts]
-        keys += mix(index.view(np.uint64))
-        return keys.ravel(), np.tile(own == 1, len(lines)), len(own)
+        keys += salts
+        return keys.ravel(), np.tile(own, len(lines)), len(own)
 
-    def _lay_out(self, chars: int, sheet: _Sheet | None) -> np.ndarray:
-        """Four rows with a column per substring of a line: its start, end and index, and 1 if it is a segment."""
-        tolerance, parts = self._tolerance, [np.zeros((4, 0), np.int64)]
+    def _lay_out(self, chars: int, sheet: _Sheet | None) -> list[np.ndarray]:
+        """Per substring of a line, its start, its end, the hash of its index, and whether it is a segment."""
+        tolerance, parts = self._tolerance, [[np.zeros(0, kind) for kind in (np.int64, np.int64, np.uint64, bool)]]
         for lengths in [sheet.lengths] if sheet else self.classes(chars):
             width = _segment_width(lengths, tolerance)
             most_edits = tolerance.edits(min(lengths[-1], tolerance.longest_partner(chars)))
             for from_end in (0, 1):
                 own_deepest = (tolerance.edits(chars) - from_end) // 2 if chars in lengths else -1
-                at, zone, own = _side_layout(width, (most_edits - from_end) // 2, own_deepest)
-                wanted = (at <= chars - width) & ((own == 1) | self._with_probes)
-                if sheet:
-                    rank = tolerance.edits(lengths[-1]) - zone if from_end else zone
-                    wanted &= (rank >= sheet.ranks.start) & (rank < sheet.ranks.stop)
-                starts = chars - width - at[wanted] if from_end else at[wanted]
-                index = lengths.start**2 + 2 * zone[wanted] + from_end
-                parts.append(np.array([starts, starts + width, index, own[wanted]]))
-        return np.concatenate(parts, axis=1)
+                at, salts, own = self._side(lengths, sheet, from_end, (most_edits - from_end) // 2, own_deepest)
+                inside = at <= chars - width
+                starts = chars - width - at[inside] if from_end else at[inside]
+                parts.append([starts, starts + width, salts[inside], own[inside]])
+        return [np.concatenate(column) for column in zip(*parts, strict=True)]
+
+    def _lay_out_side(
+        self, lengths: range, sheet: _Sheet | None, from_end: int, deepest: int, own_deepest: int
+    ) -> tuple[np.ndarray, ...]:
+        """The part of a layout that is counted from one end. All lengths that allow the same edits share it."""
+        at, zone, own = _side_layout(_segment_width(lengths, self._tolerance), deepest, own_deepest, self._with_probes)
+        if sheet:
+            rank = self._tolerance.edits(lengths[-1]) - zone if from_end else zone
+            wanted = (rank >= sheet.ranks.start) & (rank < sheet.ranks.stop)
+            at, zone, own = at[wanted], zone[wanted], own[wanted]
+        return at, mix((lengths.start**2 + 2 * zone + from_end).view(np.uint64)), own
 
 
 @lru_cache(maxsize=2)
@@ -320,7 +332,10 @@ def _entries(
 
 
 def _members(lines: DataFrame, sheets: Sequence[_Sheet], tolerance: Tolerance, work: Workspace) -> DataFrame:
-    """The ``id`` of each line in each ``group`` with which it shares keys. It is ``active`` if one is its segment."""
+    """The ``id`` of each line in each ``group`` with which it shares keys. It is ``active`` if one is its segment.
+
+    ``home`` is the first group in which the line is active, or this group if there is no earlier one.
+    """
     filters = _write_filters(lines, sheets, tolerance, work)
     shared = shared_entries(
         lines.select("id", "chars", "line"),
@@ -331,7 +346,9 @@ def _members(lines: DataFrame, sheets: Sequence[_Sheet], tolerance: Tolerance, w
     shared = work.stage(shared)
     groups = shared.groupBy("key").agg(F.min("id").alias("group"), F.max("active").alias("indexed"))
     members = shared.join(work.stage(groups.where("indexed").drop("indexed")), "key").groupBy("group", "id")
-    return work.stage(members.agg(F.max("active").alias("active"), F.max("scale").alias("scale")))
+    members = members.agg(F.max("active").alias("active"), F.max("scale").alias("scale"))
+    first_active = F.min(F.when(F.col("active"), F.col("group"))).over(Window.partitionBy("id"))
+    return work.stage(members.withColumn("home", F.least("group", first_active)))
 
 
 def _near_members(
